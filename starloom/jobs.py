@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import reports
-from starloom.plans.star import load_star
+from starloom.operators import facts
+from starloom.operators.keys import dense_key_parallel
+from starloom.plans import members, olap, reports
+from starloom.plans.star import default_load_time, load_star
+from starloom.sources.tables import STORE_TABLES, read_tables
 
 
 def build_star(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,3 +77,132 @@ def kpi_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_models_by_price(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_models_by_price(load_star(spark, source_dir))
+
+
+# OLAP operations and analyses ---------------------------------------------------------
+
+def olap_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings of the German brands among current manufacturer members."""
+    return olap.olap_slice(load_star(spark, source_dir))
+
+
+def olap_dice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """German petrol cars built 2018 to 2022 priced above 50,000."""
+    return olap.olap_dice(load_star(spark, source_dir))
+
+
+def olap_drill_down(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Manufacturers of Germany within Europe, with listings and mean price."""
+    return olap.olap_drill_down(load_star(spark, source_dir))
+
+
+def olap_roll_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.olap_roll_up(load_star(spark, source_dir))
+
+
+def olap_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.olap_pivot(load_star(spark, source_dir))
+
+
+def year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.year_over_year(load_star(spark, source_dir))
+
+
+def brand_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.brand_ranking(load_star(spark, source_dir))
+
+
+def price_box_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.price_box_summary(load_star(spark, source_dir))
+
+
+def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.correlation_matrix(load_star(spark, source_dir))
+
+
+def segment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.segment_performance(load_star(spark, source_dir))
+
+
+def segment_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.segment_trends(load_star(spark, source_dir))
+
+
+def depreciation_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.depreciation_curve(load_star(spark, source_dir))
+
+
+def value_for_money(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.value_for_money(load_star(spark, source_dir))
+
+
+def buyer_quadrants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.buyer_quadrants(load_star(spark, source_dir))
+
+
+def price_factor_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.price_factor_effects(load_star(spark, source_dir))
+
+
+def hierarchy_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.hierarchy_shares(load_star(spark, source_dir))
+
+
+def distribution_shape(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.distribution_shape(load_star(spark, source_dir))
+
+
+def price_trend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.price_trend_forecast(load_star(spark, source_dir))
+
+
+def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.price_outliers(load_star(spark, source_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return olap.approx_price_quantiles(load_star(spark, source_dir))
+
+
+# Dimension members and staging, computed straight from the sources ---------------------
+
+def dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The manufacturer dimension alone, -1 member included."""
+    src = read_tables(spark, source_dir, ("manufacturer", "country", "world_region",
+                                          "listings_enriched"))
+    return members.manufacturer_dimension(src, default_load_time())
+
+
+def vehicle_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_tables(spark, source_dir, ("car_model", "manufacturer", "listings_enriched"))
+    return members.vehicle_dimension_members(src)
+
+
+def type_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_tables(spark, source_dir, ("transmission_type", "fuel_type", "listings_enriched"))
+    return members.type_dimension_members(src)
+
+
+def location_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_tables(spark, source_dir, ("country", "world_region"))
+    return members.location_dimension_members(src)
+
+
+def date_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_tables(spark, source_dir, ("car", "listings_enriched"))
+    return members.date_dimension_members(src)
+
+
+def stage_cars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store car rows resolved to their conformed natural labels."""
+    src = read_tables(spark, source_dir, STORE_TABLES)
+    return facts.stage_cars(src["car"], src["car_model"], src["manufacturer"], src["country"],
+                            src["world_region"], src["transmission_type"], src["fuel_type"])
+
+
+def assign_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense keys over the car table in (year, price, mileage, car_id) order, in parallel."""
+    car = read_tables(spark, source_dir, ("car",))["car"]
+    keyed = dense_key_parallel(car.select("car_id", "year", "price", "mileage"),
+                               ["year", "price", "mileage", "car_id"], "fact_key")
+    return keyed.select("car_id", "fact_key")
