@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import facts
+from starloom.operators import facts, quality
 from starloom.operators.keys import dense_key_parallel
-from starloom.plans import members, olap, reports
-from starloom.plans.star import default_load_time, load_star
-from starloom.sources.tables import STORE_TABLES, read_tables
+from starloom.plans import audits, members, olap, reports, validation
+from starloom.plans.star import default_load_time, load_star, star_root
+from starloom.session import job_dir
+from starloom.sources import store
+from starloom.sources.tables import (STORE_TABLES, WAREHOUSE_SOURCES, declared_schema,
+                                     extraction_report, read_tables)
 
 
 def build_star(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,3 +209,115 @@ def assign_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     keyed = dense_key_parallel(car.select("car_id", "year", "price", "mileage"),
                                ["year", "price", "mileage", "car_id"], "fact_key")
     return keyed.select("car_id", "fact_key")
+
+
+# Audits, validation and repairs of the published star ----------------------------------
+
+def _published(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Every table present in the published star's namespace (loading it if needed)."""
+    load_star(spark, source_dir)
+    root = star_root(spark, source_dir)
+    return store.read_table_set(spark, root, store.list_tables(spark, root))
+
+
+def audit_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_inventory(_published(spark, source_dir))
+
+
+def audit_structure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_structure(_published(spark, source_dir))
+
+
+def audit_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_nulls(_published(spark, source_dir))
+
+
+def audit_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_duplicate_keys(_published(spark, source_dir))
+
+
+def audit_value_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_value_ranges(_published(spark, source_dir))
+
+
+def audit_year_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_year_range(_published(spark, source_dir))
+
+
+def audit_blank_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_blank_values(_published(spark, source_dir))
+
+
+def audit_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_orphans(_published(spark, source_dir))
+
+
+def audit_unknown_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_unknown_rates(_published(spark, source_dir))
+
+
+def audit_unknown_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_unknown_rows(_published(spark, source_dir))
+
+
+def audit_unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_unknown_members(_published(spark, source_dir))
+
+
+def audit_open_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_open_versions(_published(spark, source_dir))
+
+
+def audit_derived_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_derived_column(_published(spark, source_dir))
+
+
+def audit_decade_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_decade_coverage(_published(spark, source_dir))
+
+
+def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full validation of the published star: one verdict row per check and overall."""
+    return validation.validate_warehouse(spark, _published(spark, source_dir))
+
+
+def repair_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add missing -1 members and fill NULL decades in the published star."""
+    load_star(spark, source_dir)
+    return validation.repair_warehouse(spark, star_root(spark, source_dir))
+
+
+def investigate_unknowns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.investigate_unknowns(spark, _published(spark, source_dir))
+
+
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first fact rows in key order, with their year."""
+    return reports.preview_rows(load_star(spark, source_dir))
+
+
+# Source-level checks --------------------------------------------------------------------
+
+def extract_store_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the store and the flat feed with their declared schemas; fail on a bad table."""
+    return extraction_report(spark, read_tables(spark, source_dir, WAREHOUSE_SOURCES))
+
+
+def enforce_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contract violations of the normalised car table."""
+    src = read_tables(spark, source_dir, ("car", "car_model", "transmission_type", "fuel_type"))
+    _, report = quality.enforce_car_contract(src["car"], src["car_model"],
+                                             src["transmission_type"], src["fuel_type"],
+                                             declared_schema("car"))
+    return report
+
+
+def repair_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classify enriched listings as kept or rejected, writing both parts as tables."""
+    listings = read_tables(spark, source_dir, ("listings_enriched",))["listings_enriched"]
+    classified = quality.classify_invalid_rows(listings).checkpoint(eager=True)
+    root = job_dir(spark, source_dir, "invalid_rows")
+    store.write_tables({"kept": classified.where("kept").drop("kept", "reason"),
+                        "rejected": classified.where("NOT kept").drop("kept")}, root)
+    return classified.select("listing_id", "model", "manufacturer", "year", "price", "mileage",
+                             "kept", "reason")

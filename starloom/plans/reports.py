@@ -189,3 +189,11 @@ def top_models_by_price(star: Star, k: int = 10) -> DataFrame:
             .orderBy(F.desc_nulls_last("max_price"), F.asc_nulls_first("manufacturer"),
                      F.asc_nulls_first("model"))
             .limit(k))
+
+
+def preview_rows(star: Star, n: int = 10) -> DataFrame:
+    """The ``n`` fact rows with the smallest keys, with their year through dim_date."""
+    f = fact_with(star, "dim_date")
+    return (f.select("car_sales_tk", F.col("date__year").alias("year"), "price", "mileage",
+                     "source")
+            .orderBy("car_sales_tk").limit(n))
