@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import facts, quality
+from starloom.operators import facts, profile, quality
 from starloom.operators.keys import dense_key_parallel
-from starloom.plans import audits, members, olap, reports, validation
+from starloom.plans import audits, listings, members, olap, reports, validation
+from starloom.plans.listings import ListingChain
 from starloom.plans.star import default_load_time, load_star, star_root
 from starloom.session import job_dir
 from starloom.sources import store
 from starloom.sources.tables import (STORE_TABLES, WAREHOUSE_SOURCES, declared_schema,
-                                     extraction_report, read_tables)
+                                     extraction_report, read_table, read_tables)
 
 
 def build_star(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,3 +322,60 @@ def repair_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                         "rejected": classified.where("NOT kept").drop("kept")}, root)
     return classified.select("listing_id", "model", "manufacturer", "year", "price", "mileage",
                              "kept", "reason")
+
+
+# The listing chain and its profiles -----------------------------------------------------
+
+def prepare_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned listings (written as the processed listings table)."""
+    return ListingChain(spark, source_dir).processed()
+
+
+def enrich_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ListingChain(spark, source_dir).enriched()
+
+
+def split_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ListingChain(spark, source_dir).split()
+
+
+def normalize_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The normalised car table (lookups are written beside it)."""
+    return ListingChain(spark, source_dir).store_tables()["car"]
+
+
+def verify_store_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every difference between the store part of the split and its rebuild; none expected."""
+    return ListingChain(spark, source_dir).store_roundtrip()
+
+
+def raw_to_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listings.raw_to_market_share(spark, source_dir)
+
+
+def explore_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw column: type, rows, missing values and exact distinct values."""
+    return profile.profile_shape(read_table(spark, source_dir, "car_listings"))
+
+
+def approx_profile_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.profile_cardinality_approx(read_table(spark, source_dir, "car_listings"))
+
+
+def profile_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.profile_value_counts(read_table(spark, source_dir, "car_listings"))
+
+
+def profile_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.profile_numeric(ListingChain(spark, source_dir).processed(),
+                                   ["year", "price", "mileage", "tax", "mpg", "engineSize"])
+
+
+def profile_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.profile_domains(ListingChain(spark, source_dir).processed(),
+                                   ["manufacturer", "year", "model"])
+
+
+def profile_sentinel_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed listings whose engine size is the feed's 'unknown' marker, 0.0."""
+    return profile.sentinel_rows(ListingChain(spark, source_dir).processed(), "engineSize", 0.0)

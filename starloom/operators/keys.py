@@ -48,20 +48,20 @@ def dense_key_parallel(df: DataFrame, order: Sequence[str | Column], key: str,
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_cols(order)
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
-    positioned = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumns({
-        "_part": F.shiftright("_mid", _POS_BITS),
-        "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
+    positioned = ranged.withColumn("__dk_mid", F.monotonically_increasing_id()).withColumns({
+        "__dk_part": F.shiftright("__dk_mid", _POS_BITS),
+        "__dk_pos": F.col("__dk_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
     })
-    counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = positioned.groupBy("__dk_part").agg(F.count(F.lit(1)).alias("__dk_n"))
     offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
+        "__dk_offset",
+        F.coalesce(F.sum("__dk_n").over(Window.orderBy("__dk_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).cast("bigint"),
-    ).select("_part", "_offset")
+    ).select("__dk_part", "__dk_offset")
     # One row per range partition: the broadcast is bounded by the partition count.
-    keyed = positioned.join(F.broadcast(offsets), "_part")
-    return keyed.withColumn(key, (F.col("_offset") + F.col("_pos") + 1).cast("bigint")).drop(
-        "_mid", "_part", "_pos", "_offset")
+    keyed = positioned.join(F.broadcast(offsets), "__dk_part")
+    return keyed.withColumn(key, (F.col("__dk_offset") + F.col("__dk_pos") + 1).cast("bigint")).drop(
+        "__dk_mid", "__dk_part", "__dk_pos", "__dk_offset")
 
 
 def dense_key(df: DataFrame, order: Sequence[str | Column], key: str,

@@ -73,9 +73,13 @@ def read_table_set(spark: SparkSession, root: str, names: Iterable[str]) -> dict
     return {name: read_table(spark, root, name) for name in names}
 
 
+def _manifest_path(root: str) -> str:
+    return root if root.rsplit("/", 1)[-1].startswith("_") else f"{root}/{MANIFEST}"
+
+
 def write_manifest(spark: SparkSession, root: str, content: Mapping) -> None:
     """Record a small JSON document next to the tables (one line, one file)."""
-    fs, hpath = _fs(spark, f"{root}/{MANIFEST}")
+    fs, hpath = _fs(spark, _manifest_path(root))
     out = fs.create(hpath, True)
     try:
         out.write(bytearray(json.dumps(dict(content), sort_keys=True).encode("utf-8")))
@@ -84,7 +88,7 @@ def write_manifest(spark: SparkSession, root: str, content: Mapping) -> None:
 
 
 def read_manifest(spark: SparkSession, root: str) -> dict | None:
-    fs, hpath = _fs(spark, f"{root}/{MANIFEST}")
+    fs, hpath = _fs(spark, _manifest_path(root))
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)
@@ -111,3 +115,20 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
         size = fs.getContentSummary(hpath).getLength()
         parts.append(f"{path}:{size}:{status.getModificationTime()}")
     return "|".join(parts)
+
+
+def ensure_table(spark: SparkSession, root: str, name: str, stamp: str, build,
+                 extra: Mapping | None = None) -> DataFrame:
+    """The table ``name`` under ``root``, rebuilt by ``build()`` unless a previous run
+    wrote it from inputs with the same ``stamp``.
+
+    The stamp is recorded in a per-table manifest written after the table, so a stopped
+    run is simply redone.
+    """
+    marker = f"{root}/_{name}"
+    done = read_manifest(spark, marker)
+    if done and done.get("stamp") == stamp:
+        return read_table(spark, root, name)
+    write_table(build(), root, name)
+    write_manifest(spark, marker, {"stamp": stamp, **(extra or {})})
+    return read_table(spark, root, name)
