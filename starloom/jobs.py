@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import facts, profile, quality
 from starloom.operators.keys import dense_key_parallel
-from starloom.plans import audits, listings, members, olap, reports, validation
+from starloom.plans import audits, history, listings, members, olap, reports, validation
 from starloom.plans.listings import ListingChain
 from starloom.plans.star import default_load_time, load_star, star_root
 from starloom.session import job_dir
@@ -379,3 +379,24 @@ def profile_domains(spark: SparkSession, source_dir: str) -> DataFrame:
 def profile_sentinel_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Processed listings whose engine size is the feed's 'unknown' marker, 0.0."""
     return profile.sentinel_rows(ListingChain(spark, source_dir).processed(), "engineSize", 0.0)
+
+
+# Change batches --------------------------------------------------------------------------
+
+def scd1_apply_transmission(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transmission changes applied to the type 1 transmission dimension."""
+    src = read_tables(spark, source_dir, ("transmission_type", "transmission_changes",
+                                          "listings_enriched"))
+    return history.apply_transmission_changes(src)
+
+
+def scd2_apply_manufacturer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Manufacturer changes applied to the type 2 manufacturer dimension; rejected late
+    changes are written beside the result."""
+    src = read_tables(spark, source_dir, ("manufacturer", "country", "world_region",
+                                          "manufacturer_changes", "listings_enriched"))
+    dim, rejected = history.apply_manufacturer_changes(src)
+    store.write_table(rejected, job_dir(spark, source_dir, "manufacturer_history"),
+                      "rejected_changes")
+    return dim.select("manufacturer_tk", "version", "date_from", "date_to", "manufacturer_id",
+                      "name", "country", "region", "is_current")
