@@ -16,7 +16,9 @@ from starloom.plans import audits, history, listings, members, olap, reports, va
 from starloom.plans.listings import ListingChain
 from starloom.plans.star import default_load_time, load_star, star_root
 from starloom.session import job_dir
-from starloom.sources import store
+from starloom.sources import csv, publish, store
+from starloom.streaming import changes as stream_changes
+from starloom.streaming import listings as stream_listings
 from starloom.sources.tables import (STORE_TABLES, WAREHOUSE_SOURCES, declared_schema,
                                      extraction_report, read_table, read_tables)
 
@@ -400,3 +402,49 @@ def scd2_apply_manufacturer(spark: SparkSession, source_dir: str) -> DataFrame:
                       "rejected_changes")
     return dim.select("manufacturer_tk", "version", "date_from", "date_to", "manufacturer_id",
                       "name", "country", "region", "is_current")
+
+
+# Text files, publishing and streams --------------------------------------------------------
+
+def csv_roundtrip_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the enriched flat feed as header-first text, then read it back typed."""
+    listings = read_table(spark, source_dir, "listings_enriched")
+    path = csv.write_csv(listings, f"{job_dir(spark, source_dir, 'text')}/listings_enriched")
+    return csv.read_csv(spark, path, declared_schema("listings_enriched"))
+
+
+def publish_with_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the loaded star to the warehouse store, text files being the fallback."""
+    star = load_star(spark, source_dir)
+    root = job_dir(spark, source_dir, "warehouse")
+    return publish.publish_with_fallback(
+        spark, star, publish.parquet_writer(root),
+        lambda: store.drop_table(spark, root, "fact_car_sales"), f"{root}_text")
+
+
+def stream_listing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the raw feed through cleaning into the processed listings; returns all rows
+    appended so far (a rerun resumes from the saved progress)."""
+    root = job_dir(spark, source_dir, "listing_stream")
+    stream_listings.ingest_listings(spark, source_dir, root, f"{root}/_checkpoint")
+    return stream_listings.processed_listings(spark, root)
+
+
+def stream_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running per-manufacturer figures over the cleaned listing stream."""
+    root = job_dir(spark, source_dir, "market_share_stream")
+    stream_listings.running_market_share(spark, source_dir, root, f"{root}/_checkpoint")
+    return stream_listings.market_share_result(spark, root)
+
+
+def stream_manufacturer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Manufacturer changes applied as they arrive to the type 2 dimension."""
+    src = read_tables(spark, source_dir, ("manufacturer", "country", "world_region",
+                                          "listings_enriched"))
+    initial = history.manufacturer_dimension(src, history.BATCH_BASE_LOAD)
+    root = job_dir(spark, source_dir, "manufacturer_stream")
+    stream_changes.apply_change_stream(spark, source_dir, initial, src, root,
+                                       f"{root}/_checkpoint")
+    state = stream_changes.current_state(spark, root)
+    return state.select("manufacturer_tk", "version", "date_from", "date_to", "manufacturer_id",
+                        "name", "country", "region", "is_current")

@@ -145,26 +145,36 @@ def audit_duplicate_keys(tables: Tables) -> DataFrame:
     return _union(parts)
 
 
+# (rule, measure, comparison, bound): a row breaks the rule when measure <op> bound.
 VALUE_RULES = (
-    ("negative_price", F.col("price") < 0),
-    ("negative_mileage", F.col("mileage") < 0),
-    ("negative_tax", F.col("tax") < 0),
-    ("negative_mpg", F.col("mpg") < 0),
-    ("negative_engine_size", F.col("engine_size") < 0),
-    ("negative_age", F.col("age") < 0),
-    ("price_below_100", F.col("price") < 100),
-    ("price_above_500000", F.col("price") > 500000),
-    ("age_below_0", F.col("age") < 0),
-    ("age_above_50", F.col("age") > 50),
+    ("negative_price", "price", "<", 0),
+    ("negative_mileage", "mileage", "<", 0),
+    ("negative_tax", "tax", "<", 0),
+    ("negative_mpg", "mpg", "<", 0),
+    ("negative_engine_size", "engine_size", "<", 0),
+    ("negative_age", "age", "<", 0),
+    ("price_below_100", "price", "<", 100),
+    ("price_above_500000", "price", ">", 500000),
+    ("age_below_0", "age", "<", 0),
+    ("age_above_50", "age", ">", 50),
 )
 
 
 def audit_value_ranges(tables: Tables) -> DataFrame:
-    """Fact rows breaking each value rule, every rule listed (NULL and NaN break none)."""
+    """Fact rows breaking each value rule, every rule listed (NULL and NaN break none; a
+    rule on a column the fact lacks reports NULL)."""
     fact = _find(tables, domain.FACT)
-    one = fact.agg(*[F.count_if(F.coalesce(rule, F.lit(False))).alias(f"_r{i}")
-                     for i, (_, rule) in enumerate(VALUE_RULES)])
-    pairs = ", ".join(f"'{name}', _r{i}" for i, (name, _) in enumerate(VALUE_RULES))
+
+    def count(measure: str, op: str, bound) -> Column:
+        if measure not in fact.columns:
+            return F.lit(None).cast("bigint")
+        c = F.col(measure)
+        broken = (c < bound) if op == "<" else (c > bound)
+        return F.count_if(F.coalesce(broken & ~F.isnan(c), F.lit(False)))
+
+    one = fact.agg(*[count(m, op, b).alias(f"_r{i}")
+                     for i, (_, m, op, b) in enumerate(VALUE_RULES)])
+    pairs = ", ".join(f"'{rule[0]}', _r{i}" for i, rule in enumerate(VALUE_RULES))
     return one.selectExpr(f"stack({len(VALUE_RULES)}, {pairs}) as (rule, violations)").select(
         "rule", F.col("violations").cast("bigint").alias("violations"))
 
