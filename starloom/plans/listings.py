@@ -77,8 +77,9 @@ class ListingChain:
         self.split()
         return store.read_table(self.spark, self.root, "store_listings")
 
-    def store_tables(self) -> dict[str, DataFrame]:
-        """The normalised store: ten lookups written first, the car table last."""
+    def store_tables(self) -> store.TableSet:
+        """The normalised store: ten lookups written first, the car table last.  The
+        lookups' row counts ride along as ``.rows``."""
         root = f"{self.root}/store"
         marker = f"{root}/_manifest"
         done = store.read_manifest(self.spark, marker)
@@ -92,22 +93,18 @@ class ListingChain:
             store.write_table(normalize.encode_cars(part, lookups, sizes), root, "car")
             store.write_manifest(self.spark, marker, {"stamp": self.stamp, "rows": sizes})
             done = {"rows": sizes}
-        tables = store.read_table_set(self.spark, root, names)
-        tables["_sizes"] = done.get("rows", {})
-        return tables
+        return store.read_table_set(self.spark, root, names, rows=done.get("rows"))
 
     def store_roundtrip(self) -> DataFrame:
         """Differences between the store part and its rebuild from the store."""
         tables = self.store_tables()
-        sizes = tables.pop("_sizes")
         left = self.store_part().drop("listing_id")
-        right = normalize.denormalize(tables, sizes)
+        right = normalize.denormalize(tables, tables.rows)
         return normalize.reconcile(left, right)
 
     def star(self) -> StarTables:
         """A star loaded from the chain's store part and flat part."""
         tables = self.store_tables()
-        tables.pop("_sizes")
         src = {"car": tables["car"], "car_model": tables["model"],
                "manufacturer": tables["manufacturer"], "country": tables["country"],
                "world_region": tables["region"], "transmission_type": tables["transmission_type"],
@@ -115,8 +112,8 @@ class ListingChain:
         root = f"{self.root}/star"
         done = store.read_manifest(self.spark, root)
         if done and done.get("status") == "complete" and done.get("sources") == self.stamp:
-            return StarTables(store.read_table_set(self.spark, root, domain.PUBLISH_ORDER),
-                              done.get("rows"))
+            return StarTables(store.read_table_set(self.spark, root, domain.PUBLISH_ORDER,
+                                                  done.get("schemas")), done.get("rows"))
         return publish_star(self.spark, src, root, manifest={"sources": self.stamp})
 
 

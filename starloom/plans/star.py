@@ -125,13 +125,22 @@ def build_fact(src: Mapping[str, DataFrame], dims: Mapping[str, DataFrame],
     return assign_fact_keys(lookup_dimension_keys(staged, dims, dim_rows))
 
 
-class StarTables(dict):
+class StarTables(Mapping):
     """Published star tables by name, with the row counts recorded at publish time."""
 
     def __init__(self, tables: Mapping[str, DataFrame], rows: Mapping[str, int] | None = None):
-        super().__init__(tables)
+        self._tables = tables
         self.rows = dict(rows or {})
 
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+    def __iter__(self):
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
 
 def publish_star(spark: SparkSession, src: Mapping[str, DataFrame], root: str,
                  load_time: dt.datetime | None = None,
@@ -152,9 +161,10 @@ def publish_star(spark: SparkSession, src: Mapping[str, DataFrame], root: str,
     store.write_table(build_fact(src, dims, as_of_year, rows), root, domain.FACT)
     fact = store.read_table(spark, root, domain.FACT)
     rows.update(row_counts({domain.FACT: fact}))
+    schemas = store.schemas_of({**dims, domain.FACT: fact})
     store.write_manifest(spark, root, {"status": "complete", "load_time": load_time.isoformat(),
-                                       "rows": rows, **(manifest or {})})
-    return StarTables({**dims, domain.FACT: fact}, rows)
+                                       "rows": rows, "schemas": schemas, **(manifest or {})})
+    return StarTables(store.read_table_set(spark, root, domain.PUBLISH_ORDER, schemas), rows)
 
 
 def star_root(spark: SparkSession, source_dir: str) -> str:
@@ -174,8 +184,8 @@ def load_star(spark: SparkSession, source_dir: str, rebuild: bool = False,
     current = store.read_manifest(spark, root)
     if (not rebuild and current and current.get("status") == "complete"
             and current.get("sources") == stamp):
-        return StarTables(store.read_table_set(spark, root, domain.PUBLISH_ORDER),
-                          current.get("rows"))
+        return StarTables(store.read_table_set(spark, root, domain.PUBLISH_ORDER,
+                                              current.get("schemas")), current.get("rows"))
     src = read_tables(spark, source_dir, WAREHOUSE_SOURCES)
     return publish_star(spark, src, root, load_time, manifest={"sources": stamp})
 

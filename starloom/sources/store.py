@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MANIFEST = "_manifest"
 
@@ -65,12 +66,48 @@ def write_tables(tables: Mapping[str, DataFrame], root: str, mode: str = "overwr
         return {name: fut.result() for name, fut in futures.items()}
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{name}")
+def read_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read a written table; a known schema (JSON) skips reading file footers."""
+    reader = spark.read
+    if schema:
+        reader = reader.schema(StructType.fromJson(json.loads(schema)))
+    return reader.parquet(f"{root}/{name}")
 
 
-def read_table_set(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in names}
+class TableSet(Mapping):
+    """Written tables by name, each opened on first use (reading a table lists its files,
+    so a report that needs three tables does not pay for ten)."""
+
+    def __init__(self, spark: SparkSession, root: str, names: Iterable[str],
+                 schemas: Mapping[str, str] | None = None, rows: Mapping[str, int] | None = None):
+        self._spark, self._root = spark, root
+        self._names = list(names)
+        self._schemas = dict(schemas or {})
+        self._open: dict[str, DataFrame] = {}
+        self.rows = dict(rows or {})
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._open:
+            self._open[name] = read_table(self._spark, self._root, name, self._schemas.get(name))
+        return self._open[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_table_set(spark: SparkSession, root: str, names: Iterable[str],
+                   schemas: Mapping[str, str] | None = None,
+                   rows: Mapping[str, int] | None = None) -> TableSet:
+    return TableSet(spark, root, names, schemas, rows)
+
+
+def schemas_of(tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    return {name: df.schema.json() for name, df in tables.items()}
 
 
 def _manifest_path(root: str) -> str:

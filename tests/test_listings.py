@@ -80,7 +80,6 @@ def test_chain_round_trip_and_split(spark, odd_dir):
     flat = sum(1 for r in split if r["part"] == "flat")
     assert flat == round(0.2 * len(enriched))
     tables = chain.store_tables()
-    tables.pop("_sizes")
     car_ids = sorted(r["car_id"] for r in tables["car"].collect())
     assert car_ids == list(range(1, len(car_ids) + 1))
     for table, _, value_col, _ in normalize.FLAT_LOOKUPS:
