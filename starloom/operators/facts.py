@@ -48,15 +48,19 @@ def model_labels(car_model: DataFrame, manufacturer: DataFrame, country: DataFra
 
 def stage_cars(car: DataFrame, car_model: DataFrame, manufacturer: DataFrame,
                country: DataFrame, world_region: DataFrame, transmission_type: DataFrame,
-               fuel_type: DataFrame) -> DataFrame:
+               fuel_type: DataFrame, lookup_rows: int | None = None) -> DataFrame:
     """Each store car row with its conformed natural labels; one row per car row.
 
     The four-level model hierarchy is flattened into one small per-model table first, so
-    the car table meets three broadcast lookups instead of six joins.
+    the car table meets three broadcast lookups instead of six joins.  ``lookup_rows`` is
+    a known upper bound on the lookups' sizes; without it one job counts them.
     """
-    # One job sizes all three lookups; the model labels have one row per car_model row.
-    sizes = row_counts({"car_model": car_model, "transmission_type": transmission_type,
-                        "fuel_type": fuel_type})
+    # The model labels have one row per car_model row.
+    if lookup_rows is None:
+        sizes = row_counts({"car_model": car_model, "transmission_type": transmission_type,
+                            "fuel_type": fuel_type})
+    else:
+        sizes = dict.fromkeys(("car_model", "transmission_type", "fuel_type"), lookup_rows)
     labels = small_side(model_labels(car_model, manufacturer, country, world_region),
                         rows=sizes["car_model"])
     trans = small_side(transmission_type.select(

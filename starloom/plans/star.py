@@ -37,14 +37,33 @@ def _finish(df: DataFrame, table: str) -> DataFrame:
     return df.select(*domain.STAR_COLUMNS[table])
 
 
+class StarTables(Mapping):
+    """Star tables by name, with an upper bound on each table's rows (``rows``), used to
+    decide broadcasts without counting again."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], rows: Mapping[str, int] | None = None):
+        self._tables = tables
+        self.rows = dict(rows or {})
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+    def __iter__(self):
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+
 def build_dimensions(src: Mapping[str, DataFrame], load_time: dt.datetime,
-                     with_unknown: bool = True) -> dict[str, DataFrame]:
+                     with_unknown: bool = True) -> StarTables:
     """All nine dimensions from the store tables and the flat feed (``listings_enriched``).
 
     The flat feed is reduced once to its distinct conformed labels (cached, small), and
     the car table once to its distinct years; every dimension derives from those and the
-    store lookups.  One counting job bounds the member count, which decides between the
-    single-window and the parallel numbering.  Members are keyed densely in their
+    store lookups.  One counting job bounds the member count of every dimension (labels
+    plus store rows plus the unknown member); the bound decides between the single-window
+    and the parallel numbering and is returned as ``rows`` for later broadcasts.  Members are keyed densely in their
     declared order, stamped with their history columns and, by default, given their -1
     member.
     """
@@ -56,7 +75,8 @@ def build_dimensions(src: Mapping[str, DataFrame], load_time: dt.datetime,
                         "car_years": car_years,
                         **{t: src[t] for t in ("manufacturer", "car_model", "country",
                                                "transmission_type", "fuel_type")}})
-    small = sum(sizes.values()) <= SMALL_TABLE_ROWS
+    bound = sum(sizes.values()) + 1
+    small = bound <= SMALL_TABLE_ROWS
 
     def labels(kind: str, **names: str) -> DataFrame | None:
         return D.summary_labels(summary, kind, **names) if summary is not None else None
@@ -105,14 +125,15 @@ def build_dimensions(src: Mapping[str, DataFrame], load_time: dt.datetime,
             dim = dim.unionByName(D.unknown_member(spark, table, dim.schema, load_time))
         # Members are bounded by the label vocabulary checked above: one file each.
         out[table] = dim.coalesce(1) if small else dim
-    return out
+    return StarTables(out, {table: bound for table in domain.DIMENSIONS})
 
 
-def stage_star_sources(src: Mapping[str, DataFrame],
-                       as_of_year: int = domain.AS_OF_YEAR) -> DataFrame:
+def stage_star_sources(src: Mapping[str, DataFrame], as_of_year: int = domain.AS_OF_YEAR,
+                       lookup_rows: int | None = None) -> DataFrame:
     """Both feeds on the shared staged layout: store rows tagged 'database', flat 'csv'."""
     cars = stage_cars(src["car"], src["car_model"], src["manufacturer"], src["country"],
-                      src["world_region"], src["transmission_type"], src["fuel_type"])
+                      src["world_region"], src["transmission_type"], src["fuel_type"],
+                      lookup_rows)
     flat = src.get("listings_enriched")
     return union_sources(cars, stage_flat(flat, as_of_year) if flat is not None else None)
 
@@ -121,27 +142,12 @@ def build_fact(src: Mapping[str, DataFrame], dims: Mapping[str, DataFrame],
                as_of_year: int = domain.AS_OF_YEAR,
                dim_rows: Mapping[str, int] | None = None) -> DataFrame:
     """The car sales fact: one row per car row and per flat row, keyed 1..n."""
-    staged = stage_star_sources(src, as_of_year)
+    # Every store lookup is counted into the dimensions' bound.
+    bound = max(dim_rows.values()) if dim_rows else None
+    staged = stage_star_sources(src, as_of_year, bound)
     return assign_fact_keys(lookup_dimension_keys(staged, dims, dim_rows))
 
 
-class StarTables(Mapping):
-    """Published star tables by name, with the row counts recorded at publish time."""
-
-    def __init__(self, tables: Mapping[str, DataFrame], rows: Mapping[str, int] | None = None):
-        self._tables = tables
-        self.rows = dict(rows or {})
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self._tables[name]
-
-    def __iter__(self):
-        return iter(self._tables)
-
-    def __len__(self) -> int:
-        return len(self._tables)
-
-
 def publish_star(spark: SparkSession, src: Mapping[str, DataFrame], root: str,
                  load_time: dt.datetime | None = None,
                  as_of_year: int = domain.AS_OF_YEAR,
@@ -150,17 +156,18 @@ def publish_star(spark: SparkSession, src: Mapping[str, DataFrame], root: str,
 
     Order: mark the set incomplete, drop the old fact, write the nine dimensions, build
     the fact against the written dimensions, write it, then mark the set complete with
-    every table's row count.  A rerun overwrites every table, so nothing is duplicated.
+    the dimensions' row bounds and every table's schema.  A rerun overwrites every table,
+    so nothing is duplicated.
     """
     load_time = load_time or default_load_time()
     store.clear_manifest(spark, root)
     store.drop_table(spark, root, domain.FACT)
-    store.write_tables(build_dimensions(src, load_time), root)
+    built = build_dimensions(src, load_time)
+    store.write_tables(built, root, parallelism=len(built))
+    rows = built.rows
     dims = store.read_table_set(spark, root, domain.DIMENSIONS)
-    rows = row_counts(dims)
     store.write_table(build_fact(src, dims, as_of_year, rows), root, domain.FACT)
     fact = store.read_table(spark, root, domain.FACT)
-    rows.update(row_counts({domain.FACT: fact}))
     schemas = store.schemas_of({**dims, domain.FACT: fact})
     store.write_manifest(spark, root, {"status": "complete", "load_time": load_time.isoformat(),
                                        "rows": rows, "schemas": schemas, **(manifest or {})})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,25 +23,7 @@ def _total(df: DataFrame, col: str) -> int:
     return int(df.agg(F.coalesce(F.sum(col), F.lit(0))).first()[0])
 
 
-def validate_warehouse(spark: SparkSession, tables: Tables) -> DataFrame:
-    """One verdict row per check, plus an overall verdict decided by the deciding checks.
-
-    Each check's findings is the count of offending items its audit reports; the sample
-    queries check counts how many of the sample reports fail to run.
-    """
-    findings: dict[str, int] = {}
-    inventory = audits.audit_inventory(tables)
-    findings["tables_present"] = inventory.where(F.col("status") == "missing").count()
-    findings["structure"] = audits.audit_structure(tables).where(
-        F.col("problem") == "missing").count()
-    findings["critical_nulls"] = audits.audit_nulls(tables).where(
-        (F.col("grade") == "critical")).count()
-    findings["duplicate_keys"] = _total(audits.audit_duplicate_keys(tables), "duplicates")
-    findings["value_ranges"] = _total(audits.audit_value_ranges(tables), "violations")
-    year_range = audits.audit_year_range(tables).first()
-    findings["year_range"] = 1 if year_range and year_range["flagged"] else 0
-    findings["blank_values"] = _total(audits.audit_blank_values(tables), "blanks")
-    findings["orphans"] = _total(audits.audit_orphans(tables), "orphans")
+def _sample_queries_failing(tables: Tables) -> int:
     failed = 0
     for report in (reports.top_brands_by_price, reports.top_brands_by_volume,
                    reports.price_overview, reports.price_ranges):
@@ -48,7 +31,34 @@ def validate_warehouse(spark: SparkSession, tables: Tables) -> DataFrame:
             report(tables).collect()
         except Exception:  # a report that cannot run is itself the finding
             failed += 1
-    findings["sample_queries"] = failed
+    return failed
+
+
+def validate_warehouse(spark: SparkSession, tables: Tables, parallelism: int = 8) -> DataFrame:
+    """One verdict row per check, plus an overall verdict decided by the deciding checks.
+
+    Each check's findings is the count of offending items its audit reports; the sample
+    queries check counts how many of the sample reports fail to run.  The checks are
+    independent, so their jobs are submitted side by side.
+    """
+    checks = {
+        "tables_present": lambda: audits.audit_inventory(tables).where(
+            F.col("status") == "missing").count(),
+        "structure": lambda: audits.audit_structure(tables).where(
+            F.col("problem") == "missing").count(),
+        "critical_nulls": lambda: audits.audit_nulls(tables).where(
+            F.col("grade") == "critical").count(),
+        "duplicate_keys": lambda: _total(audits.audit_duplicate_keys(tables), "duplicates"),
+        "value_ranges": lambda: _total(audits.audit_value_ranges(tables), "violations"),
+        "year_range": lambda: int(bool((audits.audit_year_range(tables).first() or {"flagged": 0})
+                                       ["flagged"])),
+        "blank_values": lambda: _total(audits.audit_blank_values(tables), "blanks"),
+        "orphans": lambda: _total(audits.audit_orphans(tables), "orphans"),
+        "sample_queries": lambda: _sample_queries_failing(tables),
+    }
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(check) for name, check in checks.items()}
+        findings = {name: int(fut.result()) for name, fut in futures.items()}
     rows = [(check, n, n == 0) for check, n in findings.items()]
     deciding_failed = sum(1 for check in DECIDING_CHECKS if findings[check] > 0)
     rows.append(("overall", deciding_failed, deciding_failed == 0))
