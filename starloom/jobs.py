@@ -14,7 +14,7 @@ from starloom.operators import facts, profile, quality
 from starloom.operators.keys import dense_key_parallel
 from starloom.plans import audits, history, listings, members, olap, reports, validation
 from starloom.plans.listings import ListingChain
-from starloom.plans.star import default_load_time, load_star, star_root
+from starloom.plans.star import default_load_time, load_star, namespace_tables, star_root
 from starloom.session import job_dir
 from starloom.sources import csv, publish, store
 from starloom.streaming import changes as stream_changes
@@ -216,11 +216,9 @@ def assign_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Audits, validation and repairs of the published star ----------------------------------
 
-def _published(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _published(spark: SparkSession, source_dir: str):
     """Every table present in the published star's namespace (loading it if needed)."""
-    load_star(spark, source_dir)
-    root = star_root(spark, source_dir)
-    return store.read_table_set(spark, root, store.list_tables(spark, root))
+    return namespace_tables(spark, source_dir)
 
 
 def audit_inventory(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -259,7 +259,8 @@ def audit_unknown_rows(tables: Tables, n: int = 10) -> DataFrame:
     for fk in domain.FACT_FOREIGN_KEYS:
         cond = F.col(fk) == -1
         any_unknown = cond if any_unknown is None else any_unknown | cond
-    return fact.where(any_unknown).orderBy("car_sales_tk").limit(n)
+    cols = [c for c in domain.STAR_COLUMNS[domain.FACT] if c in fact.columns]
+    return fact.where(any_unknown).select(*cols).orderBy("car_sales_tk").limit(n)
 
 
 def audit_unknown_members(tables: Tables) -> DataFrame:

@@ -166,8 +166,11 @@ def publish_star(spark: SparkSession, src: Mapping[str, DataFrame], root: str,
     store.write_tables(built, root, parallelism=len(built))
     rows = built.rows
     dims = store.read_table_set(spark, root, domain.DIMENSIONS)
-    store.write_table(build_fact(src, dims, as_of_year, rows), root, domain.FACT)
-    fact = store.read_table(spark, root, domain.FACT)
+    # One folder per production year: year filters and joins to a filtered dim_date prune
+    # whole folders (statically or through dynamic partition pruning).
+    store.write_table(build_fact(src, dims, as_of_year, rows), root, domain.FACT,
+                      partition_by=["date_tk"])
+    fact = store.read_table(spark, root, domain.FACT).select(*domain.STAR_COLUMNS[domain.FACT])
     schemas = store.schemas_of({**dims, domain.FACT: fact})
     store.write_manifest(spark, root, {"status": "complete", "load_time": load_time.isoformat(),
                                        "rows": rows, "schemas": schemas, **(manifest or {})})
@@ -178,6 +181,16 @@ def star_root(spark: SparkSession, source_dir: str) -> str:
     return job_dir(spark, source_dir, STAR_JOB)
 
 
+def namespace_tables(spark: SparkSession, source_dir: str) -> store.TableSet:
+    """Every table present in the published star's folder (loading the star if needed),
+    the star's own tables opened with their recorded schemas."""
+    load_star(spark, source_dir)
+    root = star_root(spark, source_dir)
+    done = store.read_manifest(spark, root) or {}
+    return store.read_table_set(spark, root, store.list_tables(spark, root),
+                                done.get("schemas"), done.get("rows"))
+
+
 def load_star(spark: SparkSession, source_dir: str, rebuild: bool = False,
               load_time: dt.datetime | None = None) -> dict[str, DataFrame]:
     """The published star for ``source_dir``, built first when absent or out of date.

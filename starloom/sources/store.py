@@ -47,9 +47,14 @@ def list_tables(spark: SparkSession, root: str) -> list[str]:
     return sorted(names)
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
+def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite",
+                partition_by: list[str] | None = None) -> str:
+    """Write one table as Parquet; ``partition_by`` lays it out in one folder per value."""
     path = f"{root}/{name}"
-    df.write.mode(mode).parquet(path)
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
@@ -67,11 +72,12 @@ def write_tables(tables: Mapping[str, DataFrame], root: str, mode: str = "overwr
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
-    """Read a written table; a known schema (JSON) skips reading file footers."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(StructType.fromJson(json.loads(schema)))
-    return reader.parquet(f"{root}/{name}")
+    """Read a written table; a known schema (JSON) skips reading file footers and restores
+    the column order (partition columns otherwise come last)."""
+    if not schema:
+        return spark.read.parquet(f"{root}/{name}")
+    declared = StructType.fromJson(json.loads(schema))
+    return spark.read.schema(declared).parquet(f"{root}/{name}").select(*declared.fieldNames())
 
 
 class TableSet(Mapping):
