@@ -38,21 +38,39 @@ def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def profile_shape(df: DataFrame) -> DataFrame:
     """Per column: type, table rows, NULLs (NaN too for doubles) and exact distinct
-    non-NULL values (NaN is one value; strings compare exactly)."""
+    non-NULL values (NaN is one value, -0.0 equals 0.0; strings compare exactly).
+
+    Rows and NULLs come from one aggregation.  Distinct values come from the table
+    unpivoted into (column, value) pairs and de-duplicated with partial aggregation, so
+    low-cardinality columns shuffle almost nothing and no row is expanded per column.
+    """
     kinds = _kinds(df)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         missing = F.col(c).isNull()
         if kinds[c] in FRACTIONAL:
             missing = missing | F.isnan(F.col(c))
-        aggs += [F.count_if(missing).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}")]
+        aggs.append(F.count_if(missing).alias(f"_n{i}"))
     one = df.agg(*aggs)
-    pairs = ", ".join(f"'{c}', '{kinds[c]}', _n{i}, _d{i}" for i, c in enumerate(df.columns))
-    return one.selectExpr(
-        "_rows", f"stack({len(df.columns)}, {pairs}) as (column_name, data_type, nulls, d)"
-    ).select("column_name", "data_type", F.col("_rows").alias("rows"),
-             F.col("nulls").cast("bigint").alias("nulls"),
-             F.col("d").cast("bigint").alias("distinct_values"))
+    pairs = ", ".join(f"'{c}', '{kinds[c]}', _n{i}" for i, c in enumerate(df.columns))
+    counts = one.selectExpr(
+        "_rows", f"stack({len(df.columns)}, {pairs}) as (column_name, data_type, nulls)")
+
+    def normalized(c: str) -> Column:
+        if kinds[c] in FRACTIONAL:
+            col = F.col(c)
+            return F.when(col == 0, F.lit("0.0")).otherwise(value_text(c, kinds[c]))
+        return value_text(c, kinds[c])
+
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), normalized(c).alias("value"))
+                       for c in df.columns])
+    distinct = (df.select(F.explode(values).alias("p")).select("p.*")
+                .where(F.col("value").isNotNull()).distinct()
+                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
+    return (counts.join(distinct, "column_name", "left")
+            .select("column_name", "data_type", F.col("_rows").alias("rows"),
+                    F.col("nulls").cast("bigint").alias("nulls"),
+                    F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
 
 
 def profile_cardinality_approx(df: DataFrame, rsd: float = 0.05) -> DataFrame:
