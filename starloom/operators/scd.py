@@ -13,8 +13,10 @@ above the current maximum, in the order the changes take effect.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,3 +172,8 @@ def manufacturer_change_states(changes: DataFrame, country: DataFrame,
                     conform("name").alias("name"),
                     F.coalesce(conform("_c"), F.lit(domain.UNKNOWN)).alias("country"),
                     F.coalesce(conform("_r"), F.lit(domain.UNKNOWN)).alias("region")))
+
+
+# The per-member fold runs in Python workers; shipping this module's functions by value
+# lets executors run it without the package installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

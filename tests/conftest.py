@@ -38,8 +38,9 @@ def scratch() -> str:
 @pytest.fixture(scope="session")
 def spark(scratch):
     session = build_session(master="local[*]", app_name="starloom-tests", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-                                   "spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g"})
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     session.conf.set("starloom.workspace.dir", f"{scratch}/workspace")
     yield session
     session.stop()
