@@ -34,54 +34,69 @@ def market_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def yearly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per production year: listings and mean price, mileage and age."""
     return reports.yearly_trends(load_star(spark, source_dir))
 
 
 def fuel_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fuel type: listings and mean price, fuel economy and engine size."""
     return reports.fuel_analysis(load_star(spark, source_dir))
 
 
 def transmission_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per transmission type: listings, mean price and mean fuel economy."""
     return reports.transmission_analysis(load_star(spark, source_dir))
 
 
 def mileage_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings, mean price and mean age in four mileage bands closed on the right."""
     return reports.mileage_price_bands(load_star(spark, source_dir))
 
 
 def brand_price_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brands with more than 1,000 listings tiered Premium, Mid-Range or Budget by mean price."""
     return reports.brand_price_tiers(load_star(spark, source_dir))
 
 
 def geographic_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per home country and region of the brand: listings and mean price, unknown places
+    left out."""
     return reports.geographic_distribution(load_star(spark, source_dir))
 
 
 def summary_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: listings, distinct brands and vehicles, price and mileage extremes and
+    means, price spread."""
     return reports.summary_statistics(load_star(spark, source_dir))
 
 
 def top_brands_by_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten brands with the highest mean price, with listings and total listed value."""
     return reports.top_brands_by_price(load_star(spark, source_dir))
 
 
 def top_brands_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five brands with the most listings, with mean price."""
     return reports.top_brands_by_volume(load_star(spark, source_dir))
 
 
 def price_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: listings, price extremes and mean, and the production-year range."""
     return reports.price_overview(load_star(spark, source_dir))
 
 
 def price_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings in five price bands closed on the right, fewest first."""
     return reports.price_ranges(load_star(spark, source_dir))
 
 
 def kpi_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven headline measures as (measure, value) rows."""
     return reports.kpi_measures(load_star(spark, source_dir))
 
 
 def top_models_by_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten (brand, model) pairs with the highest single listed price."""
     return reports.top_models_by_price(load_star(spark, source_dir))
 
 
@@ -103,70 +118,87 @@ def olap_drill_down(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def olap_roll_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings and mean price with subtotals at model, brand, region and grand-total level."""
     return olap.olap_roll_up(load_star(spark, source_dir))
 
 
 def olap_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year by fuel matrix of mean price and listings."""
     return olap.olap_pivot(load_star(spark, source_dir))
 
 
 def year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year: decade, listings, mean price and its change from the year before."""
     return olap.year_over_year(load_star(spark, source_dir))
 
 
 def brand_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brands ranked by share, with mean price, tier, model count and price range."""
     return olap.brand_ranking(load_star(spark, source_dir))
 
 
 def price_box_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five-number price summary per engine size class, age category and mileage category."""
     return olap.price_box_summary(load_star(spark, source_dir))
 
 
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of fact measures, graded by strength."""
     return olap.correlation_matrix(load_star(spark, source_dir))
 
 
 def segment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings, mean, median and price range for the four brand segments."""
     return olap.segment_performance(load_star(spark, source_dir))
 
 
 def segment_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly mean price of luxury brands against budget brands."""
     return olap.segment_trends(load_star(spark, source_dir))
 
 
 def depreciation_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean price by age within each engine size class, and value lost since the youngest age."""
     return olap.depreciation_curve(load_star(spark, source_dir))
 
 
 def value_for_money(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten (brand, model) pairs with the best fuel economy per 1,000 of price."""
     return olap.value_for_money(load_star(spark, source_dir))
 
 
 def buyer_quadrants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings split cheap or dear and young or old at the medians, summarised per quadrant."""
     return olap.buyer_quadrants(load_star(spark, source_dir))
 
 
 def price_factor_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grand mean price and each level's effect for age category, mileage category and fuel."""
     return olap.price_factor_effects(load_star(spark, source_dir))
 
 
 def hierarchy_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each brand within its region and each fuel within its decade."""
     return olap.hierarchy_shares(load_star(spark, source_dir))
 
 
 def distribution_shape(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Equal-width price histogram and price deciles against normal quantiles."""
     return olap.distribution_shape(load_star(spark, source_dir))
 
 
 def price_trend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares trend of yearly mean price, projected five years on."""
     return olap.price_trend_forecast(load_star(spark, source_dir))
 
 
 def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings priced beyond 1.5 interquartile ranges outside their brand's quartiles."""
     return olap.price_outliers(load_star(spark, source_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate price quartiles and median per brand, from bounded sketches."""
     return olap.approx_price_quantiles(load_star(spark, source_dir))
 
 
@@ -180,21 +212,25 @@ def dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vehicle_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The vehicle dimension's members: conformed (model, brand) pairs from both feeds."""
     src = read_tables(spark, source_dir, ("car_model", "manufacturer", "listings_enriched"))
     return members.vehicle_dimension_members(src)
 
 
 def type_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The transmission and fuel dimensions' members: conformed types from both feeds."""
     src = read_tables(spark, source_dir, ("transmission_type", "fuel_type", "listings_enriched"))
     return members.type_dimension_members(src)
 
 
 def location_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The location dimension's members: store countries with their regions."""
     src = read_tables(spark, source_dir, ("country", "world_region"))
     return members.location_dimension_members(src)
 
 
 def date_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension's members: every production year seen in either feed."""
     src = read_tables(spark, source_dir, ("car", "listings_enriched"))
     return members.date_dimension_members(src)
 
@@ -222,58 +258,72 @@ def _published(spark: SparkSession, source_dir: str):
 
 
 def audit_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected, missing and extra warehouse tables with row and column counts."""
     return audits.audit_inventory(_published(spark, source_dir))
 
 
 def audit_structure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns missing from or extra to each warehouse table's declared list."""
     return audits.audit_structure(_published(spark, source_dir))
 
 
 def audit_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs per column of the fact and six dimensions, graded by the warehouse NULL policy."""
     return audits.audit_nulls(_published(spark, source_dir))
 
 
 def audit_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus rows per dimension surrogate key."""
     return audits.audit_duplicate_keys(_published(spark, source_dir))
 
 
 def audit_value_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows breaking each value rule."""
     return audits.audit_value_ranges(_published(spark, source_dir))
 
 
 def audit_year_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lowest and highest production year, flagged outside 1900 to 2030."""
     return audits.audit_year_range(_published(spark, source_dir))
 
 
 def audit_blank_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Empty-or-NULL values per non-key text column of the dimensions."""
     return audits.audit_blank_values(_published(spark, source_dir))
 
 
 def audit_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows per foreign key whose key has no dimension row, with sample keys."""
     return audits.audit_orphans(_published(spark, source_dir))
 
 
 def audit_unknown_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and percent of rows carrying the unknown key -1, per foreign key."""
     return audits.audit_unknown_rates(_published(spark, source_dir))
 
 
 def audit_unknown_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first ten fact rows with any unknown key."""
     return audits.audit_unknown_rows(_published(spark, source_dir))
 
 
 def audit_unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each dimension holds its -1 unknown member."""
     return audits.audit_unknown_members(_published(spark, source_dir))
 
 
 def audit_open_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open, total and current versions per type 2 dimension."""
     return audits.audit_open_versions(_published(spark, source_dir))
 
 
 def audit_derived_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Years whose stored decade is missing or differs from the computed one."""
     return audits.audit_derived_column(_published(spark, source_dir))
 
 
 def audit_decade_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Years per decade across the whole span, gaps included."""
     return audits.audit_decade_coverage(_published(spark, source_dir))
 
 
@@ -289,6 +339,8 @@ def repair_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def investigate_unknowns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unknown-key rates, unknown rows, missing members, open versions and decade
+    mismatches in one listing."""
     return validation.investigate_unknowns(spark, _published(spark, source_dir))
 
 
@@ -332,10 +384,14 @@ def prepare_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrich_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed listings with decade, home geography, age and category labels (written as
+    a table)."""
     return ListingChain(spark, source_dir).enriched()
 
 
 def split_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enriched listings with their seeded part, flat (20%) or store; both parts written as
+    tables."""
     return ListingChain(spark, source_dir).split()
 
 
@@ -350,6 +406,7 @@ def verify_store_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_to_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw listings through every stage and the warehouse load to the market share report."""
     return listings.raw_to_market_share(spark, source_dir)
 
 
@@ -359,19 +416,23 @@ def explore_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_profile_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct values per raw column, for very wide or large feeds."""
     return profile.profile_cardinality_approx(read_table(spark, source_dir, "car_listings"))
 
 
 def profile_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency of every value of every raw column, most frequent first."""
     return profile.profile_value_counts(read_table(spark, source_dir, "car_listings"))
 
 
 def profile_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extremes, mean, median, first quartile, deviation and variance of the processed numbers."""
     return profile.profile_numeric(ListingChain(spark, source_dir).processed(),
                                    ["year", "price", "mileage", "tax", "mpg", "engineSize"])
 
 
 def profile_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct brands, years and models of the processed listings."""
     return profile.profile_domains(ListingChain(spark, source_dir).processed(),
                                    ["manufacturer", "year", "model"])
 
