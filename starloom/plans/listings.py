@@ -81,6 +81,10 @@ class ListingChain:
         """The normalised store: ten lookups written first, the car table last.  The
         lookups' row counts ride along as ``.rows``."""
         root = f"{self.root}/store"
+        with store.path_lock(root):
+            return self._store_tables(root)
+
+    def _store_tables(self, root: str) -> store.TableSet:
         marker = f"{root}/_manifest"
         done = store.read_manifest(self.spark, marker)
         names = list(normalize.STORE_ORDER) + ["car"]
@@ -110,11 +114,12 @@ class ListingChain:
                "world_region": tables["region"], "transmission_type": tables["transmission_type"],
                "fuel_type": tables["fuel_type"], "listings_enriched": self.flat_part()}
         root = f"{self.root}/star"
-        done = store.read_manifest(self.spark, root)
-        if done and done.get("status") == "complete" and done.get("sources") == self.stamp:
-            return StarTables(store.read_table_set(self.spark, root, domain.PUBLISH_ORDER,
-                                                  done.get("schemas")), done.get("rows"))
-        return publish_star(self.spark, src, root, manifest={"sources": self.stamp})
+        with store.path_lock(root):
+            done = store.read_manifest(self.spark, root)
+            if done and done.get("status") == "complete" and done.get("sources") == self.stamp:
+                return StarTables(store.read_table_set(self.spark, root, domain.PUBLISH_ORDER,
+                                                      done.get("schemas")), done.get("rows"))
+            return publish_star(self.spark, src, root, manifest={"sources": self.stamp})
 
 
 def raw_to_market_share(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ readers never pick up a half-written load.
 from __future__ import annotations
 
 import json
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 
@@ -16,6 +17,16 @@ from pyspark.sql.types import StructType
 
 MANIFEST = "_manifest"
 
+_LOCKS: dict[str, threading.RLock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def path_lock(path: str) -> threading.RLock:
+    """A lock per output path, so jobs started from several threads of one application
+    build a shared table once instead of writing it side by side."""
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(path, threading.RLock())
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -169,9 +180,9 @@ def ensure_table(spark: SparkSession, root: str, name: str, stamp: str, build,
     run is simply redone.
     """
     marker = f"{root}/_{name}"
-    done = read_manifest(spark, marker)
-    if done and done.get("stamp") == stamp:
-        return read_table(spark, root, name)
-    write_table(build(), root, name)
-    write_manifest(spark, marker, {"stamp": stamp, **(extra or {})})
+    with path_lock(marker):
+        done = read_manifest(spark, marker)
+        if not (done and done.get("stamp") == stamp):
+            write_table(build(), root, name)
+            write_manifest(spark, marker, {"stamp": stamp, **(extra or {})})
     return read_table(spark, root, name)
