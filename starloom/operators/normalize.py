@@ -133,16 +133,22 @@ def row_text(cols) -> F.Column:
 
 def reconcile(left: DataFrame, right: DataFrame) -> DataFrame:
     """Differences between two tables: columns on one side only, then rows whose
-    multiplicity differs (NULL equals NULL, NaN equals NaN), with the excess count."""
+    multiplicity differs (NULL equals NULL, NaN equals NaN), with the excess count.
+
+    Both sides are tagged +1 and -1, unioned and summed per distinct row in one
+    aggregation (combined map-side), so many copies of one row cost one counter rather
+    than a shuffle of every copy.
+    """
     spark = left.sparkSession
     lcols, rcols = list(left.columns), list(right.columns)
     column_rows = ([("left_only_column", c, None) for c in lcols if c not in rcols]
                    + [("right_only_column", c, None) for c in rcols if c not in lcols])
-    parts = [spark.createDataFrame(column_rows, "side string, row_text string, count bigint")]
+    columns = spark.createDataFrame(column_rows, "side string, row_text string, count bigint")
     common = [c for c in lcols if c in rcols]
-    lc, rc = left.select(*common), right.select(*common)
-    for side, a, b in (("left_only", lc, rc), ("right_only", rc, lc)):
-        extra = a.exceptAll(b).groupBy(*common).agg(F.count(F.lit(1)).alias("count"))
-        parts.append(extra.select(F.lit(side).alias("side"), row_text(common).alias("row_text"),
-                                  "count"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    tagged = (left.select(*common, F.lit(1).alias("_side"))
+              .unionByName(right.select(*common, F.lit(-1).alias("_side"))))
+    net = tagged.groupBy(*common).agg(F.sum("_side").alias("_net")).where(F.col("_net") != 0)
+    rows = net.select(
+        F.when(F.col("_net") > 0, F.lit("left_only")).otherwise(F.lit("right_only")).alias("side"),
+        row_text(common).alias("row_text"), F.abs("_net").cast("bigint").alias("count"))
+    return columns.unionByName(rows)
