@@ -165,16 +165,22 @@ def price_box_summary(star: Star) -> DataFrame:
 def correlation_matrix(star: Star, measures: Sequence[str] = domain.FACT_MEASURES) -> DataFrame:
     """Pearson correlation of every ordered pair of measures, graded against |r|.
 
-    All pairs come from one aggregation over the fact; r(x, x) is 1 when x varies.
+    Each unordered pair's rows (both values present and not NaN) are masked once in a
+    projection, then all pairs come from one aggregation over the fact; r(x, x) is 1 when
+    x varies.
     """
     f = star[domain.FACT].select(*[F.col(m).cast("double").alias(m) for m in measures])
-    aggs, names = [], {}
+    masked, aggs, names = [], [], {}
     for i, x in enumerate(measures):
         for y in measures[i:]:
+            both = (F.col(x).isNotNull() & F.col(y).isNotNull()
+                    & ~F.isnan(F.col(x)) & ~F.isnan(F.col(y)))
+            mx, my = f"_m_{x}__{y}_x", f"_m_{x}__{y}_y"
+            masked += [F.when(both, F.col(x)).alias(mx), F.when(both, F.col(y)).alias(my)]
             alias = f"r_{x}__{y}"
-            aggs.append(pearson(F.col(x), F.col(y)).alias(alias))
+            aggs.append(pearson(F.col(mx), F.col(my)).alias(alias))
             names[(x, y)] = names[(y, x)] = alias
-    one = f.agg(*aggs)
+    one = f.select(*masked).agg(*aggs)
     rows = ", ".join(f"'{x}', '{y}', {names[(x, y)]}" for x in measures for y in measures)
     r = F.col("r")
     diag = F.col("x") == F.col("y")
