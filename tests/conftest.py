@@ -5,11 +5,9 @@ The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from TEST_DATA_DIR
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from starloom.session import build_session
@@ -44,43 +42,3 @@ def spark(scratch):
     session.conf.set("starloom.workspace.dir", f"{scratch}/workspace")
     yield session
     session.stop()
-
-
-def duck(source_dir: str, sql: str) -> list[tuple]:
-    """Run ``sql`` in DuckDB with every Parquet table of ``source_dir`` as a view."""
-    con = duckdb.connect()
-    for name in os.listdir(source_dir):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{source_dir}/{name}')")
-    con.execute("SET TimeZone = 'UTC'")
-    return con.execute(sql).fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return round(float(v), 6)
-    return v
-
-
-def _sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
-
-
-def same_rows(spark_rows, duck_rows, ordered: bool = False) -> None:
-    """Assert two result sets are equal as bags (or lists), floats to 6 places."""
-    left = [tuple(_norm(v) for v in row) for row in spark_rows]
-    right = [tuple(_norm(v) for v in row) for row in duck_rows]
-    if not ordered:
-        left, right = sorted(left, key=_sort_key), sorted(right, key=_sort_key)
-    assert len(left) == len(right), (len(left), len(right))
-    for a, b in zip(left, right):
-        assert len(a) == len(b)
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6), (a, b)
-            else:
-                assert x == y, (a, b)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, same_rows
+from sqlcheck import duck, same_rows
 from starloom import jobs
 from starloom.plans import members_sql, reports_sql
 
