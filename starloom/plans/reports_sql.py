@@ -9,6 +9,8 @@ Spark jobs and compare the results.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 
 def conform_sql(x: str) -> str:
     """Trim, lower-case, upper-case the first letter of each space-separated word."""
@@ -182,3 +184,190 @@ SELECT year,
        avg(price) FILTER (WHERE fuel = 'Other') AS other_avg_price,
        count(*) FILTER (WHERE fuel = 'Other') AS other_count
 FROM fact WHERE year IS NOT NULL GROUP BY year ORDER BY year""")
+
+# Labels the OLAP queries read from the dimensions, restated per fact row.
+_FACT_LABELS = f"""
+, maker AS (
+  SELECT {C('m.name')} AS name, min(coalesce({C('c.name')}, 'Unknown')) AS country,
+         min(coalesce({C('r.name')}, 'Unknown')) AS region
+  FROM manufacturer m LEFT JOIN country c ON m.country_id = c.country_id
+  LEFT JOIN world_region r ON c.region_id = r.region_id GROUP BY 1)
+, lf AS (
+  SELECT f.*, coalesce(mk.country, 'Unknown') AS maker_country,
+         coalesce(mk.region, 'Unknown') AS maker_region,
+         CASE WHEN mileage < 5000 THEN 'Very Low' WHEN mileage < 20000 THEN 'Low'
+              WHEN mileage < 50000 THEN 'Medium' WHEN mileage < 100000 THEN 'High'
+              WHEN mileage < 150000 THEN 'Very High' ELSE 'Extreme' END AS mileage_category,
+         CASE WHEN engine_size < 1.5 THEN 'Small' WHEN engine_size < 2.5 THEN 'Medium'
+              ELSE 'Large' END AS engine_size_class,
+         CASE WHEN age < 3 THEN 'New' WHEN age < 7 THEN 'Recent' WHEN age < 12 THEN 'Mature'
+              WHEN age < 20 THEN 'Old' ELSE 'Vintage' END AS age_category,
+         CAST(floor(year / 10) * 10 AS BIGINT) || 's' AS decade
+  FROM fact f LEFT JOIN maker mk ON f.manufacturer = mk.name)"""
+
+
+def _labelled(body: str) -> str:
+    return _with(_FACT_LABELS + "\n" + body)
+
+
+_TIER = ("CASE WHEN {a} > 25000 THEN 'Premium' WHEN {a} > 15000 THEN 'Mid-Range' "
+         "ELSE 'Budget' END")
+_SEGMENT = ("CASE WHEN {a} > 30000 THEN 'Luxury' WHEN {a} > 25000 THEN 'Premium' "
+            "WHEN {a} > 15000 THEN 'Mid-Range' ELSE 'Budget' END")
+
+BRAND_RANKING_SQL = _with(f"""
+, g AS (SELECT manufacturer, count(*) AS car_count, avg(price) AS avg_price,
+               count(DISTINCT CASE WHEN vehicle_model IS NOT NULL
+                                   THEN vehicle_model || '|' || vehicle_manufacturer END)
+                 AS model_count,
+               min(price) AS min_price, max(price) AS max_price FROM fact GROUP BY 1)
+SELECT manufacturer, CAST(rank() OVER (ORDER BY car_count DESC) AS INTEGER) AS rank, car_count,
+       100.0 * car_count / sum(car_count) OVER () AS share_pct, avg_price,
+       {_TIER.format(a='avg_price')} AS tier, model_count, min_price, max_price
+FROM g ORDER BY rank, manufacturer""")
+
+SEGMENT_PERFORMANCE_SQL = _with(f"""
+, b AS (SELECT manufacturer, {_SEGMENT.format(a='avg(price)')} AS segment FROM fact GROUP BY 1)
+SELECT b.segment, count(*) AS car_count, count(DISTINCT f.manufacturer) AS brands,
+       avg(price) AS avg_price, quantile_cont(price, 0.5) AS median_price,
+       min(price) AS min_price, max(price) AS max_price
+FROM fact f JOIN b ON f.manufacturer = b.manufacturer GROUP BY 1""")
+
+SEGMENT_TRENDS_SQL = _with(f"""
+, b AS (SELECT manufacturer, {_SEGMENT.format(a='avg(price)')} AS segment FROM fact GROUP BY 1)
+SELECT b.segment, f.year, count(*) AS car_count, avg(price) AS avg_price
+FROM fact f JOIN b ON f.manufacturer = b.manufacturer
+WHERE b.segment IN ('Luxury', 'Budget') AND f.year IS NOT NULL GROUP BY 1, 2""")
+
+DEPRECIATION_CURVE_SQL = _labelled("""
+, g AS (SELECT engine_size_class, age, count(*) AS car_count, avg(price) AS avg_price
+        FROM lf WHERE age IS NOT NULL GROUP BY 1, 2)
+, b AS (SELECT engine_size_class, arg_min(avg_price, age) AS base_price FROM g GROUP BY 1)
+SELECT g.engine_size_class, g.age, g.car_count, g.avg_price, b.base_price,
+       CASE WHEN b.base_price <> 0 THEN 100 * (1 - g.avg_price / b.base_price) END
+         AS value_lost_pct
+FROM g JOIN b ON g.engine_size_class = b.engine_size_class""")
+
+VALUE_FOR_MONEY_SQL = _with("""
+, g AS (SELECT vehicle_manufacturer AS manufacturer, vehicle_model AS model, count(*) AS car_count,
+               avg(price) AS avg_price, avg(CASE WHEN NOT isnan(mpg) THEN mpg END) AS avg_mpg,
+               avg(CASE WHEN NOT isnan(engine_size) THEN engine_size END) AS avg_engine_size
+        FROM fact WHERE vehicle_model IS NOT NULL GROUP BY 1, 2)
+SELECT *, CASE WHEN avg_price > 0 THEN avg_mpg / (avg_price / 1000) END AS score FROM g
+WHERE avg_price > 0 AND avg_mpg IS NOT NULL
+ORDER BY score DESC, manufacturer, model LIMIT 10""")
+
+BUYER_QUADRANTS_SQL = _with("""
+, p AS (SELECT * FROM fact WHERE price IS NOT NULL AND age IS NOT NULL)
+, m AS (SELECT quantile_cont(price, 0.5) AS mp, quantile_cont(age, 0.5) AS ma FROM p)
+SELECT CASE WHEN price <= mp THEN 'cheap' ELSE 'dear' END AS price_side,
+       CASE WHEN age <= ma THEN 'young' ELSE 'old' END AS age_side,
+       count(*) AS car_count, avg(price) AS avg_price, avg(age) AS avg_age,
+       avg(mileage) AS avg_mileage
+FROM p, m GROUP BY 1, 2""")
+
+HIERARCHY_SHARES_SQL = _labelled("""
+, pairs AS (
+  SELECT 'region-manufacturer' AS pairing, maker_region AS parent, manufacturer AS child FROM lf
+  UNION ALL SELECT 'decade-fuel_type', decade, fuel FROM lf)
+, g AS (SELECT pairing, parent, child, count(*) AS car_count FROM pairs GROUP BY 1, 2, 3)
+SELECT pairing, parent, child, car_count,
+       sum(car_count) OVER (PARTITION BY pairing, parent) AS parent_count,
+       100.0 * car_count / sum(car_count) OVER (PARTITION BY pairing, parent) AS share_pct
+FROM g""")
+
+PRICE_BOX_SUMMARY_SQL = _labelled("""
+, long AS (
+  SELECT 'engine_size_class' AS category_type, engine_size_class AS category, price FROM lf
+  UNION ALL SELECT 'age_category', age_category, price FROM lf
+  UNION ALL SELECT 'mileage_category', mileage_category, price FROM lf)
+SELECT category_type, category, count(price) AS n, CAST(min(price) AS DOUBLE) AS min,
+       quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
+       quantile_cont(price, 0.75) AS q3, CAST(max(price) AS DOUBLE) AS max
+FROM long WHERE price IS NOT NULL GROUP BY 1, 2""")
+
+PRICE_OUTLIERS_SQL = _with("""
+, q AS (SELECT manufacturer, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3
+        FROM fact WHERE price IS NOT NULL GROUP BY 1)
+SELECT f.manufacturer, f.price, q.q1, q.q3,
+       CASE WHEN f.price < q.q1 - 1.5 * (q.q3 - q.q1) THEN 'low' ELSE 'high' END AS side
+FROM fact f JOIN q ON f.manufacturer = q.manufacturer
+WHERE f.price < q.q1 - 1.5 * (q.q3 - q.q1) OR f.price > q.q3 + 1.5 * (q.q3 - q.q1)""")
+
+PRICE_FACTOR_EFFECTS_SQL = _labelled("""
+, grand AS (SELECT avg(price) AS g, count(*) AS n FROM lf)
+SELECT 'base' AS factor, NULL AS level, n AS car_count, g AS effect FROM grand
+UNION ALL
+SELECT 'age_category', age_category, count(*), avg(price) - any_value(g) FROM lf, grand GROUP BY 2
+UNION ALL
+SELECT 'mileage_category', mileage_category, count(*), avg(price) - any_value(g)
+FROM lf, grand GROUP BY 2
+UNION ALL
+SELECT 'fuel_type', fuel, count(*), avg(price) - any_value(g) FROM lf, grand GROUP BY 2""")
+
+OLAP_ROLL_UP_SQL = _labelled("""
+SELECT maker_region AS region, manufacturer, vehicle_model_or_unknown AS model,
+       CAST(CASE grouping(maker_region, manufacturer, vehicle_model_or_unknown)
+            WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS grouping_level,
+       count(*) AS car_count, avg(price) AS avg_price
+FROM (SELECT *, coalesce(vehicle_model, 'Unknown') AS vehicle_model_or_unknown FROM lf)
+GROUP BY ROLLUP (maker_region, manufacturer, vehicle_model_or_unknown)""")
+
+OLAP_DRILL_DOWN_SQL = _labelled("""
+SELECT 'manufacturer' AS level, manufacturer AS member, count(*) AS car_count,
+       avg(price) AS avg_price
+FROM lf WHERE maker_region = 'Europe' AND maker_country = 'Germany' GROUP BY 2""")
+
+OLAP_SLICE_SQL = _labelled("""
+SELECT manufacturer, year, price, mileage FROM lf WHERE maker_country = 'Germany'""")
+
+PRICE_TREND_FORECAST_SQL = _with("""
+, pts AS (SELECT year, avg(price) AS avg_price FROM fact WHERE year IS NOT NULL GROUP BY year)
+, fit AS (SELECT regr_slope(avg_price, year) AS slope, regr_intercept(avg_price, year) AS icpt,
+                 count(*) AS n, min(year) AS lo, max(year) AS hi FROM pts)
+SELECT CAST(y.year AS INTEGER) AS year, pts.avg_price AS actual,
+       CASE WHEN fit.n >= 2 THEN fit.icpt + fit.slope * y.year END AS fitted
+FROM fit, (SELECT unnest(generate_series((SELECT lo FROM fit), (SELECT hi FROM fit) + 5)) AS year) y
+LEFT JOIN pts ON pts.year = y.year ORDER BY year""")
+
+
+_MEASURES = ("price", "mileage", "tax", "mpg", "engine_size", "age")
+
+
+def _pair(x: str, y: str) -> str:
+    valid = (f"{x} IS NOT NULL AND {y} IS NOT NULL AND NOT isnan({x}) AND NOT isnan({y})")
+    if x == y:
+        return (f"SELECT '{x}' AS x, '{y}' AS y, CASE WHEN stddev_samp({x}) FILTER (WHERE {valid})"
+                f" > 0 THEN 1.0 END AS r FROM m")
+    return (f"SELECT '{x}', '{y}', CASE WHEN stddev_samp({x}) FILTER (WHERE {valid}) > 0 AND "
+            f"stddev_samp({y}) FILTER (WHERE {valid}) > 0 THEN corr({y}, {x}) FILTER "
+            f"(WHERE {valid}) END FROM m")
+
+
+CORRELATION_MATRIX_SQL = _with(
+    "\n, m AS (SELECT " + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _MEASURES)
+    + " FROM fact)\n, r AS (" + "\n  UNION ALL ".join(_pair(x, y) for x in _MEASURES
+                                                        for y in _MEASURES)
+    + ")\nSELECT x, y, r, CASE WHEN r IS NULL THEN NULL WHEN abs(r) >= 0.5 THEN 'High' "
+    "WHEN abs(r) >= 0.3 THEN 'Medium' ELSE 'Low' END AS strength FROM r")
+
+# Standard normal quantiles of the nine deciles.
+_Z = ", ".join(f"({i}, {NormalDist().inv_cdf(i / 10)!r})" for i in range(1, 10))
+
+DISTRIBUTION_SHAPE_SQL = _with(f"""
+, p AS (SELECT CAST(price AS DOUBLE) AS price FROM fact WHERE price IS NOT NULL)
+, s AS (SELECT min(price) AS lo, max(price) AS hi, avg(price) AS mean, stddev_samp(price) AS sd
+        FROM p)
+, b AS (SELECT CASE WHEN s.hi > s.lo THEN least(CAST(floor((p.price - s.lo) / ((s.hi - s.lo) / 20)) AS BIGINT) + 1, 20)
+                    ELSE 1 END AS idx
+        FROM p, s)
+, bins AS (SELECT unnest(generate_series(1, 20)) AS idx)
+SELECT 'bin' AS kind, CAST(bins.idx AS INTEGER) AS idx,
+       s.lo + (bins.idx - 1) * ((s.hi - s.lo) / 20) AS lo,
+       CASE WHEN bins.idx = 20 THEN s.hi ELSE s.lo + bins.idx * ((s.hi - s.lo) / 20) END AS hi,
+       (SELECT count(*) FROM b WHERE b.idx = bins.idx) AS n, CAST(NULL AS DOUBLE) AS normal
+FROM bins, s
+UNION ALL
+SELECT 'decile', CAST(z.i AS INTEGER), d.qs[z.i], d.qs[z.i], NULL, s.mean + s.sd * z.q
+FROM (SELECT quantile_cont(price, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS qs FROM p) d,
+     s, (VALUES {_Z}) z(i, q)""")

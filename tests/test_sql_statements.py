@@ -26,6 +26,22 @@ CASES = [
     ("olap_dice", jobs.olap_dice, reports_sql.OLAP_DICE_SQL, False),
     ("olap_pivot", jobs.olap_pivot, reports_sql.OLAP_PIVOT_SQL, True),
     ("year_over_year", jobs.year_over_year, reports_sql.YEAR_OVER_YEAR_SQL, True),
+    ("brand_ranking", jobs.brand_ranking, reports_sql.BRAND_RANKING_SQL, False),
+    ("segment_performance", jobs.segment_performance, reports_sql.SEGMENT_PERFORMANCE_SQL, False),
+    ("segment_trends", jobs.segment_trends, reports_sql.SEGMENT_TRENDS_SQL, False),
+    ("depreciation_curve", jobs.depreciation_curve, reports_sql.DEPRECIATION_CURVE_SQL, False),
+    ("value_for_money", jobs.value_for_money, reports_sql.VALUE_FOR_MONEY_SQL, True),
+    ("buyer_quadrants", jobs.buyer_quadrants, reports_sql.BUYER_QUADRANTS_SQL, False),
+    ("hierarchy_shares", jobs.hierarchy_shares, reports_sql.HIERARCHY_SHARES_SQL, False),
+    ("price_box_summary", jobs.price_box_summary, reports_sql.PRICE_BOX_SUMMARY_SQL, False),
+    ("price_outliers", jobs.price_outliers, reports_sql.PRICE_OUTLIERS_SQL, False),
+    ("price_factor_effects", jobs.price_factor_effects, reports_sql.PRICE_FACTOR_EFFECTS_SQL, False),
+    ("olap_roll_up", jobs.olap_roll_up, reports_sql.OLAP_ROLL_UP_SQL, False),
+    ("olap_drill_down", jobs.olap_drill_down, reports_sql.OLAP_DRILL_DOWN_SQL, False),
+    ("olap_slice", jobs.olap_slice, reports_sql.OLAP_SLICE_SQL, False),
+    ("price_trend_forecast", jobs.price_trend_forecast, reports_sql.PRICE_TREND_FORECAST_SQL, True),
+    ("correlation_matrix", jobs.correlation_matrix, reports_sql.CORRELATION_MATRIX_SQL, False),
+    ("distribution_shape", jobs.distribution_shape, reports_sql.DISTRIBUTION_SHAPE_SQL, False),
     ("stage_cars", jobs.stage_cars, members_sql.STAGE_CARS_SQL, False),
     ("date_members", jobs.date_members, members_sql.DATE_MEMBERS_SQL, False),
     ("location_members", jobs.location_members, members_sql.LOCATION_MEMBERS_SQL, False),
