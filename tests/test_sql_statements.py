@@ -6,7 +6,7 @@ import pytest
 
 from sqlcheck import duck, same_rows
 from starloom import jobs
-from starloom.plans import members_sql, reports_sql
+from starloom.plans import listings_sql, members_sql, reports_sql
 
 CASES = [
     ("market_share", jobs.market_share, reports_sql.MARKET_SHARE_SQL, True),
@@ -42,6 +42,12 @@ CASES = [
     ("price_trend_forecast", jobs.price_trend_forecast, reports_sql.PRICE_TREND_FORECAST_SQL, True),
     ("correlation_matrix", jobs.correlation_matrix, reports_sql.CORRELATION_MATRIX_SQL, False),
     ("distribution_shape", jobs.distribution_shape, reports_sql.DISTRIBUTION_SHAPE_SQL, False),
+    ("prepare_listings", jobs.prepare_listings, listings_sql.PREPARE_LISTINGS_SQL, False),
+    ("enrich_listings", jobs.enrich_listings, listings_sql.ENRICH_LISTINGS_SQL, False),
+    ("explore_listings", jobs.explore_listings, listings_sql.EXPLORE_LISTINGS_SQL, False),
+    ("profile_numeric", jobs.profile_numeric, listings_sql.PROFILE_NUMERIC_SQL, False),
+    ("profile_domains", jobs.profile_domains, listings_sql.PROFILE_DOMAINS_SQL, False),
+    ("profile_sentinel_rows", jobs.profile_sentinel_rows, listings_sql.PROFILE_SENTINEL_ROWS_SQL, False),
     ("stage_cars", jobs.stage_cars, members_sql.STAGE_CARS_SQL, False),
     ("date_members", jobs.date_members, members_sql.DATE_MEMBERS_SQL, False),
     ("location_members", jobs.location_members, members_sql.LOCATION_MEMBERS_SQL, False),
