@@ -34,6 +34,38 @@ def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Bytes the plan reads: the sum of its leaf relations' size estimates (file sizes
+    for Parquet scans), unaffected by the loose estimates Spark keeps for joins."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes()))
+               for i in range(leaves.size()))
+
+
+# Compressed input bytes per range partition, and the most range partitions used (the
+# range partitioner samples every partition on the driver, so their number stays bounded).
+RANGE_TARGET_BYTES = 256 << 20
+MAX_RANGE_PARTITIONS = 20_000
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Range partitions for numbering ``df``: at least the shuffle partition count, and
+    enough that each holds about ``RANGE_TARGET_BYTES`` of input (or the session's
+    advisory partition size, if larger), up to ``MAX_RANGE_PARTITIONS``."""
+    spark = df.sparkSession
+    floor_n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    advisory = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    target = max(advisory, RANGE_TARGET_BYTES)
+    wanted = -(-input_bytes(df) // target)
+    return max(floor_n, min(wanted, MAX_RANGE_PARTITIONS))
+
+
+def _bytes(text: str) -> int:
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    t = text.strip().lower().rstrip("b")
+    return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(t)
+
+
 def dense_key_window(df: DataFrame, order: Sequence[str | Column], key: str) -> DataFrame:
     """Number a table of checked, small size with one ordered window."""
     return df.withColumn(key, F.row_number().over(Window.orderBy(*_order_cols(order)))
@@ -45,7 +77,7 @@ def dense_key_parallel(df: DataFrame, order: Sequence[str | Column], key: str,
     """Number a large table in parallel; ``order`` must be unique per row."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or range_partitions(df)
     cols = _order_cols(order)
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
     positioned = ranged.withColumn("__dk_mid", F.monotonically_increasing_id()).withColumns({
