@@ -114,3 +114,35 @@ def test_stream_market_share_matches_batch(spark, odd_dir, scratch):
     assert got == {m: (int(r["count"]), int(r["min"])) for m, r in want.iterrows()}
     assert pytest.approx(sum(r["market_share_pct"] for r in
                              stream_listings.market_share_result(spark, target).collect())) == 100
+
+
+def test_stream_resumes_over_several_files(spark, odd_dir, scratch):
+    import glob
+    import os
+    import shutil
+
+    # Split the raw feed into three files; the stream is started on two, then on three.
+    staging = f"{scratch}/stream_parts"
+    raw = read_table(spark, odd_dir, "car_listings")
+    raw.repartition(3, "listing_id").write.mode("overwrite").parquet(staging)
+    parts = sorted(glob.glob(f"{staging}/part-*.parquet"))
+    assert len(parts) == 3
+    source = f"{scratch}/stream_source"
+    os.makedirs(source, exist_ok=True)
+    for i, part in enumerate(parts[:2]):
+        shutil.copy(part, f"{source}/car_listings-{i}.parquet")
+    target, ck = f"{scratch}/resume", f"{scratch}/resume_ck"
+    stream_listings.ingest_listings(spark, source, target, ck)
+    first = stream_listings.processed_listings(spark, target).count()
+    shutil.copy(parts[2], f"{source}/car_listings-2.parquet")
+    stream_listings.ingest_listings(spark, source, target, ck)
+    got = Counter(map(tuple, stream_listings.processed_listings(spark, target).collect()))
+    want = Counter(map(tuple, clean.prepare_listings(raw).collect()))
+
+    def key(c):
+        return Counter({tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in k): n
+                        for k, n in c.items()})
+    assert 0 < first < sum(want.values())
+    assert key(got) == key(want)
+    batches = {os.path.basename(p) for p in glob.glob(f"{target}/processed/batch=*")}
+    assert len(batches) == 3
