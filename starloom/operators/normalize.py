@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import row_counts, small_side
+from starloom.sources import store
 from starloom.operators.keys import SMALL_TABLE_ROWS, dense_key_parallel, dense_key_window
 
 # Flat lookups: (table, id column, value column, listing column).
@@ -47,9 +48,23 @@ def _vocabulary(listings: DataFrame) -> DataFrame:
     return listings.select(F.explode(F.array(*items)).alias("v")).select("v.*").distinct()
 
 
+def write_lookups(listings: DataFrame, root: str) -> None:
+    """Build the ten lookup tables and write them under ``root``; the cached vocabulary
+    they share is released once they are written."""
+    lookups, vocab = _lookups(listings)
+    try:
+        store.write_tables(lookups, root, parallelism=len(lookups))
+    finally:
+        vocab.unpersist()
+
+
 def build_lookups(listings: DataFrame) -> dict[str, DataFrame]:
     """The ten lookup tables; ids 1..k follow the sorted value (models by name, then
     manufacturer name).  A value that appears with several parents keeps the smallest."""
+    return _lookups(listings)[0]
+
+
+def _lookups(listings: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     vocab = _vocabulary(listings).cache()
     small = sum(row_counts({"vocab": vocab}).values()) <= SMALL_TABLE_ROWS
 
@@ -85,7 +100,7 @@ def build_lookups(listings: DataFrame) -> dict[str, DataFrame]:
     for table, id_col, value_col, _ in FLAT_LOOKUPS:
         out[table] = keyed(kind(table).select(F.col("value").alias(value_col)), [value_col],
                            id_col).select(F.col(id_col).cast("int"), value_col)
-    return out
+    return out, vocab
 
 
 def encode_cars(listings: DataFrame, lookups: Mapping[str, DataFrame],

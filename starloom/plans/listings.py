@@ -91,7 +91,7 @@ class ListingChain:
         if not (done and done.get("stamp") == self.stamp):
             store.clear_manifest(self.spark, root)
             part = self.store_part()
-            store.write_tables(normalize.build_lookups(part), root)
+            normalize.write_lookups(part, root)
             lookups = store.read_table_set(self.spark, root, normalize.STORE_ORDER)
             sizes = row_counts(lookups)
             store.write_table(normalize.encode_cars(part, lookups, sizes), root, "car")

@@ -44,6 +44,7 @@ class StarTables(Mapping):
     def __init__(self, tables: Mapping[str, DataFrame], rows: Mapping[str, int] | None = None):
         self._tables = tables
         self.rows = dict(rows or {})
+        self.cached: list[DataFrame] = []
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._tables[name]
@@ -125,7 +126,9 @@ def build_dimensions(src: Mapping[str, DataFrame], load_time: dt.datetime,
             dim = dim.unionByName(D.unknown_member(spark, table, dim.schema, load_time))
         # Members are bounded by the label vocabulary checked above: one file each.
         out[table] = dim.coalesce(1) if small else dim
-    return StarTables(out, {table: bound for table in domain.DIMENSIONS})
+    built = StarTables(out, {table: bound for table in domain.DIMENSIONS})
+    built.cached = [df for df in (summary, car_years) if df is not None]
+    return built
 
 
 def stage_star_sources(src: Mapping[str, DataFrame], as_of_year: int = domain.AS_OF_YEAR,
@@ -164,6 +167,8 @@ def publish_star(spark: SparkSession, src: Mapping[str, DataFrame], root: str,
     store.drop_table(spark, root, domain.FACT)
     built = build_dimensions(src, load_time)
     store.write_tables(built, root, parallelism=len(built))
+    for df in built.cached:
+        df.unpersist()
     rows = built.rows
     dims = store.read_table_set(spark, root, domain.DIMENSIONS)
     # One folder per production year: year filters and joins to a filtered dim_date prune
