@@ -371,3 +371,39 @@ UNION ALL
 SELECT 'decile', CAST(z.i AS INTEGER), d.qs[z.i], d.qs[z.i], NULL, s.mean + s.sd * z.q
 FROM (SELECT quantile_cont(price, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS qs FROM p) d,
      s, (VALUES {_Z}) z(i, q)""")
+
+# The audits' findings on a correct load, restated from the fact's definition.
+_RULES = (("negative_price", "price < 0"), ("negative_mileage", "mileage < 0"),
+          ("negative_tax", "tax < 0"), ("negative_mpg", "mpg < 0"),
+          ("negative_engine_size", "engine_size < 0"), ("negative_age", "age < 0"),
+          ("price_below_100", "price < 100"), ("price_above_500000", "price > 500000"),
+          ("age_below_0", "age < 0"), ("age_above_50", "age > 50"))
+
+AUDIT_VALUE_RANGES_SQL = _with("\n" + "\nUNION ALL ".join(
+    f"SELECT '{rule}' AS rule, count(*) FILTER (WHERE coalesce({cond}, false)) AS violations "
+    f"FROM fact" for rule, cond in _RULES))
+
+_UNKNOWN = (("date_tk", "year IS NULL"), ("manufacturer_tk", "manufacturer_name IS NULL"),
+            ("vehicle_tk", "vehicle_model IS NULL"), ("transmission_tk", "transmission_type IS NULL"),
+            ("fuel_tk", "fuel_type IS NULL"), ("location_tk", "location_country IS NULL"),
+            ("mileage_category_tk", "false"), ("engine_size_class_tk", "false"),
+            ("age_category_tk", "false"))
+
+AUDIT_UNKNOWN_RATES_SQL = _with("\n" + "\nUNION ALL ".join(
+    f"SELECT '{fk}' AS foreign_key, count(*) FILTER (WHERE {cond}) AS unknown_rows, "
+    f"CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE {cond}) / count(*) END "
+    f"AS unknown_pct FROM fact" for fk, cond in _UNKNOWN))
+
+_YEARS = "(SELECT year FROM car UNION SELECT year FROM listings_enriched)"
+
+AUDIT_YEAR_RANGE_SQL = f"""
+SELECT min(year) AS min_year, max(year) AS max_year, count(*) AS years,
+       coalesce(min(year) < 1900 OR max(year) > 2030, false) AS flagged
+FROM {_YEARS} WHERE year IS NOT NULL"""
+
+AUDIT_DECADE_COVERAGE_SQL = f"""
+WITH y AS (SELECT CAST(floor(year / 10) * 10 AS BIGINT) AS start FROM {_YEARS}
+           WHERE year IS NOT NULL),
+span AS (SELECT unnest(generate_series(min(start), max(start), 10)) AS start FROM y)
+SELECT span.start || 's' AS decade, count(y.start) AS years, true AS expected
+FROM span LEFT JOIN y ON y.start = span.start GROUP BY span.start ORDER BY span.start"""

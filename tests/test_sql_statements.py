@@ -48,6 +48,10 @@ CASES = [
     ("profile_numeric", jobs.profile_numeric, listings_sql.PROFILE_NUMERIC_SQL, False),
     ("profile_domains", jobs.profile_domains, listings_sql.PROFILE_DOMAINS_SQL, False),
     ("profile_sentinel_rows", jobs.profile_sentinel_rows, listings_sql.PROFILE_SENTINEL_ROWS_SQL, False),
+    ("audit_value_ranges", jobs.audit_value_ranges, reports_sql.AUDIT_VALUE_RANGES_SQL, False),
+    ("audit_unknown_rates", jobs.audit_unknown_rates, reports_sql.AUDIT_UNKNOWN_RATES_SQL, False),
+    ("audit_year_range", jobs.audit_year_range, reports_sql.AUDIT_YEAR_RANGE_SQL, False),
+    ("audit_decade_coverage", jobs.audit_decade_coverage, reports_sql.AUDIT_DECADE_COVERAGE_SQL, False),
     ("stage_cars", jobs.stage_cars, members_sql.STAGE_CARS_SQL, False),
     ("date_members", jobs.date_members, members_sql.DATE_MEMBERS_SQL, False),
     ("location_members", jobs.location_members, members_sql.LOCATION_MEMBERS_SQL, False),
