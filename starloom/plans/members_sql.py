@@ -63,3 +63,23 @@ SELECT row_number() OVER (ORDER BY model_name NULLS FIRST, manufacturer_name NUL
                           vehicle_id NULLS FIRST) AS vehicle_tk,
        vehicle_id, model_name, manufacturer_name
 FROM members"""
+
+DIMENSION_MEMBERS_SQL = f"""
+WITH store AS (
+  SELECT {C('m.name')} AS name, min(m.manufacturer_id) AS manufacturer_id,
+         arg_min(coalesce({C('c.name')}, 'Unknown'), m.manufacturer_id) AS country,
+         arg_min(coalesce({C('r.name')}, 'Unknown'), m.manufacturer_id) AS region
+  FROM manufacturer m LEFT JOIN country c ON m.country_id = c.country_id
+  LEFT JOIN world_region r ON c.region_id = r.region_id GROUP BY 1),
+flat AS (
+  SELECT DISTINCT {C('manufacturer')} AS name FROM listings_enriched
+  WHERE manufacturer IS NOT NULL AND {C('manufacturer')} NOT IN (SELECT name FROM store)),
+members AS (
+  SELECT manufacturer_id, name, country, region FROM store
+  UNION ALL SELECT NULL, name, 'Unknown', 'Unknown' FROM flat)
+SELECT row_number() OVER (ORDER BY region, country, name, manufacturer_id) AS manufacturer_tk,
+       1 AS version, manufacturer_id, name, country, region, true AS is_current,
+       CAST(NULL AS TIMESTAMP) AS date_to
+FROM members
+UNION ALL
+SELECT -1, 1, -1, 'Unknown', 'Unknown', 'Unknown', true, NULL"""

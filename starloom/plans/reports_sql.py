@@ -407,3 +407,11 @@ WITH y AS (SELECT CAST(floor(year / 10) * 10 AS BIGINT) AS start FROM {_YEARS}
 span AS (SELECT unnest(generate_series(min(start), max(start), 10)) AS start FROM y)
 SELECT span.start || 's' AS decade, count(y.start) AS years, true AS expected
 FROM span LEFT JOIN y ON y.start = span.start GROUP BY span.start ORDER BY span.start"""
+
+PREVIEW_ROWS_SQL = _with("""
+SELECT row_number() OVER (ORDER BY year, price, mileage, source, source_id) AS car_sales_tk,
+       coalesce(year, -1) AS year, price, mileage, source
+FROM fact ORDER BY car_sales_tk LIMIT 10""")
+
+ASSIGN_FACT_KEYS_SQL = """
+SELECT car_id, row_number() OVER (ORDER BY year, price, mileage, car_id) AS fact_key FROM car"""

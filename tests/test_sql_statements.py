@@ -52,6 +52,9 @@ CASES = [
     ("audit_unknown_rates", jobs.audit_unknown_rates, reports_sql.AUDIT_UNKNOWN_RATES_SQL, False),
     ("audit_year_range", jobs.audit_year_range, reports_sql.AUDIT_YEAR_RANGE_SQL, False),
     ("audit_decade_coverage", jobs.audit_decade_coverage, reports_sql.AUDIT_DECADE_COVERAGE_SQL, False),
+    ("preview_rows", jobs.preview_rows, reports_sql.PREVIEW_ROWS_SQL, True),
+    ("assign_fact_keys", jobs.assign_fact_keys, reports_sql.ASSIGN_FACT_KEYS_SQL, False),
+    ("dimension_members", jobs.dimension_members, members_sql.DIMENSION_MEMBERS_SQL, False),
     ("stage_cars", jobs.stage_cars, members_sql.STAGE_CARS_SQL, False),
     ("date_members", jobs.date_members, members_sql.DATE_MEMBERS_SQL, False),
     ("location_members", jobs.location_members, members_sql.LOCATION_MEMBERS_SQL, False),
