@@ -97,3 +97,30 @@ UNION SELECT DISTINCT 'model', model FROM prepared"""
 
 PROFILE_SENTINEL_ROWS_SQL = f"""WITH {PREPARED_CTE}
 SELECT * FROM prepared WHERE engineSize = 0.0"""
+
+
+def _conform(x: str) -> str:
+    return (f"array_to_string(list_transform(string_split(lower({_trim(x)}), ' '), "
+            f"lambda w: upper(left(w, 1)) || substr(w, 2)), ' ')")
+
+
+# Every kept listing reaches the fact exactly once whatever the split, so the end-to-end
+# market share is the share of the prepared listings per conformed brand.
+RAW_TO_MARKET_SHARE_SQL = f"""WITH {PREPARED_CTE}
+, g AS (SELECT {_conform('manufacturer')} AS manufacturer, count(*) AS car_count,
+               avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price
+        FROM prepared GROUP BY 1)
+SELECT manufacturer, car_count,
+       ((20000 * car_count + sum(car_count) OVER ()) // (2 * sum(car_count) OVER ())) / 100.0
+         AS market_share_pct,
+       avg_price, min_price, max_price
+FROM g ORDER BY car_count DESC, manufacturer"""
+
+STREAM_LISTING_INGEST_SQL = PREPARE_LISTINGS_SQL
+
+STREAM_MARKET_SHARE_SQL = f"""WITH {PREPARED_CTE}
+, g AS (SELECT manufacturer, count(*) AS car_count, avg(price) AS avg_price,
+               min(price) AS min_price, max(price) AS max_price FROM prepared GROUP BY 1)
+SELECT manufacturer, car_count, avg_price, min_price, max_price,
+       100.0 * car_count / sum(car_count) OVER () AS market_share_pct
+FROM g"""

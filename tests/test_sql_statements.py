@@ -55,6 +55,9 @@ CASES = [
     ("preview_rows", jobs.preview_rows, reports_sql.PREVIEW_ROWS_SQL, True),
     ("assign_fact_keys", jobs.assign_fact_keys, reports_sql.ASSIGN_FACT_KEYS_SQL, False),
     ("dimension_members", jobs.dimension_members, members_sql.DIMENSION_MEMBERS_SQL, False),
+    ("raw_to_market_share", jobs.raw_to_market_share, listings_sql.RAW_TO_MARKET_SHARE_SQL, True),
+    ("stream_listing_ingest", jobs.stream_listing_ingest, listings_sql.STREAM_LISTING_INGEST_SQL, False),
+    ("stream_market_share", jobs.stream_market_share, listings_sql.STREAM_MARKET_SHARE_SQL, False),
     ("stage_cars", jobs.stage_cars, members_sql.STAGE_CARS_SQL, False),
     ("date_members", jobs.date_members, members_sql.DATE_MEMBERS_SQL, False),
     ("location_members", jobs.location_members, members_sql.LOCATION_MEMBERS_SQL, False),
