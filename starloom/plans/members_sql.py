@@ -83,3 +83,76 @@ SELECT row_number() OVER (ORDER BY region, country, name, manufacturer_id) AS ma
 FROM members
 UNION ALL
 SELECT -1, 1, -1, 'Unknown', 'Unknown', 'Unknown', true, NULL"""
+
+# Base load time of the transmission dimension the change batch is applied to.
+_BASE = "TIMESTAMP '2024-12-01 00:00:00'"
+
+SCD1_APPLY_TRANSMISSION_SQL = f"""
+WITH t AS (
+  SELECT {C('type')} AS type, transmission_id AS id FROM transmission_type
+  UNION ALL SELECT {C('transmission')}, NULL FROM listings_enriched),
+members AS (SELECT type, min(id) AS business_id FROM t WHERE type IS NOT NULL GROUP BY 1),
+dim AS (
+  SELECT row_number() OVER (ORDER BY type, business_id) AS transmission_tk, business_id AS
+         transmission_id, type, {_BASE} AS last_updated FROM members
+  UNION ALL SELECT -1, NULL, 'Unknown', {_BASE}),
+latest AS (
+  SELECT transmission_id, new_type, eff FROM (
+    SELECT transmission_id, {C('type')} AS new_type, CAST(effective_from AS TIMESTAMP) AS eff,
+           row_number() OVER (PARTITION BY transmission_id
+                              ORDER BY effective_from DESC, change_id DESC) AS rn
+    FROM transmission_changes WHERE CAST(effective_from AS TIMESTAMP) >= {_BASE})
+  WHERE rn = 1)
+SELECT d.transmission_tk, d.transmission_id,
+       CASE WHEN l.new_type IS NOT NULL AND l.new_type IS DISTINCT FROM d.type THEN l.new_type
+            ELSE d.type END AS type,
+       CASE WHEN l.new_type IS NOT NULL AND l.new_type IS DISTINCT FROM d.type THEN l.eff
+            ELSE d.last_updated END AS last_updated
+FROM dim d LEFT JOIN latest l ON d.transmission_id = l.transmission_id
+UNION ALL
+SELECT (SELECT max(transmission_tk) FROM dim) + row_number() OVER (ORDER BY l.transmission_id),
+       l.transmission_id, l.new_type, l.eff
+FROM latest l
+WHERE l.transmission_id NOT IN (SELECT transmission_id FROM dim WHERE transmission_id IS NOT NULL)"""
+
+ENFORCE_CONTRACT_SQL = """
+SELECT 'not_null' AS rule, 'year' AS column_name, count(*) FILTER (WHERE year IS NULL) AS violations FROM car
+UNION ALL SELECT 'not_null', 'price', count(*) FILTER (WHERE price IS NULL) FROM car
+UNION ALL SELECT 'not_null', 'mileage', count(*) FILTER (WHERE mileage IS NULL) FROM car
+UNION ALL SELECT 'not_null', 'tax', count(*) FILTER (WHERE tax IS NULL) FROM car
+UNION ALL SELECT 'not_null', 'mpg', count(*) FILTER (WHERE mpg IS NULL) FROM car
+UNION ALL SELECT 'not_null', 'engineSize', count(*) FILTER (WHERE engineSize IS NULL) FROM car
+UNION ALL SELECT 'not_null', 'age', count(*) FILTER (WHERE age IS NULL) FROM car
+UNION ALL SELECT 'unique', 'car_id', count(*) - count(DISTINCT car_id)
+                 - max(CASE WHEN car_id IS NULL THEN 1 ELSE 0 END) FROM car
+UNION ALL SELECT 'foreign_key', 'model_id', count(*) FROM car
+          WHERE model_id IS NOT NULL AND model_id NOT IN (SELECT model_id FROM car_model)
+UNION ALL SELECT 'foreign_key', 'transmission_id', count(*) FROM car
+          WHERE transmission_id IS NOT NULL
+            AND transmission_id NOT IN (SELECT transmission_id FROM transmission_type)
+UNION ALL SELECT 'foreign_key', 'fuel_id', count(*) FROM car
+          WHERE fuel_id IS NOT NULL AND fuel_id NOT IN (SELECT fuel_id FROM fuel_type)"""
+
+_STORE_WIDTHS = (("world_region", 2), ("country", 3), ("manufacturer", 3), ("car_model", 3),
+                 ("transmission_type", 2), ("fuel_type", 2), ("car", 11),
+                 ("listings_enriched", 18))
+
+EXTRACT_STORE_TABLES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, {w} AS columns_count FROM {t}"
+    for t, w in _STORE_WIDTHS)
+
+
+def _blank(x: str) -> str:
+    return f"CASE WHEN regexp_replace({x}, '^\\s+|\\s+$', '', 'g') = '' THEN NULL ELSE {x} END"
+
+
+REPAIR_INVALID_ROWS_SQL = f"""
+WITH b AS (SELECT listing_id, {_blank('model')} AS model, {_blank('manufacturer')} AS manufacturer,
+                  year, price, mileage FROM listings_enriched),
+r AS (SELECT *, CASE WHEN listing_id IS NULL OR model IS NULL OR manufacturer IS NULL
+                     THEN 'null_key'
+                     WHEN NOT coalesce(price BETWEEN 1 AND 999999, false) THEN 'price'
+                     WHEN NOT coalesce(year BETWEEN 1900 AND 2025, false) THEN 'year'
+                     WHEN NOT coalesce(mileage >= 0, false) THEN 'mileage' END AS reason
+      FROM b)
+SELECT listing_id, model, manufacturer, year, price, mileage, reason IS NULL AS kept, reason FROM r"""

@@ -58,6 +58,10 @@ CASES = [
     ("raw_to_market_share", jobs.raw_to_market_share, listings_sql.RAW_TO_MARKET_SHARE_SQL, True),
     ("stream_listing_ingest", jobs.stream_listing_ingest, listings_sql.STREAM_LISTING_INGEST_SQL, False),
     ("stream_market_share", jobs.stream_market_share, listings_sql.STREAM_MARKET_SHARE_SQL, False),
+    ("scd1_apply_transmission", jobs.scd1_apply_transmission, members_sql.SCD1_APPLY_TRANSMISSION_SQL, False),
+    ("enforce_contract", jobs.enforce_contract, members_sql.ENFORCE_CONTRACT_SQL, False),
+    ("extract_store_tables", jobs.extract_store_tables, members_sql.EXTRACT_STORE_TABLES_SQL, False),
+    ("repair_invalid_rows", jobs.repair_invalid_rows, members_sql.REPAIR_INVALID_ROWS_SQL, False),
     ("stage_cars", jobs.stage_cars, members_sql.STAGE_CARS_SQL, False),
     ("date_members", jobs.date_members, members_sql.DATE_MEMBERS_SQL, False),
     ("location_members", jobs.location_members, members_sql.LOCATION_MEMBERS_SQL, False),
