@@ -19,21 +19,22 @@ def duck(source_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
+    """Floats (and decimals) as floats, NaN as a marker so it equals itself."""
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
+        return "NaN" if math.isnan(v) else v
     if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
 def _sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
+    """Order rows by their values, floats rounded so tiny summation differences between
+    the two engines do not reorder rows."""
+    return tuple((x is None, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def same_rows(spark_rows, duck_rows, ordered: bool = False) -> None:
-    """Assert two result sets are equal as bags (or lists), floats to 6 places."""
+    """Assert two result sets are equal as bags (or lists); floats to a relative 1e-9."""
     left = [tuple(_norm(v) for v in row) for row in spark_rows]
     right = [tuple(_norm(v) for v in row) for row in duck_rows]
     if not ordered:
@@ -43,6 +44,6 @@ def same_rows(spark_rows, duck_rows, ordered: bool = False) -> None:
         assert len(a) == len(b)
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6), (a, b)
+                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), (a, b)
             else:
                 assert x == y, (a, b)
