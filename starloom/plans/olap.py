@@ -165,30 +165,32 @@ def price_box_summary(star: Star) -> DataFrame:
 def correlation_matrix(star: Star, measures: Sequence[str] = domain.FACT_MEASURES) -> DataFrame:
     """Pearson correlation of every ordered pair of measures, graded against |r|.
 
-    Each unordered pair's rows (both values present and not NaN) are masked once in a
-    projection, then all pairs come from one aggregation over the fact; r(x, x) is 1 when
-    x varies.
+    Each fact row is unfolded into one (pair, x, y) row per unordered pair of measures,
+    rows where either value is missing or NaN are dropped, and one grouped aggregation
+    (combined map-side, one group per pair) gives every r.  r(x, x) is 1 when x varies,
+    and r(y, x) is r(x, y).
     """
     f = star[domain.FACT].select(*[F.col(m).cast("double").alias(m) for m in measures])
-    masked, aggs, names = [], [], {}
-    for i, x in enumerate(measures):
-        for y in measures[i:]:
-            both = (F.col(x).isNotNull() & F.col(y).isNotNull()
-                    & ~F.isnan(F.col(x)) & ~F.isnan(F.col(y)))
-            mx, my = f"_m_{x}__{y}_x", f"_m_{x}__{y}_y"
-            masked += [F.when(both, F.col(x)).alias(mx), F.when(both, F.col(y)).alias(my)]
-            alias = f"r_{x}__{y}"
-            aggs.append(pearson(F.col(mx), F.col(my)).alias(alias))
-            names[(x, y)] = names[(y, x)] = alias
-    one = f.select(*masked).agg(*aggs)
-    rows = ", ".join(f"'{x}', '{y}', {names[(x, y)]}" for x in measures for y in measures)
+    pairs = [(x, y) for i, x in enumerate(measures) for y in measures[i:]]
+    unfolded = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
+                                  F.col(x).alias("vx"), F.col(y).alias("vy"))
+                         for x, y in pairs])
+    both = (F.col("vx").isNotNull() & F.col("vy").isNotNull()
+            & ~F.isnan("vx") & ~F.isnan("vy"))
+    long = f.select(F.explode(unfolded).alias("e")).select("e.*").where(both)
+    found = long.groupBy("x", "y").agg(pearson(F.col("vx"), F.col("vy")).alias("r"))
+    # Each unordered pair's r serves both orders: (x, y) and (y, x).
+    grid = f.sparkSession.createDataFrame(
+        [(x, y, a, b) for x, y in pairs for a, b in {(x, y), (y, x)}],
+        "x string, y string, ox string, oy string")
     r = F.col("r")
-    diag = F.col("x") == F.col("y")
-    strength = (F.when(r.isNull(), F.lit(None).cast("string"))
-                .when(F.abs(r) >= 0.5, "High").when(F.abs(r) >= 0.3, "Medium").otherwise("Low"))
-    long = one.selectExpr(f"stack({len(measures) ** 2}, {rows}) as (x, y, r)")
-    long = long.withColumn("r", F.when(diag & r.isNotNull(), F.lit(1.0)).otherwise(r))
-    return long.select("x", "y", "r", strength.alias("strength"))
+    out = grid.join(found, ["x", "y"], "left").select(
+        F.col("ox").alias("x"), F.col("oy").alias("y"),
+        F.when((F.col("ox") == F.col("oy")) & r.isNotNull(), F.lit(1.0)).otherwise(r).alias("r"))
+    strength = (F.when(F.col("r").isNull(), F.lit(None).cast("string"))
+                .when(F.abs("r") >= 0.5, "High").when(F.abs("r") >= 0.3, "Medium")
+                .otherwise("Low"))
+    return out.select("x", "y", "r", strength.alias("strength"))
 
 
 def _brand_segments(star: Star) -> DataFrame:
