@@ -88,3 +88,15 @@ def test_type2_rerun_changes_nothing(spark):
     out, _ = scd.scd2_apply(dim, changes)
     again, _ = scd.scd2_apply(out, changes)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+def test_change_stream_equals_batch(spark, odd_dir):
+    from collections import Counter
+
+    from starloom import jobs
+
+    batch = Counter(map(tuple, jobs.scd2_apply_manufacturer(spark, odd_dir).collect()))
+    stream = Counter(map(tuple, jobs.stream_manufacturer_changes(spark, odd_dir).collect()))
+    assert stream == batch
+    again = Counter(map(tuple, jobs.stream_manufacturer_changes(spark, odd_dir).collect()))
+    assert again == batch          # a restart with nothing new changes nothing
