@@ -8,6 +8,8 @@ star from the store part and the flat part.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +67,13 @@ class ListingChain:
         """Both parts with a ``part`` column; each part is also written as its own table."""
         both = self._stage("split_listings", lambda: split.split_exact(
             self.enriched(), SPLIT_FRACTION, SPLIT_SEED))
-        self._stage("flat_listings", lambda: both.where(F.col("part") == "flat").drop("part"))
-        self._stage("store_listings", lambda: both.where(F.col("part") == "store").drop("part"))
+        parts = {"flat_listings": "flat", "store_listings": "store"}
+        # The two parts are independent writes of the same table: run them side by side.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            done = [pool.submit(self._stage, name, lambda p=p: both.where(F.col("part") == p)
+                                .drop("part")) for name, p in parts.items()]
+            for fut in done:
+                fut.result()
         return both
 
     def flat_part(self) -> DataFrame:
