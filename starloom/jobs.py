@@ -476,9 +476,12 @@ def publish_with_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the loaded star to the warehouse store, text files being the fallback."""
     star = load_star(spark, source_dir)
     root = job_dir(spark, source_dir, "warehouse")
-    return publish.publish_with_fallback(
+    report = publish.publish_with_fallback(
         spark, star, publish.parquet_writer(root),
-        lambda: store.drop_table(spark, root, "fact_car_sales"), f"{root}_text")
+        lambda: store.mark_loading(spark, root), f"{root}_text")
+    sinks = {r["table_name"]: r["sink"] for r in report.collect()}
+    store.write_manifest(spark, root, {"status": "complete", "sinks": sinks})
+    return report
 
 
 def stream_listing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

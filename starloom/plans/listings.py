@@ -96,7 +96,7 @@ class ListingChain:
         done = store.read_manifest(self.spark, marker)
         names = list(normalize.STORE_ORDER) + ["car"]
         if not (done and done.get("stamp") == self.stamp):
-            store.clear_manifest(self.spark, root)
+            store.mark_loading(self.spark, root)
             part = self.store_part()
             normalize.write_lookups(part, root)
             lookups = store.read_table_set(self.spark, root, normalize.STORE_ORDER)

@@ -157,14 +157,15 @@ def publish_star(spark: SparkSession, src: Mapping[str, DataFrame], root: str,
                  manifest: Mapping | None = None) -> StarTables:
     """Build and write the star under ``root``; returns the tables as written.
 
-    Order: mark the set incomplete, drop the old fact, write the nine dimensions, build
+    Order: mark the set incomplete (retiring the old fact), write the nine dimensions, build
     the fact against the written dimensions, write it, then mark the set complete with
     the dimensions' row bounds and every table's schema.  A rerun overwrites every table,
     so nothing is duplicated.
     """
     load_time = load_time or default_load_time()
-    store.clear_manifest(spark, root)
-    store.drop_table(spark, root, domain.FACT)
+    # Retire the old load first: from here on readers see an incomplete set, so the old
+    # fact is no longer published, and it is replaced when the new fact is written.
+    store.mark_loading(spark, root)
     built = build_dimensions(src, load_time)
     store.write_tables(built, root, parallelism=len(built))
     for df in built.cached:

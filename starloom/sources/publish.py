@@ -23,14 +23,14 @@ def parquet_writer(root: str) -> Writer:
 
 
 def publish_with_fallback(spark: SparkSession, tables: Mapping[str, DataFrame | None],
-                          primary: Writer, drop_fact: Callable[[], None],
+                          primary: Writer, retire_fact: Callable[[], None],
                           fallback_root: str) -> DataFrame:
-    """Publish in dependency order: drop the old fact, write the nine dimensions, then the
-    fact.  A table whose primary write fails is written as header-first text under
+    """Publish in dependency order: retire the old fact (``retire_fact`` makes the target
+    stop publishing it), write the nine dimensions, then the fact.  A table whose primary write fails is written as header-first text under
     ``fallback_root`` instead; absent tables are skipped.  Returns one row per table:
     table_name, sink ('primary', 'fallback' or 'skipped'), rows as written.
     """
-    drop_fact()
+    retire_fact()
     report = []
     written: dict[str, DataFrame] = {}
     for name in domain.PUBLISH_ORDER:

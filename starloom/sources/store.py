@@ -1,7 +1,8 @@
 """Writing and reading table sets in a folder: the warehouse's primary store.
 
-Each table is a Parquet folder ``<root>/<table>``.  A publish writes tables in the order
-given and overwrites on rerun; a small manifest written last marks the set complete, so
+Each table is a Parquet folder ``<root>/<table>``.  A publish marks the set as loading,
+writes tables in the order given (a rerun overwrites them through Spark's overwrite mode;
+nothing is deleted by hand), and writes a manifest last that marks the set complete, so
 readers never pick up a half-written load.
 """
 
@@ -39,12 +40,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def drop_table(spark: SparkSession, root: str, name: str) -> bool:
-    """Remove one table folder that this library published under ``root``."""
-    fs, hpath = _fs(spark, f"{root}/{name}")
-    return bool(fs.exists(hpath) and fs.delete(hpath, True))
-
-
 def list_tables(spark: SparkSession, root: str) -> list[str]:
     """Names of the table folders under ``root`` (hidden and marker entries skipped)."""
     fs, hpath = _fs(spark, root)
@@ -154,10 +149,10 @@ def read_manifest(spark: SparkSession, root: str) -> dict | None:
     return json.loads(text)
 
 
-def clear_manifest(spark: SparkSession, root: str) -> None:
-    fs, hpath = _fs(spark, f"{root}/{MANIFEST}")
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
+def mark_loading(spark: SparkSession, root: str) -> None:
+    """Mark the table set under ``root`` as being rewritten, so readers rebuild or wait
+    instead of using a half-written set."""
+    write_manifest(spark, root, {"status": "loading"})
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:

@@ -77,13 +77,13 @@ def test_fallback_when_primary_fails(spark, scratch):
             raise OSError("primary store refused the table")  # made-up failure for the test
         df.write.mode("overwrite").parquet(f"{scratch}/primary/{name}")
 
-    out = publish.publish_with_fallback(spark, tables, primary, lambda: calls.append("drop"),
+    out = publish.publish_with_fallback(spark, tables, primary, lambda: calls.append("retire"),
                                         f"{scratch}/fallback")
     got = {r["table_name"]: (r["sink"], r["rows"]) for r in out.collect()}
     assert got["dim_date"] == ("primary", 1)
     assert got["fact_car_sales"] == ("fallback", 2)
     assert got["dim_fuel"] == ("skipped", None)
-    assert calls[0] == "drop" and calls[-1] == "fact_car_sales"
+    assert calls[0] == "retire" and calls[-1] == "fact_car_sales"
 
 
 def test_stream_ingest_equals_batch_and_resumes(spark, odd_dir, scratch):
