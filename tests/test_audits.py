@@ -13,6 +13,7 @@ T = dt.datetime(2024, 12, 1)
 
 
 def _star(spark, damaged: bool):
+    # A tiny star made up for the test; ``damaged`` plants the defects the audits must find.
     fact_cols = ", ".join(f"{c} {'bigint' if c.endswith('_tk') and c != 'date_tk' else 'int'}"
                           for c in domain.STAR_COLUMNS[domain.FACT][:10])
     fact_cols += (", price int, mileage int, tax int, mpg double, engine_size double, age int, "

@@ -12,6 +12,7 @@ LOAD = dt.datetime(2024, 12, 1)
 
 
 def _type1(spark):
+    # Dimension rows and changes made up for the test.
     dim = spark.createDataFrame(
         [(-1, None, "Unknown", LOAD), (1, 2, "Automatic", LOAD), (2, 1, "Manual", LOAD),
          (3, 3, "Semi-auto", LOAD)],
@@ -41,6 +42,7 @@ def test_type1_overwrites_and_inserts(spark):
 
 
 def _type2(spark):
+    # Versions and changes made up for the test (brand names included).
     cols = ("manufacturer_tk long, version int, date_from timestamp, date_to timestamp, "
             "manufacturer_id int, name string, country string, region string, is_current boolean")
     dim = spark.createDataFrame(

@@ -46,6 +46,7 @@ def test_prepare_matches_plain_python(spark, odd_dir):
 
 
 def test_prepare_ignores_brand_case_and_padding(spark):
+    # Two listings made up for the test, differing only in the brand's case and padding.
     rows = [(1, "A", 2020, 1, "Manual", 1, "Petrol", 1, 1.0, 1.0, " MERC\t"),
             (2, "A", 2020, 1, "Manual", 1, "Petrol", 1, 1.0, 1.0, "merc")]
     df = spark.createDataFrame(rows, ", ".join(
@@ -57,6 +58,7 @@ def test_prepare_ignores_brand_case_and_padding(spark):
 
 
 def test_enrich_labels(spark):
+    # Listings made up for the test, placed on bin edges.
     schema = ("listing_id bigint, model string, year int, price int, transmission string, "
               "mileage int, fuelType string, tax int, mpg double, engineSize double, "
               "manufacturer string")
