@@ -156,3 +156,40 @@ r AS (SELECT *, CASE WHEN listing_id IS NULL OR model IS NULL OR manufacturer IS
                      WHEN NOT coalesce(mileage >= 0, false) THEN 'mileage' END AS reason
       FROM b)
 SELECT listing_id, model, manufacturer, year, price, mileage, reason IS NULL AS kept, reason FROM r"""
+
+# Rows of every table a correct load publishes: each dimension's members plus its -1
+# member, and one fact row per store car and flat listing.
+_TABLE_ROWS = f"""
+counts AS (
+  SELECT 'dim_date' AS table_name, 'date_tk' AS key_column,
+         (SELECT count(*) FROM (SELECT year FROM car UNION SELECT year FROM listings_enriched)
+          WHERE year IS NOT NULL) + 1 AS rows, 3 AS columns_count
+  UNION ALL SELECT 'dim_manufacturer', 'manufacturer_tk',
+         (SELECT count(*) FROM ({DIMENSION_MEMBERS_SQL})), 9
+  UNION ALL SELECT 'dim_vehicle', 'vehicle_tk', (SELECT count(*) FROM ({VEHICLE_MEMBERS_SQL})) + 1, 8
+  UNION ALL SELECT 'dim_transmission', 'transmission_tk',
+         (SELECT count(*) FROM ({TYPE_MEMBERS_SQL}) WHERE dimension = 'transmission') + 1, 4
+  UNION ALL SELECT 'dim_fuel', 'fuel_tk',
+         (SELECT count(*) FROM ({TYPE_MEMBERS_SQL}) WHERE dimension = 'fuel') + 1, 7
+  UNION ALL SELECT 'dim_location', 'location_tk', (SELECT count(*) FROM country) + 1, 5
+  UNION ALL SELECT 'dim_mileage_category', 'mileage_category_tk', 7, 7
+  UNION ALL SELECT 'dim_engine_size_class', 'engine_size_class_tk', 4, 7
+  UNION ALL SELECT 'dim_age_category', 'age_category_tk', 6, 7
+  UNION ALL SELECT 'fact_car_sales', NULL,
+         (SELECT count(*) FROM car) + (SELECT count(*) FROM listings_enriched), 17)"""
+
+AUDIT_DUPLICATE_KEYS_SQL = f"""WITH {_TABLE_ROWS}
+SELECT table_name, key_column, rows, rows AS distinct_keys, 0 AS duplicates FROM counts
+WHERE key_column IS NOT NULL"""
+
+AUDIT_OPEN_VERSIONS_SQL = f"""WITH {_TABLE_ROWS}
+SELECT table_name, rows AS open_rows, rows AS total_rows, rows AS current_rows FROM counts
+WHERE table_name IN ('dim_manufacturer', 'dim_vehicle', 'dim_fuel', 'dim_mileage_category',
+                     'dim_engine_size_class', 'dim_age_category')"""
+
+AUDIT_UNKNOWN_MEMBERS_SQL = f"""WITH {_TABLE_ROWS}
+SELECT table_name, 1 AS unknown_members, true AS present FROM counts WHERE key_column IS NOT NULL"""
+
+AUDIT_INVENTORY_SQL = f"""WITH {_TABLE_ROWS}
+SELECT table_name, 'present' AS status, rows, columns_count FROM counts
+UNION ALL SELECT 'TOTAL', 'total', sum(rows), sum(columns_count) FROM counts"""

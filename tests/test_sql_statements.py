@@ -62,6 +62,10 @@ CASES = [
     ("enforce_contract", jobs.enforce_contract, members_sql.ENFORCE_CONTRACT_SQL, False),
     ("extract_store_tables", jobs.extract_store_tables, members_sql.EXTRACT_STORE_TABLES_SQL, False),
     ("repair_invalid_rows", jobs.repair_invalid_rows, members_sql.REPAIR_INVALID_ROWS_SQL, False),
+    ("audit_duplicate_keys", jobs.audit_duplicate_keys, members_sql.AUDIT_DUPLICATE_KEYS_SQL, False),
+    ("audit_open_versions", jobs.audit_open_versions, members_sql.AUDIT_OPEN_VERSIONS_SQL, False),
+    ("audit_unknown_members", jobs.audit_unknown_members, members_sql.AUDIT_UNKNOWN_MEMBERS_SQL, False),
+    ("audit_inventory", jobs.audit_inventory, members_sql.AUDIT_INVENTORY_SQL, False),
     ("stage_cars", jobs.stage_cars, members_sql.STAGE_CARS_SQL, False),
     ("date_members", jobs.date_members, members_sql.DATE_MEMBERS_SQL, False),
     ("location_members", jobs.location_members, members_sql.LOCATION_MEMBERS_SQL, False),
