@@ -193,3 +193,44 @@ SELECT table_name, 1 AS unknown_members, true AS present FROM counts WHERE key_c
 AUDIT_INVENTORY_SQL = f"""WITH {_TABLE_ROWS}
 SELECT table_name, 'present' AS status, rows, columns_count FROM counts
 UNION ALL SELECT 'TOTAL', 'total', sum(rows), sum(columns_count) FROM counts"""
+
+# A correct load leaves these audits with nothing to report.
+AUDIT_STRUCTURE_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS column_name,
+       CAST(NULL AS VARCHAR) AS problem, CAST(NULL AS BIGINT) AS rows WHERE false"""
+
+AUDIT_DERIVED_COLUMN_SQL = """
+SELECT CAST(NULL AS INTEGER) AS year, CAST(NULL AS VARCHAR) AS stored_decade,
+       CAST(NULL AS VARCHAR) AS expected_decade WHERE false"""
+
+AUDIT_ORPHANS_SQL = """
+SELECT * FROM (VALUES
+  ('date_tk', 'dim_date'), ('manufacturer_tk', 'dim_manufacturer'), ('vehicle_tk', 'dim_vehicle'),
+  ('transmission_tk', 'dim_transmission'), ('fuel_tk', 'dim_fuel'), ('location_tk', 'dim_location'),
+  ('mileage_category_tk', 'dim_mileage_category'),
+  ('engine_size_class_tk', 'dim_engine_size_class'), ('age_category_tk', 'dim_age_category'))
+  k(foreign_key, dimension), (SELECT 0 AS orphans, CAST([] AS BIGINT[]) AS samples)"""
+
+# Blank (NULL or empty) labels of a correct load: the -1 date member's decade, and vehicle
+# members whose model has no brand (or a blank label in the store).
+AUDIT_BLANK_VALUES_SQL = f"""
+WITH v AS ({VEHICLE_MEMBERS_SQL}),
+m AS ({DIMENSION_MEMBERS_SQL}),
+t AS ({TYPE_MEMBERS_SQL}),
+l AS ({LOCATION_MEMBERS_SQL})
+SELECT 'dim_date' AS table_name, 'decade' AS column_name, 1 AS blanks
+UNION ALL SELECT 'dim_manufacturer', 'name', count(*) FILTER (WHERE coalesce(name, '') = '') FROM m
+UNION ALL SELECT 'dim_manufacturer', 'country', count(*) FILTER (WHERE coalesce(country, '') = '') FROM m
+UNION ALL SELECT 'dim_manufacturer', 'region', count(*) FILTER (WHERE coalesce(region, '') = '') FROM m
+UNION ALL SELECT 'dim_vehicle', 'model_name', count(*) FILTER (WHERE coalesce(model_name, '') = '') FROM v
+UNION ALL SELECT 'dim_vehicle', 'manufacturer_name',
+          count(*) FILTER (WHERE coalesce(manufacturer_name, '') = '') FROM v
+UNION ALL SELECT 'dim_transmission', 'type',
+          count(*) FILTER (WHERE dimension = 'transmission' AND coalesce(type, '') = '') FROM t
+UNION ALL SELECT 'dim_fuel', 'type',
+          count(*) FILTER (WHERE dimension = 'fuel' AND coalesce(type, '') = '') FROM t
+UNION ALL SELECT 'dim_location', 'country', count(*) FILTER (WHERE coalesce(country, '') = '') FROM l
+UNION ALL SELECT 'dim_location', 'region', count(*) FILTER (WHERE coalesce(region, '') = '') FROM l
+UNION ALL SELECT 'dim_mileage_category', 'mileage_category', 0
+UNION ALL SELECT 'dim_engine_size_class', 'engine_size_class', 0
+UNION ALL SELECT 'dim_age_category', 'age_category', 0"""

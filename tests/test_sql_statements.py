@@ -66,6 +66,10 @@ CASES = [
     ("audit_open_versions", jobs.audit_open_versions, members_sql.AUDIT_OPEN_VERSIONS_SQL, False),
     ("audit_unknown_members", jobs.audit_unknown_members, members_sql.AUDIT_UNKNOWN_MEMBERS_SQL, False),
     ("audit_inventory", jobs.audit_inventory, members_sql.AUDIT_INVENTORY_SQL, False),
+    ("audit_structure", jobs.audit_structure, members_sql.AUDIT_STRUCTURE_SQL, False),
+    ("audit_derived_column", jobs.audit_derived_column, members_sql.AUDIT_DERIVED_COLUMN_SQL, False),
+    ("audit_orphans", jobs.audit_orphans, members_sql.AUDIT_ORPHANS_SQL, False),
+    ("audit_blank_values", jobs.audit_blank_values, members_sql.AUDIT_BLANK_VALUES_SQL, False),
     ("stage_cars", jobs.stage_cars, members_sql.STAGE_CARS_SQL, False),
     ("date_members", jobs.date_members, members_sql.DATE_MEMBERS_SQL, False),
     ("location_members", jobs.location_members, members_sql.LOCATION_MEMBERS_SQL, False),
