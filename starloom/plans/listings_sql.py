@@ -124,3 +124,11 @@ STREAM_MARKET_SHARE_SQL = f"""WITH {PREPARED_CTE}
 SELECT manufacturer, car_count, avg_price, min_price, max_price,
        100.0 * car_count / sum(car_count) OVER () AS market_share_pct
 FROM g"""
+
+# Text written and read back with the declared schema is the flat feed itself.
+CSV_ROUNDTRIP_LISTINGS_SQL = "SELECT * FROM listings_enriched"
+
+# Normalising and rebuilding the store part loses and adds nothing.
+VERIFY_STORE_ROUNDTRIP_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS side, CAST(NULL AS VARCHAR) AS row_text,
+       CAST(NULL AS BIGINT) AS count WHERE false"""

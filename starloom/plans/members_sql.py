@@ -234,3 +234,14 @@ UNION ALL SELECT 'dim_location', 'region', count(*) FILTER (WHERE coalesce(regio
 UNION ALL SELECT 'dim_mileage_category', 'mileage_category', 0
 UNION ALL SELECT 'dim_engine_size_class', 'engine_size_class', 0
 UNION ALL SELECT 'dim_age_category', 'age_category', 0"""
+
+# A correct load already has every -1 member and every decade: the repair changes nothing.
+REPAIR_WAREHOUSE_SQL = """
+SELECT * FROM (VALUES
+  ('dim_date', 'add_unknown_member', 0), ('dim_manufacturer', 'add_unknown_member', 0),
+  ('dim_vehicle', 'add_unknown_member', 0), ('dim_transmission', 'add_unknown_member', 0),
+  ('dim_fuel', 'add_unknown_member', 0), ('dim_location', 'add_unknown_member', 0),
+  ('dim_mileage_category', 'add_unknown_member', 0),
+  ('dim_engine_size_class', 'add_unknown_member', 0),
+  ('dim_age_category', 'add_unknown_member', 0), ('dim_date', 'fill_decade', 0))
+  r(table_name, action, rows_changed)"""

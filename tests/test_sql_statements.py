@@ -70,6 +70,11 @@ CASES = [
     ("audit_derived_column", jobs.audit_derived_column, members_sql.AUDIT_DERIVED_COLUMN_SQL, False),
     ("audit_orphans", jobs.audit_orphans, members_sql.AUDIT_ORPHANS_SQL, False),
     ("audit_blank_values", jobs.audit_blank_values, members_sql.AUDIT_BLANK_VALUES_SQL, False),
+    ("csv_roundtrip_listings", jobs.csv_roundtrip_listings,
+     listings_sql.CSV_ROUNDTRIP_LISTINGS_SQL, False),
+    ("verify_store_roundtrip", jobs.verify_store_roundtrip,
+     listings_sql.VERIFY_STORE_ROUNDTRIP_SQL, False),
+    ("repair_warehouse", jobs.repair_warehouse, members_sql.REPAIR_WAREHOUSE_SQL, False),
     ("stage_cars", jobs.stage_cars, members_sql.STAGE_CARS_SQL, False),
     ("date_members", jobs.date_members, members_sql.DATE_MEMBERS_SQL, False),
     ("location_members", jobs.location_members, members_sql.LOCATION_MEMBERS_SQL, False),
