@@ -75,6 +75,7 @@ CASES = [
     ("verify_store_roundtrip", jobs.verify_store_roundtrip,
      listings_sql.VERIFY_STORE_ROUNDTRIP_SQL, False),
     ("repair_warehouse", jobs.repair_warehouse, members_sql.REPAIR_WAREHOUSE_SQL, False),
+    ("validate_warehouse", jobs.validate_warehouse, members_sql.VALIDATE_WAREHOUSE_SQL, False),
     ("stage_cars", jobs.stage_cars, members_sql.STAGE_CARS_SQL, False),
     ("date_members", jobs.date_members, members_sql.DATE_MEMBERS_SQL, False),
     ("location_members", jobs.location_members, members_sql.LOCATION_MEMBERS_SQL, False),
