@@ -269,3 +269,54 @@ UNION ALL SELECT 'overall', 0, true"""
 # The validation verdict of a correct load: only value ranges, the year range and blank
 # labels can report findings, and none of them decides the overall verdict.
 VALIDATE_WAREHOUSE_SQL = _validation_sql()
+
+
+def _category_key(col: str, edges: tuple, labels: tuple) -> str:
+    """Open-ended fact bins turned into the category dimension's alphabetical keys."""
+    keys = {label: i + 1 for i, label in enumerate(sorted(labels))}
+    whens = " ".join(f"WHEN {col} < {hi} THEN {keys[label]}"
+                     for hi, label in zip(edges[1:], labels[:-1]))
+    return f"CASE {whens} ELSE {keys[labels[-1]]} END"
+
+
+def _fact_sql() -> str:
+    from starloom import domain
+    from starloom.plans.reports_sql import FACT_CTE
+
+    mileage = _category_key("f.mileage", domain.MILEAGE_BINS.edges, domain.MILEAGE_BINS.labels)
+    engine = _category_key("f.engine_size", domain.ENGINE_SIZE_BINS.edges,
+                           domain.ENGINE_SIZE_BINS.labels)
+    age = _category_key("f.age", domain.AGE_BINS.edges, domain.AGE_BINS.labels)
+    return f"""WITH {FACT_CTE},
+mem AS (SELECT * FROM ({DIMENSION_MEMBERS_SQL}) WHERE manufacturer_tk <> -1),
+veh AS (SELECT * FROM ({VEHICLE_MEMBERS_SQL})),
+typ AS (SELECT * FROM ({TYPE_MEMBERS_SQL})),
+loc AS (SELECT country, min(location_tk) AS location_tk FROM ({LOCATION_MEMBERS_SQL}) GROUP BY 1),
+keyed AS (
+  SELECT row_number() OVER (ORDER BY f.year, f.price, f.mileage, f.source, f.source_id)
+           AS car_sales_tk,
+         CAST(coalesce(f.year, -1) AS INTEGER) AS date_tk,
+         coalesce(mem.manufacturer_tk, -1) AS manufacturer_tk,
+         coalesce(veh.vehicle_tk, -1) AS vehicle_tk,
+         coalesce(tt.tk, -1) AS transmission_tk, coalesce(ft.tk, -1) AS fuel_tk,
+         coalesce(loc.location_tk, -1) AS location_tk,
+         {mileage} AS mileage_category_tk, {engine} AS engine_size_class_tk,
+         {age} AS age_category_tk,
+         f.price, f.mileage, f.tax, f.mpg, f.engine_size, f.age, f.source
+  FROM fact f
+  LEFT JOIN mem ON f.manufacturer_name = mem.name
+  LEFT JOIN veh ON f.model_name = veh.model_name AND f.manufacturer_name = veh.manufacturer_name
+  LEFT JOIN typ tt ON tt.dimension = 'transmission' AND f.transmission_type = tt.type
+  LEFT JOIN typ ft ON ft.dimension = 'fuel' AND f.fuel_type = ft.type
+  LEFT JOIN loc ON f.country_name = loc.country)"""
+
+
+# The whole car sales fact of a correct load: labels resolved to member keys, unmatched
+# labels to -1, rows numbered in (year, price, mileage) order, ties by feed and row id.
+BUILD_STAR_SQL = _fact_sql() + "\nSELECT * FROM keyed"
+
+AUDIT_UNKNOWN_ROWS_SQL = _fact_sql() + """
+SELECT * FROM keyed
+WHERE -1 IN (date_tk, manufacturer_tk, vehicle_tk, transmission_tk, fuel_tk, location_tk,
+             mileage_category_tk, engine_size_class_tk, age_category_tk)
+ORDER BY car_sales_tk LIMIT 10"""

@@ -76,6 +76,8 @@ CASES = [
      listings_sql.VERIFY_STORE_ROUNDTRIP_SQL, False),
     ("repair_warehouse", jobs.repair_warehouse, members_sql.REPAIR_WAREHOUSE_SQL, False),
     ("validate_warehouse", jobs.validate_warehouse, members_sql.VALIDATE_WAREHOUSE_SQL, False),
+    ("build_star", jobs.build_star, members_sql.BUILD_STAR_SQL, False),
+    ("audit_unknown_rows", jobs.audit_unknown_rows, members_sql.AUDIT_UNKNOWN_ROWS_SQL, True),
     ("stage_cars", jobs.stage_cars, members_sql.STAGE_CARS_SQL, False),
     ("date_members", jobs.date_members, members_sql.DATE_MEMBERS_SQL, False),
     ("location_members", jobs.location_members, members_sql.LOCATION_MEMBERS_SQL, False),
