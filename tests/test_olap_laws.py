@@ -89,3 +89,25 @@ def test_quadrants_cover_priced_rows(star):
     rows = olap.buyer_quadrants(star).collect()
     n = star["fact_car_sales"].where("price IS NOT NULL AND age IS NOT NULL").count()
     assert sum(r["car_count"] for r in rows) == n
+
+
+def test_approximate_quantiles_are_close_in_rank(star):
+    # Each returned quantile is a price of the group whose rank lies within 1% of n of the
+    # exact rank.
+    from collections import defaultdict
+
+    prices = defaultdict(list)
+    f = star["fact_car_sales"].join(star["dim_manufacturer"], "manufacturer_tk", "left")
+    for r in f.select("name", "price").where("price IS NOT NULL").collect():
+        prices[r["name"]].append(r["price"])
+    for row in olap.approx_price_quantiles(star).collect():
+        values = sorted(prices[row["manufacturer"]])
+        n = len(values)
+        assert row["n"] == n
+        for q, col in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            v = row[col]
+            assert v in values
+            lo = values.index(v) + 1
+            hi = n - values[::-1].index(v)
+            target = q * n
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (row, col)
