@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import classifier, mixing, packing, quality_rules, secrets, simhash
+from starloom.llm import classifier, html_pages, mixing, packing, quality_rules, secrets, simhash, vectors
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -36,6 +36,18 @@ def scan_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("s")).alias("spans"))
 
 
+def extract_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = html_pages.main_text(_table(spark, source_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def link_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of near-duplicate vectors (cosine 0.95 or more) and group of every vector."""
+    linked = vectors.link_vectors(_table(spark, source_dir, "embeddings"), threshold=0.95)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of every document piece in training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, source_dir, "documents"))
