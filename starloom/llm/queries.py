@@ -8,13 +8,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import classifier, html_pages, mixing, packing, quality_rules, secrets, simhash, vectors
+from starloom.llm import classifier, html_pages, mixing, packing, quality_rules, repeats, secrets, simhash, token_files, vectors
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every document keeps once strings of 100 bytes that occur earlier are removed."""
+    left = repeats.remove_repeats(_table(spark, source_dir, "documents"), length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def write_and_read_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from compressed files."""
+    folder = token_files.new_folder(spark)
+    token_files.write_token_files(_table(spark, source_dir, "documents"), folder)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def profile_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word and line measures of every document, and whether its profile suits its language."""
     return quality_rules.quality_verdicts(_table(spark, source_dir, "documents"))
