@@ -34,7 +34,7 @@ from starloom.operators.keys import input_bytes
 ANCHOR = 16
 TEXT_AT_ONCE = 12 << 20
 BUCKET_BYTES = 2 << 20
-_SPAN = "id long, tie long, start int, end int"
+_SPAN = "id long, tie int, start int, end int"
 
 # A stretch: the document's order (id, tie), where it starts there, its bytes, the anchor's place in them.
 Stretch = tuple[int, int, int, bytes, int]
@@ -155,12 +155,12 @@ def merged(spans: list[tuple]) -> pd.DataFrame:
         else:
             out.append([doc, tie, start, end])
     return pd.DataFrame(out, columns=["id", "tie", "start", "end"]).astype(
-        {"id": "int64", "tie": "int64", "start": "int32", "end": "int32"})
+        {"id": "int64", "tie": "int32", "start": "int32", "end": "int32"})
 
 
 def _packed(found: list[Stretch]) -> bytes:
     doc, tie, start, text, anchor = zip(*found)
-    head = [np.array(doc, "<i8"), np.array(tie, "<i8"), np.array(start, "<i4"),
+    head = [np.array(doc, "<i8"), np.array(tie, "<i4"), np.array(start, "<i4"),
             np.array([len(t) for t in text], "<i4"), np.array(anchor, "<i4")]
     return zstandard.compress(b"".join([len(found).to_bytes(4, "little"), *(x.tobytes() for x in head), *text]), 3)
 
@@ -168,7 +168,7 @@ def _packed(found: list[Stretch]) -> bytes:
 def _unpacked(data: bytes) -> Iterator[Stretch]:
     data = zstandard.decompress(data)
     n, at, columns = int.from_bytes(data[:4], "little"), 4, []
-    for kind in ("<i8", "<i8", "<i4", "<i4", "<i4"):
+    for kind in ("<i8", "<i4", "<i4", "<i4", "<i4"):
         columns.append(np.frombuffer(data, kind, n, at).tolist())
         at += n * int(kind[2])
     for doc, tie, start, size, anchor in zip(*columns):
@@ -211,7 +211,7 @@ def _solve(length: int):
         for frame in frames:
             for number, data in zip(frame["bucket"].tolist(), frame["data"]):
                 if number == -1:
-                    kind = [("id", "<i8"), ("tie", "<i8"), ("start", "<i4"), ("end", "<i4")]
+                    kind = [("id", "<i8"), ("tie", "<i4"), ("start", "<i4"), ("end", "<i4")]
                     yield pd.DataFrame(np.frombuffer(zstandard.decompress(data), kind))
                     continue
                 if number != bucket and held:
@@ -229,7 +229,7 @@ def _ordered(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` with a total order: by id (null first), then by text hash."""
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", text.alias("text"), F.coalesce("doc_id", F.lit(-2**63).cast("long")).alias("id"),
-                       F.xxhash64(text).alias("tie"))
+                       F.hash(text).alias("tie"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
