@@ -2,7 +2,7 @@
 
 Both kinds of vocabulary used here split a text before merging, never merge across the start
 of white space, and keep letters apart from the punctuation after them.  So texts are cut at
-single spaces and the ids of each different word are looked up.  A new word is encoded by the
+single spaces and line ends, and the ids of each different word are looked up.  A new word is encoded by the
 ``tokenizers`` library: plain letters go straight to its merging model, anything else through
 the whole tokenizer.  Texts with runs of white space, where a cut could change the result, are
 encoded whole.
@@ -68,31 +68,40 @@ class WordEncoder:
         # A vocabulary without a normalizer keeps case and spells the space before a word.
         self._keeps_space = self._tokenizer.normalizer is None
         self._letters = _Memory(self._encode_letters)
-        self._words = _Memory(self._encode_word)
+        self._marks = _Memory(self.encode_whole)
+        self._words = _Memory(lambda word: self._encode_word(word, " "))
+        self._firsts = _Memory(lambda word: self._encode_word(word, ""))
+        self._line_end = self.encode_whole("\n")
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _encode_letters(self, letters: str) -> bytes:
-        spelled = " " + letters if self._keeps_space else letters.lower()
+        """Ids of letters alone, with the space before them if there is one."""
+        spelled = letters if self._keeps_space else letters.lower()
         return np.array([t.id for t in self._merge(spelled.translate(_WRITTEN))], "<u4").tobytes()
 
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of a word that follows a space."""
+    def _encode_word(self, word: str, space: str) -> bytes:
+        """Ids of a word that follows a space, or begins a line."""
         if match := _WORD.fullmatch(word):
-            rest = match[2]
-            return self._letters[match[1]] + (self.encode_whole(rest) if rest else b"")
-        return self.encode_whole(" " + word)
+            letters = self._letters[space + match[1] if self._keeps_space else match[1].lower()]
+            return letters + self._marks[match[2]] if match[2] else letters
+        return self.encode_whole(space + word)
 
     def encode(self, texts: Iterable[str | None]) -> Iterable[np.ndarray]:
         """The ids of each text in turn; a null text has none."""
-        known = self._words.__getitem__
+        word_ids, first_ids = self._words.__getitem__, self._firsts
         for text in texts:
             if not text or _UNSAFE.search(text):
                 yield np.frombuffer(self.encode_whole(text or ""), "<u4")
-            else:
-                first, *words = text.split(" ")
-                yield np.frombuffer(self.encode_whole(first) + b"".join(map(known, words)), "<u4")
+                continue
+            parts: list[bytes] = []
+            for line in text.split("\n"):
+                first, *words = line.split(" ")
+                parts.append(first_ids[first])
+                parts.extend(map(word_ids, words))
+                parts.append(self._line_end)
+            yield np.frombuffer(b"".join(parts[:-1]), "<u4")
 
 
 @cache
