@@ -8,13 +8,15 @@ Written tables go to the session's workspace (see ``starloom.session``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import facts, profile, quality
 from starloom.operators.keys import dense_key_parallel
 from starloom.plans import audits, history, listings, members, olap, reports, validation
 from starloom.plans.listings import ListingChain
-from starloom.plans.star import default_load_time, load_star, namespace_tables, star_root
+from starloom.plans.star import default_load_time, load_star, namespace_tables, published_folder
 from starloom.session import job_dir
 from starloom.sources import csv, publish, store
 from starloom.streaming import changes as stream_changes
@@ -334,8 +336,7 @@ def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repair_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add missing -1 members and fill NULL decades in the published star."""
-    load_star(spark, source_dir)
-    return validation.repair_warehouse(spark, star_root(spark, source_dir))
+    return validation.repair_warehouse(spark, published_folder(spark, source_dir))
 
 
 def investigate_unknowns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -400,9 +401,10 @@ def normalize_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return ListingChain(spark, source_dir).store_tables()["car"]
 
 
-def verify_store_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every difference between the store part of the split and its rebuild; none expected."""
-    return ListingChain(spark, source_dir).store_roundtrip()
+def verify_store_roundtrip(spark: SparkSession, source_dir: str, fail: bool = False) -> DataFrame:
+    """Every difference between the store part of the split and its rebuild; none expected.
+    With ``fail`` a difference stops the job."""
+    return ListingChain(spark, source_dir).store_roundtrip(fail)
 
 
 def raw_to_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -476,11 +478,12 @@ def publish_with_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the loaded star to the warehouse store, text files being the fallback."""
     star = load_star(spark, source_dir)
     root = job_dir(spark, source_dir, "warehouse")
+    load = f"{root}/load-{uuid.uuid4().hex}"  # holds no old fact; the manifest switches to it last
     report = publish.publish_with_fallback(
-        spark, star, publish.parquet_writer(root),
-        lambda: store.mark_loading(spark, root), f"{root}_text")
+        spark, star, publish.parquet_writer(spark, load),
+        lambda: store.mark_loading(spark, root), f"{load}_text")
     sinks = {r["table_name"]: r["sink"] for r in report.collect()}
-    store.write_manifest(spark, root, {"status": "complete", "sinks": sinks})
+    store.write_manifest(spark, root, {"status": "complete", "path": load, "sinks": sinks})
     return report
 
 

@@ -34,30 +34,34 @@ def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def input_bytes(df: DataFrame) -> int:
+# Spark reports about 2**63 bytes for inputs without file statistics.
+_UNKNOWN_BYTES = 1 << 60
+
+
+def input_bytes(df: DataFrame) -> int | None:
     """Bytes the plan reads: the sum of its leaf relations' size estimates (file sizes
-    for Parquet scans), unaffected by the loose estimates Spark keeps for joins."""
+    for Parquet scans), unaffected by the loose estimates Spark keeps for joins; None if
+    the size of any input is unknown."""
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes()))
-               for i in range(leaves.size()))
+    total = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return total if total < _UNKNOWN_BYTES else None
 
 
-# Compressed input bytes per range partition, and the most range partitions used (the
-# range partitioner samples every partition on the driver, so their number stays bounded).
-RANGE_TARGET_BYTES = 256 << 20
-MAX_RANGE_PARTITIONS = 20_000
+# Setting: compressed input bytes per range partition.
+RANGE_BYTES_CONF = "starloom.range.partition.bytes"
+RANGE_BYTES_DEFAULT = "256m"
 
 
 def range_partitions(df: DataFrame) -> int:
     """Range partitions for numbering ``df``: at least the shuffle partition count, and
-    enough that each holds about ``RANGE_TARGET_BYTES`` of input (or the session's
-    advisory partition size, if larger), up to ``MAX_RANGE_PARTITIONS``."""
+    enough that each holds about ``starloom.range.partition.bytes`` of input (or the
+    session's advisory partition size, if larger).  An input of unknown size gets the
+    shuffle partition count."""
     spark = df.sparkSession
     floor_n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     advisory = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
-    target = max(advisory, RANGE_TARGET_BYTES)
-    wanted = -(-input_bytes(df) // target)
-    return max(floor_n, min(wanted, MAX_RANGE_PARTITIONS))
+    target = max(advisory, _bytes(spark.conf.get(RANGE_BYTES_CONF, RANGE_BYTES_DEFAULT)))
+    return max(floor_n, -(-(input_bytes(df) or 0) // target))
 
 
 def _bytes(text: str) -> int:

@@ -146,9 +146,14 @@ def row_text(cols) -> F.Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
 
 
-def reconcile(left: DataFrame, right: DataFrame) -> DataFrame:
+class TablesDiffer(ValueError):
+    """Two tables that should be equal are not."""
+
+
+def reconcile(left: DataFrame, right: DataFrame, fail: bool = False) -> DataFrame:
     """Differences between two tables: columns on one side only, then rows whose
     multiplicity differs (NULL equals NULL, NaN equals NaN), with the excess count.
+    With ``fail`` any difference raises ``TablesDiffer``, naming the first.
 
     Both sides are tagged +1 and -1, unioned and summed per distinct row in one
     aggregation (combined map-side), so many copies of one row cost one counter rather
@@ -166,4 +171,7 @@ def reconcile(left: DataFrame, right: DataFrame) -> DataFrame:
     rows = net.select(
         F.when(F.col("_net") > 0, F.lit("left_only")).otherwise(F.lit("right_only")).alias("side"),
         row_text(common).alias("row_text"), F.abs("_net").cast("bigint").alias("count"))
-    return columns.unionByName(rows)
+    differences = columns.unionByName(rows)
+    if fail and (first := differences.first()):
+        raise TablesDiffer(f"{first['side']}: {first['row_text']}")
+    return differences

@@ -20,8 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import dense_key_parallel
+from starloom.session import ensure_checkpoint_dir
 
 BUCKET_BITS = 20
+# Rows of the boundary bucket numbered by one task.
+EDGE_ROWS = 1_000_000
 
 
 def sample_size(n: int, fraction: float) -> int:
@@ -36,12 +39,12 @@ def split_exact(df: DataFrame, fraction: float, seed: int, part: str = "part",
     cols = df.columns
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *cols)).withColumn(
         "_b", F.shiftrightunsigned("_h", 64 - BUCKET_BITS))
-    n = hashed.count()
-    k = sample_size(n, fraction)
-    hist = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    ensure_checkpoint_dir(df.sparkSession)
+    hist = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    k = sample_size(hist.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0], fraction)
     running = hist.withColumn("_upto", F.sum("_n").over(Window.orderBy("_b")))
     boundary = (running.where(F.col("_upto") >= k).orderBy("_b").limit(1)
-                .select("_b", (F.lit(k) - (F.col("_upto") - F.col("_n"))).alias("_r")).collect())
+                .select("_b", "_n", (F.lit(k) - (F.col("_upto") - F.col("_n"))).alias("_r")).collect())
     if k == 0 or not boundary:
         label = F.lit(rest) if k == 0 else F.lit(chosen)
         return hashed.select(*cols, label.alias(part))
@@ -49,7 +52,8 @@ def split_exact(df: DataFrame, fraction: float, seed: int, part: str = "part",
     settled = hashed.where(F.col("_b") != b).select(
         *cols, F.when(F.col("_b") < b, F.lit(chosen)).otherwise(F.lit(rest)).alias(part))
     edge = hashed.where(F.col("_b") == b).withColumn("_tie", F.monotonically_increasing_id())
-    numbered = dense_key_parallel(edge, ["_h", *cols, "_tie"], "_rank")
+    numbered = dense_key_parallel(edge, ["_h", *cols, "_tie"], "_rank",
+                                  num_partitions=-(-boundary[0]["_n"] // EDGE_ROWS))
     edge_rows = numbered.select(
         *cols, F.when(F.col("_rank") <= r, F.lit(chosen)).otherwise(F.lit(rest)).alias(part))
     return settled.unionByName(edge_rows)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from starloom import domain
 from starloom.functions import decade
 from starloom.operators import dimensions as D
-from starloom.operators.joins import row_counts, small_side
+from starloom.operators.joins import row_counts
 from starloom.operators.topk import smallest_per_group
+from starloom.session import ensure_checkpoint_dir
 
 Tables = Mapping[str, DataFrame]
 
@@ -218,18 +219,17 @@ def audit_orphans(tables: Tables, samples: int = 5) -> DataFrame:
     spark = _spark(tables)
     fact = _find(tables, domain.FACT)
     dims = {dim: _find(tables, dim) for dim in set(domain.FACT_FOREIGN_KEYS.values())}
-    sizes = row_counts({k: v for k, v in dims.items() if v is not None})
-    parts = []
-    for fk, dim_name in domain.FACT_FOREIGN_KEYS.items():
-        keys = fact.select(F.lit(fk).alias("foreign_key"), F.col(fk).cast("bigint").alias("v")) \
-            .where(F.col("v").isNotNull() & (F.col("v") != -1))
-        dim = dims.get(dim_name)
-        if dim is not None:
-            dim_keys = dim.select(F.col(domain.DIMENSION_KEYS[dim_name]).cast("bigint").alias("v"))
-            keys = keys.join(small_side(dim_keys, rows=sizes[dim_name]), "v", "left_anti")
-        parts.append(keys)
-    orphans = _union(parts)
-    counts = orphans.groupBy("foreign_key").agg(F.count(F.lit(1)).alias("orphans"))
+    # One scan of the fact: all keys are unfolded and counted by value before the shuffle.
+    keys = F.array(*[F.struct(F.lit(fk).alias("foreign_key"), F.col(fk).cast("bigint").alias("v"))
+                     for fk in domain.FACT_FOREIGN_KEYS])
+    used = (fact.select(F.inline(keys)).where(F.col("v").isNotNull() & (F.col("v") != -1))
+            .groupBy("foreign_key", "v").agg(F.count(F.lit(1)).alias("n")))
+    known = [dims[dim].select(F.lit(fk).alias("foreign_key"),
+                              F.col(domain.DIMENSION_KEYS[dim]).cast("bigint").alias("v"))
+             for fk, dim in domain.FACT_FOREIGN_KEYS.items() if dims[dim] is not None]
+    ensure_checkpoint_dir(spark)
+    orphans = (used.join(_union(known), ["foreign_key", "v"], "left_anti") if known else used).checkpoint()
+    counts = orphans.groupBy("foreign_key").agg(F.sum("n").alias("orphans"))
     tops = smallest_per_group(orphans, "foreign_key", "v", samples)
     names = spark.createDataFrame(list(domain.FACT_FOREIGN_KEYS.items()),
                                   "foreign_key string, dimension string")

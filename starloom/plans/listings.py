@@ -17,7 +17,7 @@ from starloom import domain
 from starloom.operators import clean, enrich, normalize, split
 from starloom.operators.joins import row_counts
 from starloom.plans import reports
-from starloom.plans.star import StarTables, publish_star
+from starloom.plans.star import StarTables, publish_star, published_star
 from starloom.session import job_dir
 from starloom.sources import store
 from starloom.sources.tables import read_table, table_path
@@ -106,12 +106,13 @@ class ListingChain:
             done = {"rows": sizes}
         return store.read_table_set(self.spark, root, names, rows=done.get("rows"))
 
-    def store_roundtrip(self) -> DataFrame:
-        """Differences between the store part and its rebuild from the store."""
+    def store_roundtrip(self, fail: bool = False) -> DataFrame:
+        """Differences between the store part and its rebuild from the store; with ``fail``
+        any difference raises ``normalize.TablesDiffer``."""
         tables = self.store_tables()
         left = self.store_part().drop("listing_id")
         right = normalize.denormalize(tables, tables.rows)
-        return normalize.reconcile(left, right)
+        return normalize.reconcile(left, right, fail=fail)
 
     def star(self) -> StarTables:
         """A star loaded from the chain's store part and flat part."""
@@ -122,11 +123,9 @@ class ListingChain:
                "fuel_type": tables["fuel_type"], "listings_enriched": self.flat_part()}
         root = f"{self.root}/star"
         with store.path_lock(root):
-            done = store.read_manifest(self.spark, root)
-            if done and done.get("status") == "complete" and done.get("sources") == self.stamp:
-                return StarTables(store.read_table_set(self.spark, root, domain.PUBLISH_ORDER,
-                                                      done.get("schemas")), done.get("rows"))
-            return publish_star(self.spark, src, root, manifest={"sources": self.stamp})
+            done = published_star(self.spark, root, self.stamp)
+            return done if done is not None else publish_star(
+                self.spark, src, root, manifest={"sources": self.stamp})
 
 
 def raw_to_market_share(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def round_pct_half_up(part: Column, whole: Column, places: int = 2) -> Column:
     scale = 10 ** places
     num = part.cast("decimal(38,0)") * (200 * scale) + whole.cast("decimal(38,0)")
     den = whole.cast("decimal(38,0)") * 2
-    return (F.floor(num / den) / F.lit(scale)).cast("double")
+    # A quotient of decimals is rounded, so the remainder goes first and the rest divides evenly.
+    return (F.floor((num - num % den) / den) / F.lit(scale)).cast("double")
 
 
 def market_share(star: Star) -> DataFrame:

@@ -10,6 +10,7 @@ up-to-date load instead of rebuilding it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,44 +158,51 @@ def publish_star(spark: SparkSession, src: Mapping[str, DataFrame], root: str,
                  manifest: Mapping | None = None) -> StarTables:
     """Build and write the star under ``root``; returns the tables as written.
 
-    Order: mark the set incomplete (retiring the old fact), write the nine dimensions, build
-    the fact against the written dimensions, write it, then mark the set complete with
-    the dimensions' row bounds and every table's schema.  A rerun overwrites every table,
-    so nothing is duplicated.
+    Every load has a folder of its own: the nine dimensions are written there, then the fact
+    built against them, and the manifest under ``root`` is switched to the new folder last.
+    So an old fact is never read beside new dimensions, running reports keep the files they
+    read, and a stopped load leaves the published star as it was.
     """
     load_time = load_time or default_load_time()
-    # Retire the old load first: from here on readers see an incomplete set, so the old
-    # fact is no longer published, and it is replaced when the new fact is written.
-    store.mark_loading(spark, root)
+    load = f"{root}/load-{uuid.uuid4().hex}"
     built = build_dimensions(src, load_time)
-    store.write_tables(built, root, parallelism=len(built))
+    store.write_tables(built, load, parallelism=len(built))
     for df in built.cached:
         df.unpersist()
     rows = built.rows
-    dims = store.read_table_set(spark, root, domain.DIMENSIONS)
+    dims = store.read_table_set(spark, load, domain.DIMENSIONS)
     # One folder per production year: year filters and joins to a filtered dim_date prune
     # whole folders (statically or through dynamic partition pruning).
-    store.write_table(build_fact(src, dims, as_of_year, rows), root, domain.FACT,
+    store.write_table(build_fact(src, dims, as_of_year, rows), load, domain.FACT,
                       partition_by=["date_tk"])
-    fact = store.read_table(spark, root, domain.FACT).select(*domain.STAR_COLUMNS[domain.FACT])
+    fact = store.read_table(spark, load, domain.FACT).select(*domain.STAR_COLUMNS[domain.FACT])
     schemas = store.schemas_of({**dims, domain.FACT: fact})
-    store.write_manifest(spark, root, {"status": "complete", "load_time": load_time.isoformat(),
+    store.write_manifest(spark, root, {"path": load, "load_time": load_time.isoformat(),
                                        "rows": rows, "schemas": schemas, **(manifest or {})})
-    return StarTables(store.read_table_set(spark, root, domain.PUBLISH_ORDER, schemas), rows)
+    return StarTables(store.read_table_set(spark, load, domain.PUBLISH_ORDER, schemas), rows)
 
 
-def star_root(spark: SparkSession, source_dir: str) -> str:
-    return job_dir(spark, source_dir, STAR_JOB)
+def published_star(spark: SparkSession, root: str, sources: str) -> StarTables | None:
+    """The star published under ``root``, if it was loaded from these sources."""
+    done = store.read_manifest(spark, root)
+    if not done or done.get("sources") != sources or "path" not in done:
+        return None
+    return StarTables(store.read_table_set(spark, done["path"], domain.PUBLISH_ORDER, done["schemas"]), done["rows"])
+
+
+def published_folder(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the star's current load (loading it if needed)."""
+    load_star(spark, source_dir)
+    return store.read_manifest(spark, job_dir(spark, source_dir, STAR_JOB))["path"]
 
 
 def namespace_tables(spark: SparkSession, source_dir: str) -> store.TableSet:
     """Every table present in the published star's folder (loading the star if needed),
     the star's own tables opened with their recorded schemas."""
-    load_star(spark, source_dir)
-    root = star_root(spark, source_dir)
-    done = store.read_manifest(spark, root) or {}
-    return store.read_table_set(spark, root, store.list_tables(spark, root),
-                                done.get("schemas"), done.get("rows"))
+    folder = published_folder(spark, source_dir)
+    done = store.read_manifest(spark, job_dir(spark, source_dir, STAR_JOB))
+    return store.read_table_set(spark, folder, store.list_tables(spark, folder),
+                                done["schemas"], done["rows"])
 
 
 def load_star(spark: SparkSession, source_dir: str, rebuild: bool = False,
@@ -204,15 +212,13 @@ def load_star(spark: SparkSession, source_dir: str, rebuild: bool = False,
     A load is reused when its manifest says it completed over the same source files
     (same sizes and modification times); otherwise it is rebuilt and republished.
     """
-    root = star_root(spark, source_dir)
+    root = job_dir(spark, source_dir, STAR_JOB)
     paths = [table_path(source_dir, name) for name in WAREHOUSE_SOURCES]
     stamp = store.fingerprint(spark, paths)
     with store.path_lock(root):
-        current = store.read_manifest(spark, root)
-        if (not rebuild and current and current.get("status") == "complete"
-                and current.get("sources") == stamp):
-            return StarTables(store.read_table_set(spark, root, domain.PUBLISH_ORDER,
-                                                  current.get("schemas")), current.get("rows"))
+        current = None if rebuild else published_star(spark, root, stamp)
+        if current is not None:
+            return current
         src = read_tables(spark, source_dir, WAREHOUSE_SOURCES)
         return publish_star(spark, src, root, load_time, manifest={"sources": stamp})
 

@@ -69,9 +69,8 @@ def repair_warehouse(spark: SparkSession, root: str,
                      load_time: dt.datetime | None = None) -> DataFrame:
     """Add missing -1 members and fill NULL decades in the star published under ``root``.
 
-    Only changed tables are rewritten.  A changed table is first checkpointed (lineage
-    cut away from its own files) and then overwritten in place.  Running it twice
-    changes nothing the second time.
+    Only changed tables are rewritten, and each is complete before it takes the old one's
+    place.  Running it twice changes nothing the second time.
     """
     load_time = load_time or default_load_time()
     tables = store.read_table_set(spark, root, [t for t in domain.DIMENSIONS
@@ -81,12 +80,12 @@ def repair_warehouse(spark: SparkSession, root: str,
     for name, (dim, changed) in repaired.items():
         report.append((name, "add_unknown_member", changed))
         if changed:
-            store.write_table(dim.checkpoint(eager=True), root, name)
+            store.replace_table(dim, root, name)
     dates = store.read_table(spark, root, "dim_date")
     fixed, needs = audits.repair_decades(dates)
     n = int(dates.agg(needs).first()[0])
     if n:
-        store.write_table(fixed.checkpoint(eager=True), root, "dim_date")
+        store.replace_table(fixed, root, "dim_date")
     report.append(("dim_date", "fill_decade", n))
     return spark.createDataFrame(report, "table_name string, action string, rows_changed bigint")
 

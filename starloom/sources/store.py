@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 
@@ -40,6 +41,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_tables(spark: SparkSession, root: str) -> list[str]:
     """Names of the table folders under ``root`` (hidden and marker entries skipped)."""
     fs, hpath = _fs(spark, root)
@@ -64,6 +70,21 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite",
     return path
 
 
+def replace_table(df: DataFrame, root: str, name: str) -> None:
+    """Replace a written table by one that may be computed from it.
+
+    The new table is complete before the old one is set aside (under ``_replaced``, where it
+    stays), so a stop at any point leaves a whole copy.
+    """
+    spark, tag = df.sparkSession, uuid.uuid4().hex
+    new = write_table(df, f"{root}/_new", f"{name}-{tag}")
+    fs, table = _fs(spark, f"{root}/{name}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(path(f"{root}/_replaced"))
+    if not (fs.rename(table, path(f"{root}/_replaced/{name}-{tag}")) and fs.rename(path(new), table)):
+        raise OSError(f"could not replace {table}; the new table is in {new}")
+
+
 def write_tables(tables: Mapping[str, DataFrame], root: str, mode: str = "overwrite",
                  parallelism: int = 4) -> dict[str, str]:
     """Write independent tables as concurrent Spark jobs (one driver thread each).

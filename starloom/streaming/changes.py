@@ -2,13 +2,17 @@
 
 The change table is read as a stream; each micro-batch is sorted by arrival and applied
 to the dimension state left by the previous batch with the same rules as the batch job.
-State is written per batch (``state/batch=<id>``) and a pointer to the latest complete
-batch is written after it, so a replayed batch rewrites its own folder and a restart
-continues from the last committed state.  Rejected late changes are kept per batch too.
+Every attempt at a batch writes its state to a new folder, and a pointer to the latest
+complete state is written after it.  The pointer also names the state before, so when a batch
+is replayed after a stop it starts from there again and never writes what it reads.
+
+The changes already taken are kept with the state, and a change that is delivered again in a
+later batch is left out.  Rejected late changes are kept per batch too.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,42 +20,46 @@ from pyspark.sql import functions as F
 
 from starloom.operators import scd
 from starloom.sources import store
-from starloom.sources.tables import declared_schema
+from starloom.streaming.listings import read_table_stream
 
 POINTER = "_current"
-
-
-def read_change_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(declared_schema("manufacturer_changes"))
-            .option("pathGlobFilter", "manufacturer_changes*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+_SAME_CHANGE = ["manufacturer_id", "effective_from", *scd.SCD2_STATE]
 
 
 def current_state(spark: SparkSession, target: str) -> DataFrame | None:
+    """The dimension after the latest complete batch."""
     pointer = store.read_manifest(spark, f"{target}/{POINTER}")
-    if not pointer:
-        return None
-    return spark.read.parquet(pointer["path"])
+    return spark.read.parquet(f"{pointer['path']}/dimension") if pointer else None
+
+
+def apply_batch(spark: SparkSession, states: DataFrame, batch_id: int, initial: DataFrame, target: str) -> None:
+    """Apply one batch of conformed changes to the state under ``target``."""
+    pointer = store.read_manifest(spark, f"{target}/{POINTER}") or {}
+    replayed = pointer.get("batch") == batch_id
+    before = pointer.get("previous") if replayed else pointer.get("path")
+    dim, taken = initial, None
+    if before:
+        dim = spark.read.parquet(f"{before}/dimension")
+        taken = spark.read.parquet(f"{before}/changes")
+        again = [states[c].eqNullSafe(taken[c]) for c in _SAME_CHANGE]
+        states = states.join(taken, again, "left_anti")
+    path = f"{target}/state/{batch_id}-{uuid.uuid4().hex}"
+    new_dim, rejected = scd.scd2_apply(dim, states)
+    new_dim.write.parquet(f"{path}/dimension")
+    new = states.select(*_SAME_CHANGE).distinct()
+    (taken.unionByName(new) if taken is not None else new).write.parquet(f"{path}/changes")
+    rejected.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
+        f"{target}/rejected/batch={batch_id}")
+    store.write_manifest(spark, f"{target}/{POINTER}", {"path": path, "batch": batch_id, "previous": before})
 
 
 def apply_change_stream(spark: SparkSession, source_dir: str, initial: DataFrame,
-                        lookups: Mapping[str, DataFrame], target: str, checkpoint: str,
-                        files_per_batch: int = 1) -> None:
+                        lookups: Mapping[str, DataFrame], target: str, checkpoint: str) -> None:
     """Fold every arriving batch of changes into the dimension kept under ``target``."""
-    changes = read_change_stream(spark, source_dir, files_per_batch)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        state = current_state(spark, target)
-        dim = initial if state is None else state
         states = scd.manufacturer_change_states(batch, lookups["country"], lookups["world_region"])
-        new_dim, rejected = scd.scd2_apply(dim, states)
-        path = f"{target}/state/batch={batch_id}"
-        new_dim.write.mode("overwrite").parquet(path)
-        rejected.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{target}/rejected/batch={batch_id}")
-        store.write_manifest(spark, f"{target}/{POINTER}", {"path": path, "batch": batch_id})
-
-    query = (changes.writeStream.foreachBatch(write_batch)
+        apply_batch(spark, states, batch_id, initial, target)
+
+    query = (read_table_stream(spark, source_dir, "manufacturer_changes").writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -12,15 +12,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators import clean
+from starloom.sources import store
 from starloom.sources.tables import declared_schema
 
 
-def read_listing_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw listing table as a stream with its declared schema."""
-    return (spark.readStream.schema(declared_schema("car_listings"))
-            .option("pathGlobFilter", "car_listings*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+# Setting: bytes of input files that one micro-batch takes at most (one file at least).
+BATCH_BYTES_CONF = "starloom.stream.batch.bytes"
+BATCH_BYTES_DEFAULT = str(4 << 30)
+
+
+def read_table_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A source table as a stream with its declared schema.
+
+    The table may be a folder of part files, or one or more files whose names begin with its
+    own.  ``starloom.stream.batch.bytes`` bounds a micro-batch.
+    """
+    reader = (spark.readStream.schema(declared_schema(table))
+              .option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_CONF, BATCH_BYTES_DEFAULT)))
+    folder = f"{source_dir}/{table}.parquet"
+    if store.is_folder(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(source_dir)
 
 
 def _complete(df: DataFrame) -> F.Column:
@@ -34,13 +46,12 @@ def _complete(df: DataFrame) -> F.Column:
     return keep
 
 
-def ingest_listings(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                    files_per_batch: int = 1) -> None:
+def ingest_listings(spark: SparkSession, source_dir: str, target: str, checkpoint: str) -> None:
     """Clean each arriving row as the batch preparation does and append it to
     ``target/processed``; incomplete rows go to ``target/rejected``.  Runs until all
     available input is processed."""
     cleaned = clean.canonicalize_values(clean.clean_whitespace(
-        read_listing_stream(spark, source_dir, files_per_batch)))
+        read_table_stream(spark, source_dir, "car_listings")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         keep = _complete(batch)
@@ -61,14 +72,13 @@ def processed_listings(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/processed").drop("batch")
 
 
-def running_market_share(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                         files_per_batch: int = 1) -> None:
+def running_market_share(spark: SparkSession, source_dir: str, target: str, checkpoint: str) -> None:
     """Keep per-manufacturer count, price sum, minimum and maximum over the cleaned stream.
 
     The aggregation state lives in the checkpoint; each micro-batch rewrites the complete
     result table, so readers always see whole, current figures.
     """
-    cleaned = clean.prepare_listings(read_listing_stream(spark, source_dir, files_per_batch))
+    cleaned = clean.prepare_listings(read_table_stream(spark, source_dir, "car_listings"))
     agg = cleaned.groupBy("manufacturer").agg(
         F.count(F.lit(1)).alias("car_count"), F.sum(F.col("price").cast("bigint")).alias("price_sum"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"))

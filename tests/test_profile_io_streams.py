@@ -76,6 +76,7 @@ def test_fallback_when_primary_fails(spark, scratch):
         if name == "fact_car_sales":
             raise OSError("primary store refused the table")  # made-up failure for the test
         df.write.mode("overwrite").parquet(f"{scratch}/primary/{name}")
+        return df
 
     out = publish.publish_with_fallback(spark, tables, primary, lambda: calls.append("retire"),
                                         f"{scratch}/fallback")
@@ -116,7 +117,7 @@ def test_stream_market_share_matches_batch(spark, odd_dir, scratch):
                              stream_listings.market_share_result(spark, target).collect())) == 100
 
 
-def test_stream_resumes_over_several_files(spark, odd_dir, scratch):
+def test_stream_resumes_over_several_files(spark, odd_dir, scratch, monkeypatch):
     import glob
     import os
     import shutil
@@ -132,6 +133,7 @@ def test_stream_resumes_over_several_files(spark, odd_dir, scratch):
     for i, part in enumerate(parts[:2]):
         shutil.copy(part, f"{source}/car_listings-{i}.parquet")
     target, ck = f"{scratch}/resume", f"{scratch}/resume_ck"
+    monkeypatch.setattr(stream_listings, "BATCH_BYTES_DEFAULT", "1")  # one file per micro-batch
     stream_listings.ingest_listings(spark, source, target, ck)
     first = stream_listings.processed_listings(spark, target).count()
     shutil.copy(parts[2], f"{source}/car_listings-2.parquet")
