@@ -71,7 +71,7 @@ def collapse(found: list[Stretch]) -> tuple[list[Stretch], list[tuple]]:
     repeats = []
     for stretch in found:
         other = kept.setdefault(stretch[3], stretch)
-        if other is not stretch:
+        if other[:3] != stretch[:3]:  # else it is the same place of a document that occurs twice
             if stretch[:3] < other[:3]:
                 kept[stretch[3]], stretch = stretch, other
             repeats.append((*stretch[:3], stretch[2] + len(stretch[3])))
@@ -235,7 +235,7 @@ def _ordered(docs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Byte spans of ``docs`` that repeat earlier text: ``id``, ``tie``, ``start``, ``end``."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, input_bytes(docs) // BUCKET_BYTES)
+    buckets = max(partitions, (input_bytes(docs) or 0) // BUCKET_BYTES)
     dealt = (_ordered(docs).select("id", "tie", "text").where(F.octet_length("text") >= length)
              .mapInPandas(_deal(length, buckets), "bucket int, data binary"))
     return (dealt.withColumn("spread", F.when(F.col("bucket") == -1, F.xxhash64("data")).otherwise(F.col("bucket")))
