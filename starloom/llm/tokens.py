@@ -18,7 +18,7 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_REMEMBERED = 700_000
+WORDS_REMEMBERED = 200_000
 # White space runs; and four separators that Python counts as white space but the tokenizers do not.
 _UNSAFE = re.compile(r"\s\s|^\s|\s$|[\x1c-\x1f]")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
