@@ -12,15 +12,17 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_REMEMBERED = 200_000
-# White space runs; and four separators that Python counts as white space but the tokenizers do not.
-_UNSAFE = re.compile(r"\s\s|^\s|\s$|[\x1c-\x1f]")
+WORDS_REMEMBERED = 300_000
+# Separators that Python counts as white space but the tokenizers do not.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_MARKS = frozenset(".,;:!?)")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Letters, then perhaps anything that starts with an ASCII digit or mark other than an apostrophe.
 _WORD = re.compile(f"([{_LETTERS}]+)([!-&(-@\\[-`{{-~].*)?", re.DOTALL)
@@ -43,20 +45,49 @@ def _byte_letters() -> dict[int, str]:
 _WRITTEN = _byte_letters()
 
 
+def _single_spaced(text: str) -> bool:
+    """Whether white space stands alone everywhere, and only between words."""
+    return len(" ".join(text.split())) == len(text) and not any(c in text for c in _SEPARATORS)
+
+
 class _Memory(dict):
-    """Ids by word; ``encode`` supplies what is missing."""
+    """Ids by word; ``encode`` supplies what is missing.
+
+    When half of ``WORDS_REMEMBERED`` are held they become the older half, which is forgotten at
+    the next such turn.  Words looked up in between move on, so common words stay.
+    """
 
     def __init__(self, encode):
         super().__init__()
         self._encode = encode
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORDS_REMEMBERED:
+        found = self._older.get(word)
+        if found is None:
+            found = self._encode(word)
+        if len(self) >= WORDS_REMEMBERED // 2:
+            self._older = dict(self)
             self.clear()
-        found = self[word] = self._encode(word)
+        self[word] = found
         return found
 
 
+class _Words(_Memory):
+    """Ids of words as they stand in a text; a word with one mark behind it is put together."""
+
+    def __init__(self, encode, marks: dict[str, bytes]):
+        super().__init__(encode)
+        self._marks = marks
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1] in _MARKS:
+            letters = word[:-1]
+            if letters.isascii() and letters.isalpha():
+                return self[letters] + self._marks[word[-1]]
+        return super().__missing__(word)
+
+
 class WordEncoder:
     """Encodes texts to ids (unsigned 32-bit), without special tokens."""
 
@@ -67,10 +98,9 @@ class WordEncoder:
         self._merge = self._tokenizer.model.tokenize
         # A vocabulary without a normalizer keeps case and spells the space before a word.
         self._keeps_space = self._tokenizer.normalizer is None
-        self._letters = _Memory(self._encode_letters)
         self._marks = _Memory(self.encode_whole)
-        self._words = _Memory(lambda word: self._encode_word(word, " "))
-        self._firsts = _Memory(lambda word: self._encode_word(word, ""))
+        self._words = _Words(lambda word: self._encode_word(word, " "), self._marks)
+        self._firsts = _Words(lambda word: self._encode_word(word, ""), self._marks)
         self._line_end = self.encode_whole("\n")
 
     def encode_whole(self, text: str) -> bytes:
@@ -79,12 +109,13 @@ class WordEncoder:
     def _encode_letters(self, letters: str) -> bytes:
         """Ids of letters alone, with the space before them if there is one."""
         spelled = letters if self._keeps_space else letters.lower()
-        return np.array([t.id for t in self._merge(spelled.translate(_WRITTEN))], "<u4").tobytes()
+        ids = [t.id for t in self._merge(spelled.translate(_WRITTEN))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_word(self, word: str, space: str) -> bytes:
         """Ids of a word that follows a space, or begins a line."""
         if match := _WORD.fullmatch(word):
-            letters = self._letters[space + match[1] if self._keeps_space else match[1].lower()]
+            letters = self._encode_letters(space + match[1] if self._keeps_space else match[1])
             return letters + self._marks[match[2]] if match[2] else letters
         return self.encode_whole(space + word)
 
@@ -92,7 +123,7 @@ class WordEncoder:
         """The ids of each text in turn; a null text has none."""
         word_ids, first_ids = self._words.__getitem__, self._firsts
         for text in texts:
-            if not text or _UNSAFE.search(text):
+            if not text or not _single_spaced(text):
                 yield np.frombuffer(self.encode_whole(text or ""), "<u4")
                 continue
             parts: list[bytes] = []
