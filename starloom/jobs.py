@@ -129,6 +129,21 @@ def olap_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     return olap.olap_pivot(load_star(spark, source_dir))
 
 
+def manufacturer_fuel_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Manufacturer by fuel matrix of mean price."""
+    return olap.manufacturer_fuel_matrix(load_star(spark, source_dir))
+
+
+def slice_any_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All labels and measures of the BMW listings."""
+    return olap.slice_any_dimension(load_star(spark, source_dir))
+
+
+def engine_class_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year: listings and prices of petrol cars with a medium engine, 2015 to 2020."""
+    return olap.engine_class_trend(load_star(spark, source_dir))
+
+
 def year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year: decade, listings, mean price and its change from the year before."""
     return olap.year_over_year(load_star(spark, source_dir))

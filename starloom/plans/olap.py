@@ -105,6 +105,56 @@ def olap_pivot(star: Star, fuels: Sequence[str] = PIVOT_FUELS) -> DataFrame:
     return f.groupBy(F.col("date__year").alias("year")).agg(*aggs).orderBy("year")
 
 
+def manufacturer_fuel_matrix(star: Star, fuels: Sequence[str] = PIVOT_FUELS) -> DataFrame:
+    """Manufacturer by fuel matrix of mean price; a missing cell is NULL.  Other fuels count in
+    no column, but their manufacturer keeps its row."""
+    f = fact_with(star, "dim_manufacturer", "dim_fuel")
+    cells = [F.avg(F.when(F.col("fuel__type") == fuel, F.col("price"))).alias(f"{fuel.lower()}_avg_price")
+             for fuel in fuels]
+    name = F.coalesce("manufacturer__name", F.lit(domain.UNKNOWN))
+    return f.groupBy(name.alias("manufacturer")).agg(*cells)
+
+
+# Labels a slice can be taken on, and the dimension column that holds each.
+SLICE_LABELS = {
+    "manufacturer": "manufacturer__name", "country": "manufacturer__country",
+    "region": "manufacturer__region", "model": "vehicle__model_name",
+    "transmission": "transmission__type", "fuel_type": "fuel__type", "year": "date__year",
+    "decade": "date__decade", "mileage_category": "mileage_category__mileage_category",
+    "engine_size_class": "engine_size_class__engine_size_class",
+    "age_category": "age_category__age_category",
+}
+
+
+def slice_any_dimension(star: Star, attribute: str = "manufacturer", value: str | int = "BMW") -> DataFrame:
+    """Fact rows, with all labels and measures, whose ``attribute`` has the given value.
+
+    Text compares conformed on both sides, the year as a number.  Rows without a member carry
+    the label 'Unknown' (year -1), which can be sliced on too.
+    """
+    if attribute not in SLICE_LABELS:
+        raise ValueError(f"unknown attribute {attribute}; one of {', '.join(SLICE_LABELS)}")
+    f = fact_with(star, "dim_manufacturer", "dim_vehicle", "dim_transmission", "dim_fuel", "dim_date",
+                  "dim_mileage_category", "dim_engine_size_class", "dim_age_category")
+    labels = {name: F.coalesce(F.col(column), F.lit(-1 if name == "year" else domain.UNKNOWN))
+              for name, column in SLICE_LABELS.items()}
+    wanted = (labels["year"] == int(value) if attribute == "year"
+              else conform(labels[attribute]) == conform(F.lit(value)))
+    return f.where(wanted).select(*[c.alias(name) for name, c in labels.items()],
+                                  "price", "mileage", "tax", "mpg", "engine_size", "age")
+
+
+def engine_class_trend(star: Star, fuel: str = "Petrol", engine_class: str = "Medium",
+                       years: tuple[int, int] = (2015, 2020)) -> DataFrame:
+    """Listings and prices per year of one fuel and engine size class, both years included."""
+    f = fact_with(star, "dim_fuel", "dim_date", "dim_engine_size_class")
+    keep = ((conform("fuel__type") == conform(F.lit(fuel)))
+            & (conform("engine_size_class__engine_size_class") == conform(F.lit(engine_class)))
+            & F.col("date__year").between(*years))
+    return f.where(keep).groupBy(F.col("date__year").alias("year")).agg(
+        _count(), _avg_price(), F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+
+
 def _yearly(star: Star) -> DataFrame:
     f = fact_with(star, "dim_date").where(F.col("date__year") != -1)
     return f.groupBy(F.col("date__year").alias("year"),

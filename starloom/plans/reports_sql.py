@@ -321,6 +321,28 @@ FROM lf WHERE maker_region = 'Europe' AND maker_country = 'Germany' GROUP BY 2""
 OLAP_SLICE_SQL = _labelled("""
 SELECT manufacturer, year, price, mileage FROM lf WHERE maker_country = 'Germany'""")
 
+MANUFACTURER_FUEL_MATRIX_SQL = _with("""
+SELECT manufacturer,
+       avg(price) FILTER (WHERE fuel = 'Petrol') AS petrol_avg_price,
+       avg(price) FILTER (WHERE fuel = 'Diesel') AS diesel_avg_price,
+       avg(price) FILTER (WHERE fuel = 'Hybrid') AS hybrid_avg_price,
+       avg(price) FILTER (WHERE fuel = 'Electric') AS electric_avg_price,
+       avg(price) FILTER (WHERE fuel = 'Other') AS other_avg_price
+FROM fact GROUP BY manufacturer""")
+
+SLICE_ANY_DIMENSION_SQL = _labelled("""
+SELECT manufacturer, maker_country AS country, maker_region AS region,
+       coalesce(vehicle_model, 'Unknown') AS model, transmission, fuel AS fuel_type,
+       coalesce(year, -1) AS year, coalesce(decade, 'Unknown') AS decade, mileage_category,
+       engine_size_class, age_category, price, mileage, tax, mpg, engine_size, age
+FROM lf WHERE manufacturer = 'Bmw'""")
+
+ENGINE_CLASS_TREND_SQL = _labelled("""
+SELECT year, count(*) AS car_count, avg(price) AS avg_price, min(price) AS min_price,
+       max(price) AS max_price
+FROM lf WHERE fuel = 'Petrol' AND engine_size_class = 'Medium' AND year BETWEEN 2015 AND 2020
+GROUP BY year""")
+
 PRICE_TREND_FORECAST_SQL = _with("""
 , pts AS (SELECT year, avg(price) AS avg_price FROM fact WHERE year IS NOT NULL GROUP BY year)
 , fit AS (SELECT regr_slope(avg_price, year) AS slope, regr_intercept(avg_price, year) AS icpt,

@@ -6,7 +6,7 @@ import pytest
 
 from sqlcheck import duck, same_rows
 from starloom import jobs
-from starloom.plans import listings_sql, members_sql, reports_sql
+from starloom.plans import listings_sql, members_sql, olap, reports_sql
 
 CASES = [
     ("market_share", jobs.market_share, reports_sql.MARKET_SHARE_SQL, True),
@@ -38,6 +38,9 @@ CASES = [
     ("price_factor_effects", jobs.price_factor_effects, reports_sql.PRICE_FACTOR_EFFECTS_SQL, False),
     ("olap_roll_up", jobs.olap_roll_up, reports_sql.OLAP_ROLL_UP_SQL, False),
     ("olap_drill_down", jobs.olap_drill_down, reports_sql.OLAP_DRILL_DOWN_SQL, False),
+    ("manufacturer_fuel_matrix", jobs.manufacturer_fuel_matrix, reports_sql.MANUFACTURER_FUEL_MATRIX_SQL, False),
+    ("slice_any_dimension", jobs.slice_any_dimension, reports_sql.SLICE_ANY_DIMENSION_SQL, False),
+    ("engine_class_trend", jobs.engine_class_trend, reports_sql.ENGINE_CLASS_TREND_SQL, False),
     ("olap_slice", jobs.olap_slice, reports_sql.OLAP_SLICE_SQL, False),
     ("price_trend_forecast", jobs.price_trend_forecast, reports_sql.PRICE_TREND_FORECAST_SQL, True),
     ("correlation_matrix", jobs.correlation_matrix, reports_sql.CORRELATION_MATRIX_SQL, False),
@@ -95,6 +98,17 @@ def test_query_matches_its_sql(spark, data_root, folder, name, job, sql, ordered
     same_rows(got, want, ordered=ordered)
 
 
+@pytest.mark.parametrize("attribute", ["region", "year", "decade", "age_category"])
+def test_slices_over_all_values_hold_every_row_once(spark, data_root, attribute):
+    star = jobs.load_star(spark, f"{data_root}/odd")
+    column = {"region": ("dim_manufacturer", "region"), "year": ("dim_date", "year"),
+              "decade": ("dim_date", "decade"), "age_category": ("dim_age_category", "age_category")}[attribute]
+    values = {r[0] for r in star[column[0]].select(column[1]).distinct().collect()}
+    values = {v for v in values if v is not None} | {-1 if attribute == "year" else "Unknown"}
+    slices = [olap.slice_any_dimension(star, attribute, v).count() for v in values]
+    assert sum(slices) == star["fact_car_sales"].count()
+
+
 def test_brand_tiers_threshold_is_exclusive(spark, small_dir):
     from starloom.plans import reports
     from starloom.plans.star import load_star
