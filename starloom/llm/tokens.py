@@ -1,25 +1,26 @@
-"""Token ids from a tokenizer file, with a bounded memory of words already encoded.
+"""Token ids from a tokenizer file, with every different word encoded once for many texts.
 
 Both kinds of vocabulary used here split a text before merging, never merge across the start
 of white space, and keep letters apart from the punctuation after them.  So texts are cut at
-single spaces and line ends, and the ids of each different word are looked up.  A new word is encoded by the
-``tokenizers`` library: plain letters go straight to its merging model, anything else through
-the whole tokenizer.  Texts with runs of white space, where a cut could change the result, are
-encoded whole.
+single spaces and line ends, and the different words of a few megabytes of text are encoded by
+the ``tokenizers`` library: plain letters go straight to its merging model, anything else
+through the whole tokenizer.  Texts with runs of white space, where a cut could change the
+result, are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import struct
 from collections.abc import Iterable
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-WORDS_REMEMBERED = 300_000
+TEXT_AT_ONCE = 16 << 20  # characters whose words are looked up together
 # Separators that Python counts as white space but the tokenizers do not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _MARKS = frozenset(".,;:!?)")
@@ -43,6 +44,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 _WRITTEN = _byte_letters()
+_SPACE = _WRITTEN[ord(" ")]
 
 
 def _single_spaced(text: str) -> bool:
@@ -50,44 +52,6 @@ def _single_spaced(text: str) -> bool:
     return len(" ".join(text.split())) == len(text) and not any(c in text for c in _SEPARATORS)
 
 
-class _Memory(dict):
-    """Ids by word; ``encode`` supplies what is missing.
-
-    When half of ``WORDS_REMEMBERED`` are held they become the older half, which is forgotten at
-    the next such turn.  Words looked up in between move on, so common words stay.
-    """
-
-    def __init__(self, encode):
-        super().__init__()
-        self._encode = encode
-        self._older: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        found = self._older.get(word)
-        if found is None:
-            found = self._encode(word)
-        if len(self) >= WORDS_REMEMBERED // 2:
-            self._older = dict(self)
-            self.clear()
-        self[word] = found
-        return found
-
-
-class _Words(_Memory):
-    """Ids of words as they stand in a text; a word with one mark behind it is put together."""
-
-    def __init__(self, encode, marks: dict[str, bytes]):
-        super().__init__(encode)
-        self._marks = marks
-
-    def __missing__(self, word: str) -> bytes:
-        if word[-1] in _MARKS:
-            letters = word[:-1]
-            if letters.isascii() and letters.isalpha():
-                return self[letters] + self._marks[word[-1]]
-        return super().__missing__(word)
-
-
 class WordEncoder:
     """Encodes texts to ids (unsigned 32-bit), without special tokens."""
 
@@ -98,44 +62,84 @@ class WordEncoder:
         self._merge = self._tokenizer.model.tokenize
         # A vocabulary without a normalizer keeps case and spells the space before a word.
         self._keeps_space = self._tokenizer.normalizer is None
-        self._marks = _Memory(self.encode_whole)
-        self._words = _Words(lambda word: self._encode_word(word, " "), self._marks)
-        self._firsts = _Words(lambda word: self._encode_word(word, ""), self._marks)
-        self._line_end = self.encode_whole("\n")
-
-    def encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _encode_letters(self, letters: str) -> bytes:
-        """Ids of letters alone, with the space before them if there is one."""
-        spelled = letters if self._keeps_space else letters.lower()
-        ids = [t.id for t in self._merge(spelled.translate(_WRITTEN))]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _encode_word(self, word: str, space: str) -> bytes:
-        """Ids of a word that follows a space, or begins a line."""
-        if match := _WORD.fullmatch(word):
-            letters = self._encode_letters(space + match[1] if self._keeps_space else match[1])
-            return letters + self._marks[match[2]] if match[2] else letters
-        return self.encode_whole(space + word)
+        self._encode_rest = lru_cache(1_000)(self.encode_whole)
+
+    def encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_words(self, words: list[str], space: str) -> tuple[list[int], list[int]]:
+        """Ids of words that follow a space, or that begin a line if ``space`` is empty, and
+        the number of ids of each."""
+        merge, keeps_space = self._merge, self._keeps_space
+        before = _SPACE if space and keeps_space else ""
+        ids: list[int] = []
+        sizes: list[int] = []
+        for word in words:
+            letters, rest = (word[:-1], word[-1]) if word[-1] in _MARKS else (word, "")
+            plain = letters.isascii() and letters.isalpha()
+            if not plain and (match := _WORD.fullmatch(word)):
+                letters, rest = match.groups("")
+            if plain or match:
+                spelled = letters if keeps_space else letters.lower()
+                own = [token.id for token in merge(before + (spelled if plain else spelled.translate(_WRITTEN)))]
+                if rest:
+                    own += self._encode_rest(rest)
+            else:
+                own = self.encode_whole(space + word)
+            ids += own
+            sizes.append(len(own))
+        return ids, sizes
 
     def encode(self, texts: Iterable[str | None]) -> Iterable[np.ndarray]:
         """The ids of each text in turn; a null text has none."""
-        word_ids, first_ids = self._words.__getitem__, self._firsts
+        held: list[str] = []
+        size = 0
         for text in texts:
-            if not text or not _single_spaced(text):
-                yield np.frombuffer(self.encode_whole(text or ""), "<u4")
-                continue
-            parts: list[bytes] = []
-            for line in text.split("\n"):
-                first, *words = line.split(" ")
-                parts.append(first_ids[first])
-                parts.extend(map(word_ids, words))
-                parts.append(self._line_end)
-            yield np.frombuffer(b"".join(parts[:-1]), "<u4")
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= TEXT_AT_ONCE:
+                yield from self._encode_together(held)
+                held, size = [], 0
+        yield from self._encode_together(held)
+
+    def _encode_together(self, texts: list[str]) -> Iterable[np.ndarray]:
+        single = [bool(text) and _single_spaced(text) for text in texts]
+        by_words = iter(self._encode_by_words([text for text, own in zip(texts, single) if own]))
+        for text, own in zip(texts, single):
+            yield next(by_words) if own else np.array(self.encode_whole(text), "<u4")
+
+    def _encode_by_words(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of single-spaced texts; a word is looked up once, however often they hold it."""
+        if not texts:
+            return []
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts), "\n", " \n "), " ")
+        words = split.flatten().dictionary_encode()
+        places, distinct = words.indices.to_numpy(), words.dictionary.to_pylist()
+        text_starts = split.offsets.to_numpy()
+        # Words that begin a text or a line have no space before them, and entries of their own.
+        begins = text_starts[:-1]
+        line_end = distinct.index("\n") if "\n" in distinct else None
+        if line_end is not None:
+            begins = np.union1d(begins, np.flatnonzero(places == line_end) + 1)
+        first, own = np.unique(places[begins], return_inverse=True)
+        places = places.copy()
+        places[begins] = len(distinct) + own
+        if line_end is not None:  # a line end has no space before it either
+            places[places == line_end] = len(distinct) + len(first)
+            first = np.append(first, line_end)
+
+        ids, sizes = self._encode_words(distinct, " ")
+        first_ids, first_sizes = self._encode_words([distinct[i] for i in first], "")
+        ids, sizes = np.array(ids + first_ids, "<u4"), np.array(sizes + first_sizes, np.int32)
+        starts = np.cumsum(sizes, dtype=np.int32) - sizes
+        taken = sizes[places]
+        ends = np.concatenate([[0], np.cumsum(taken, dtype=np.int32)]).astype(np.int32)
+        source = np.repeat(starts[places] - ends[:-1], taken)
+        source += np.arange(len(source), dtype=np.int32)
+        return np.split(ids[source], ends[text_starts[1:-1]])
 
 
 @cache
 def encoder(path: str) -> WordEncoder:
-    """One encoder per process and file, so that later tasks find its words encoded."""
+    """One encoder per process and file, which is read once."""
     return WordEncoder(path)

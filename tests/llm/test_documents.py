@@ -212,7 +212,7 @@ def test_encoder_equals_the_library():
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = WordEncoder(tokenizer_path(name))
         texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 14))) for _ in range(3000)]
-        assert [x.tobytes() for x in encoder.encode(texts)] == [encoder.encode_whole(t) for t in texts]
+        assert [x.tolist() for x in encoder.encode(texts)] == [encoder.encode_whole(t) for t in texts]
         assert [len(x) for x in encoder.encode([None, ""])] == [0, 0]
 
 
@@ -235,7 +235,7 @@ def test_token_files_read_back(docs, rows, empty, scratch, spark):
     token_files.write_token_files(docs, f"{scratch}/tokens")
     found = token_files.read_token_files(spark, f"{scratch}/tokens").orderBy("start").collect()
     encoder = WordEncoder(tokenizer_path("byte_bpe_50k.json"))
-    want = collections.Counter((r[0], encoder.encode_whole(r[1] or "") + bytes(4)) for r in rows)
+    want = collections.Counter((r[0], np.array([*encoder.encode_whole(r[1] or ""), 0], "<u4").tobytes()) for r in rows)
     assert collections.Counter((r.doc_id, bytes(r.ids)) for r in found) == want
     assert [r.doc_id or -1 for r in found] == sorted(r[0] or -1 for r in rows)
     assert [r.start for r in found] == np.cumsum([0, *(len(r.ids) // 4 for r in found)])[:-1].tolist()
@@ -261,7 +261,7 @@ def test_packing_places_every_token_once(docs, rows, empty):
     encoder = WordEncoder(tokenizer_path("word_bpe_49k.json"))
     want = collections.Counter()
     for r in rows:
-        data = encoder.encode_whole(r[1] or "") + bytes(4)
+        data = np.array([*encoder.encode_whole(r[1] or ""), 0], "<u4").tobytes()
         for i in range(0, len(data), 256):
             want[r[0], i // 256, i // 4, zlib.crc32(data[i:i + 256])] += 1
     assert collections.Counter((r.doc_id, r.piece, r.start, r.ids_crc32) for r in found) == want
