@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import cache, lru_cache
 
@@ -20,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-TEXT_AT_ONCE = 16 << 20  # characters whose words are looked up together
+TEXT_AT_ONCE = 6 << 20  # characters whose words are looked up together
 # Separators that Python counts as white space but the tokenizers do not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _MARKS = frozenset(".,;:!?)")
@@ -67,13 +68,12 @@ class WordEncoder:
     def encode_whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str], space: str) -> tuple[list[int], list[int]]:
+    def _encode_words(self, words: list[str], space: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words that follow a space, or that begin a line if ``space`` is empty, and
         the number of ids of each."""
         merge, keeps_space = self._merge, self._keeps_space
         before = _SPACE if space and keeps_space else ""
-        ids: list[int] = []
-        sizes: list[int] = []
+        ids, sizes = array("I"), array("i")
         for word in words:
             letters, rest = (word[:-1], word[-1]) if word[-1] in _MARKS else (word, "")
             plain = letters.isascii() and letters.isalpha()
@@ -86,9 +86,9 @@ class WordEncoder:
                     own += self._encode_rest(rest)
             else:
                 own = self.encode_whole(space + word)
-            ids += own
+            ids.extend(own)
             sizes.append(len(own))
-        return ids, sizes
+        return np.frombuffer(ids, np.uint32), np.frombuffer(sizes, np.int32)
 
     def encode(self, texts: Iterable[str | None]) -> Iterable[np.ndarray]:
         """The ids of each text in turn; a null text has none."""
@@ -112,9 +112,12 @@ class WordEncoder:
         """Ids of single-spaced texts; a word is looked up once, however often they hold it."""
         if not texts:
             return []
-        split = pc.split_pattern(pc.replace_substring(pa.array(texts), "\n", " \n "), " ")
+        whole = pa.array(texts)
+        if not self._keeps_space:  # such a vocabulary has no capitals, so fewer words differ
+            whole = pc.ascii_lower(whole)
+        split = pc.split_pattern(pc.replace_substring(whole, "\n", " \n "), " ")
         words = split.flatten().dictionary_encode()
-        places, distinct = words.indices.to_numpy(), words.dictionary.to_pylist()
+        places, distinct = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
         text_starts = split.offsets.to_numpy()
         # Words that begin a text or a line have no space before them, and entries of their own.
         begins = text_starts[:-1]
@@ -130,7 +133,7 @@ class WordEncoder:
 
         ids, sizes = self._encode_words(distinct, " ")
         first_ids, first_sizes = self._encode_words([distinct[i] for i in first], "")
-        ids, sizes = np.array(ids + first_ids, "<u4"), np.array(sizes + first_sizes, np.int32)
+        ids, sizes = np.concatenate([ids, first_ids]), np.concatenate([sizes, first_sizes])
         starts = np.cumsum(sizes, dtype=np.int32) - sizes
         taken = sizes[places]
         ends = np.concatenate([[0], np.cumsum(taken, dtype=np.int32)]).astype(np.int32)
