@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 TEXT_AT_ONCE = 6 << 20  # characters whose words are looked up together
 # Separators that Python counts as white space but the tokenizers do not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
+_RARE_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
 _MARKS = frozenset(".,;:!?)")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Letters, then perhaps anything that starts with an ASCII digit or mark other than an apostrophe.
@@ -50,6 +51,8 @@ _SPACE = _WRITTEN[ord(" ")]
 
 def _single_spaced(text: str) -> bool:
     """Whether white space stands alone everywhere, and only between words."""
+    if not any(c in text for c in _RARE_SPACES):  # a few fast searches settle it
+        return not (text[:1] in " \n" or text[-1:] in " \n" or any(p in text for p in ("  ", " \n", "\n ", "\n\n")))
     return len(" ".join(text.split())) == len(text) and not any(c in text for c in _SEPARATORS)
 
 
