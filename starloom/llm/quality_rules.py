@@ -5,6 +5,10 @@ its language.  The references are the same histograms summed over all documents
 language.  A document is rejected when the Jensen-Shannon distance of either histogram from
 its reference exceeds a threshold; histograms with too few counts to judge are passed over.
 
+A document whose language is not given is compared with every language, each by its own word
+list, and judged by the nearest.  It counts towards the reference of the language whose words
+it holds most, so a table without any languages is judged as well.
+
 All measures are computed inside one row with built-in functions, once per document.  The
 small table of measures is checkpointed, and references and verdicts come from it alone.
 """
@@ -84,18 +88,25 @@ def _class_counts(text: Column) -> Column:
         F.length(text) - F.aggregate(c, F.lit(0.0), lambda a, b: a + b))))
 
 
+def _list_number(lang: Column) -> Column:
+    """Place of the language's word list in ``COMMON_WORDS``, from 1."""
+    place = F.array_position(F.array(*map(F.lit, COMMON_WORDS)), lang)
+    return F.when(place > 0, place).otherwise(len(COMMON_WORDS)).cast("int")
+
+
 def _common_counts(words: Column, lang: Column) -> Column:
-    lists = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
-    known = F.coalesce(F.element_at(lists, lang), F.element_at(lists, F.lit("")))
-    return _once(known, lambda listed: _once(
-        F.filter(F.transform(words, F.lower), lambda w: F.array_contains(listed, w)),
-        lambda found: F.transform(listed, lambda v: F.size(F.filter(found, lambda w: w == v)).cast("double"))))
+    """Counts by the language's word list, or by every list in turn if the language is null."""
+    lists = F.array(*[F.array(*map(F.lit, v)) for v in COMMON_WORDS.values()])
+    used = F.when(lang.isNull(), lists).otherwise(F.array(F.element_at(lists, _list_number(lang))))
+    return _once(F.transform(words, F.lower), lambda lowered: F.transform(used, lambda listed: _once(
+        F.filter(lowered, lambda w: F.array_contains(listed, w)),
+        lambda found: F.transform(listed, lambda v: F.size(F.filter(found, lambda w: w == v)).cast("double")))))
 
 
 def document_measures(docs: DataFrame) -> DataFrame:
     """Counts for every row of ``docs`` (``doc_id``, ``text``, ``lang``); null texts are empty."""
     rows = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
-    text, lang = F.col("text"), F.coalesce("lang", F.lit(""))
+    text, lang = F.col("text"), F.when(F.trim("lang") != "", F.col("lang"))
 
     def measures(words: Column) -> Column:
         return F.struct(
@@ -126,29 +137,53 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return _once(F.array(total(p), total(q)), distance)
 
 
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
+
+
+def _references(measured: DataFrame) -> DataFrame:
+    """Summed histograms of every language, with the number of its word list."""
+    own_lists = [k for k in COMMON_WORDS if k]
+    totals = F.transform(F.slice("common", 1, len(own_lists)), _total)
+    most = F.array_position(totals, F.array_max(totals)).cast("int")
+    likely = F.when(F.array_max(totals) > 0, F.element_at(F.array(*map(F.lit, own_lists)), most))
+    counted = measured.select(
+        F.coalesce("lang", likely).alias("lang"), "classes",
+        F.element_at("common", F.when(F.col("lang").isNull(), most).otherwise(1)).alias("common"))
+    sums = [F.sum(F.get("classes", F.lit(i))) for i in range(len(CHARACTER_CLASSES) + 1)]
+    words = [F.sum(F.get("common", F.lit(i))) for i in range(WORDS_KEPT)]
+    return counted.where("lang is not null").groupBy("lang").agg(F.struct(
+        _list_number(F.col("lang")).alias("list"), F.array(*sums).alias("classes"),
+        F.array(*words).alias("common")).alias("reference"))
+
+
 def quality_verdicts(docs: DataFrame, max_class_distance: float = MAX_CLASS_DISTANCE,
                      max_word_distance: float = MAX_WORD_DISTANCE) -> DataFrame:
     """Measures, distances and verdict for every row of ``docs``.
 
     ``base_failed`` marks texts under 50 words, or with over half their words in repeated
     three-word windows.  ``kept`` is false for those and for texts whose profile is too far
-    from their language's.  Rows without a language are compared with each other.
+    from their language's, or from every language's if theirs is not given.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     measured = document_measures(docs).checkpoint()
-    sums = [F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(len(CHARACTER_CLASSES) + 1)]
-    sums += [F.sum(F.get("common", F.lit(i))).alias(f"w{i}") for i in range(WORDS_KEPT)]
-    reference = measured.groupBy("lang").agg(*sums).select(
-        "lang", F.array(*[f"c{i}" for i in range(len(CHARACTER_CLASSES) + 1)]).alias("lang_classes"),
-        F.array(*[f"w{i}" for i in range(WORDS_KEPT)]).alias("lang_common"))
-    judged = measured.join(reference, "lang")
-    counted = F.aggregate("common", F.lit(0.0), lambda a, b: a + b)
-    characters = F.aggregate("classes", F.lit(0.0), lambda a, b: a + b)
-    judged = (judged
-              .withColumn("class_distance", F.when(characters >= LEAST_CHARACTERS,
-                                                   jensen_shannon(F.col("classes"), F.col("lang_classes"))))
-              .withColumn("word_distance", F.when(counted >= LEAST_COMMON_WORDS,
-                                                  jensen_shannon(F.col("common"), F.col("lang_common")))))
+    references = _references(measured)
+    every = references.agg(F.collect_list("reference").alias("every"))
+    judged = measured.join(references, "lang", "left").crossJoin(F.broadcast(every))
+    unknown = F.col("lang").isNull()
+    enough = _total(F.col("classes")) >= LEAST_CHARACTERS
+
+    def distances(reference: Column) -> Column:
+        common = F.element_at("common", F.when(unknown, reference["list"]).otherwise(1))
+        word = F.when(_total(common) >= LEAST_COMMON_WORDS, jensen_shannon(common, reference["common"]))
+        return _once(word, lambda d: F.struct(
+            d.isNull().alias("unjudged"), d.alias("word"),
+            F.when(enough, jensen_shannon(F.col("classes"), reference["classes"])).alias("class")))
+
+    # The smallest is the nearest by words, then by characters.
+    nearest = F.array_min(F.transform(F.when(unknown, F.col("every")).otherwise(F.array("reference")), distances))
+    judged = (judged.withColumn("nearest", nearest)
+              .withColumn("class_distance", F.col("nearest.class")).withColumn("word_distance", F.col("nearest.word")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     far = (F.coalesce(F.col("class_distance") > max_class_distance, F.lit(False))
            | F.coalesce(F.col("word_distance") > max_word_distance, F.lit(False)))

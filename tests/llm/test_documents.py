@@ -132,6 +132,21 @@ def test_profile_far_from_the_language_is_rejected(spark):
     assert [k for k, far in verdicts.items() if far] == [99]
 
 
+@pytest.mark.parametrize("labelled", [True, False])
+def test_texts_without_a_language_are_judged_by_the_nearest(spark, labelled):
+    rng = random.Random(4)
+    rows = []
+    for lang, n in (("en", 60), ("de", 6), ("fr", 6), ("es", 6)):
+        words = [*quality_rules.COMMON_WORDS[lang], *(f"{lang}wort{c}" for c in "abcdefghijkl")]
+        for i in range(n):
+            rows.append((len(rows), " ".join(rng.choices(words, k=150)), lang if labelled and i % 2 else None))
+    noisy = " ".join(w + "%%%#" for w in rows[0][1].split())
+    one_word = " ".join("the" if i % 2 else f"w{i}" for i in range(150))
+    rows += [(98, noisy, None), (99, one_word, None)]
+    found = quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r.doc_id for r in found.collect() if not r.kept) == [98, 99]
+
+
 def test_secrets_match_searching_the_whole_text():
     rng = random.Random(3)
     parts = ["password", "Token", "=", ":", " ", "'", "abc", "AKIA", "AKIAABCDEFGHIJKL0", "0123456789abcdef", "é", "İ",
