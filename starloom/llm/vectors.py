@@ -105,22 +105,23 @@ def _nearest_centre(centres: np.ndarray):
     return assign
 
 
-def _pairs_of_tiles(tiles: pd.DataFrame, centres: np.ndarray, threshold: float) -> pd.DataFrame:
-    """Pairs of tiles (each with itself too) that may hold a link."""
+def _pairs_of_tiles(tiles: pd.DataFrame, centres: np.ndarray, threshold: float):
+    """For numbers of tiles, their pairs with later tiles and themselves that may hold a link."""
     limit = np.arccos(threshold) + 1e-6
-    middle, radius = centres[tiles["centre"]], tiles["radius"].to_numpy()
-    a, b = [], []
-    for i in range(len(tiles)):
-        apart = np.arccos(np.clip(middle[i:] @ middle[i], -1, 1))
-        near = np.flatnonzero(apart - radius[i:] - radius[i] <= limit) + i
-        near = np.union1d(near, [i])
-        a.append(np.full(len(near), i))
-        b.append(near)
-    a, b = np.concatenate(a), np.concatenate(b)
-    pair = np.arange(len(a))
-    other = a != b
-    return pd.DataFrame({"tile": np.concatenate([tiles["tile"].to_numpy()[a], tiles["tile"].to_numpy()[b[other]]]),
-                         "pair": np.concatenate([pair, pair[other]])})
+    between = np.arccos(np.clip(centres @ centres.T, -1, 1))
+    tile, centre, radius = (tiles[c].to_numpy() for c in ("tile", "centre", "radius"))
+
+    def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for i in frame["id"].tolist():
+                apart = between[centre[i], centre[i:]]
+                near = np.union1d(np.flatnonzero(apart - radius[i:] - radius[i] <= limit) + i, [i])
+                pair = i * len(tile) + near
+                other = near != i
+                yield pd.DataFrame({"tile": np.concatenate([np.full(len(near), tile[i]), tile[near[other]]]),
+                                    "pair": np.concatenate([pair, pair[other]])})
+
+    return pairs
 
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.95, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -179,6 +180,7 @@ def _link_width(same: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     tiled = (placed.join(sizes, "centre")  # one row per centre
              .withColumn("tile", F.xxhash64("centre", F.pmod("id", "cuts"))).checkpoint())
     tiles = tiled.groupBy("tile").agg(F.first("centre").alias("centre"), F.max("angle").alias("radius")).toPandas()
-    pairs = spark.createDataFrame(_pairs_of_tiles(tiles, centres, threshold))
+    # Pairs can grow with the square of the tiles, so tasks list them.
+    pairs = spark.range(len(tiles)).mapInPandas(_pairs_of_tiles(tiles, centres, threshold), "tile long, pair long")
     return (tiled.select("id", "v", "copies", "tile").join(pairs, "tile")
             .groupBy("pair").applyInPandas(_multiply(threshold), "id long, n long, to long"))
