@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import facts, profile, quality
 from starloom.operators.keys import dense_key_parallel
-from starloom.plans import audits, history, listings, members, olap, reports, validation
+from starloom.plans import audits, deliveries, history, listings, members, olap, reports, validation
 from starloom.plans.listings import ListingChain
-from starloom.plans.star import default_load_time, load_star, namespace_tables, published_folder
+from starloom.plans.star import (STAR_JOB, default_load_time, load_star, namespace_tables,
+                                 published_folder)
 from starloom.session import job_dir
 from starloom.sources import csv, publish, store
 from starloom.streaming import changes as stream_changes
 from starloom.streaming import listings as stream_listings
-from starloom.sources.tables import (STORE_TABLES, WAREHOUSE_SOURCES, declared_schema,
+from starloom.sources.tables import (FEED_DELIVERIES, STORE_TABLES, WAREHOUSE_SOURCES, declared_schema,
                                      extraction_report, read_table, read_tables)
 
 
@@ -30,6 +31,22 @@ def build_star(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_star(spark, source_dir, rebuild=True)["fact_car_sales"]
 
 
+def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the feed's later deliveries on top of the published star; returns the added cars.
+
+    The star that takes deliveries is kept beside the published one, which stays as loaded, so
+    reports on either can be repeated.  Deliveries loaded before add nothing.
+    """
+    root = job_dir(spark, source_dir, "delivered_star")
+    load_star(spark, source_dir)
+    published = store.read_manifest(spark, job_dir(spark, source_dir, STAR_JOB))
+    with store.path_lock(root):
+        deliveries.start_deliveries(spark, root, published)
+        for number, name in enumerate(FEED_DELIVERIES, start=1):
+            deliveries.load_delivery(spark, root, number, read_table(spark, source_dir, name))
+        return deliveries.delivered_cars(spark, root)
+
+
 def market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per manufacturer: listings, share of all fact rows, price figures."""
     return reports.market_share(load_star(spark, source_dir))

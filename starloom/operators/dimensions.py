@@ -197,7 +197,8 @@ def scd1_stamp(df: DataFrame, load_time: dt.datetime) -> DataFrame:
 
 def unknown_member(spark: SparkSession, table: str, schema: StructType,
                    load_time: dt.datetime) -> DataFrame:
-    """The -1 member of a dimension: labels 'Unknown', year -1, valid and current."""
+    """The -1 member of a dimension: every label 'Unknown' (the decade too), year -1, valid
+    and current."""
     values = {}
     key = domain.DIMENSION_KEYS[table]
     for field in schema.fields:
@@ -206,8 +207,6 @@ def unknown_member(spark: SparkSession, table: str, schema: StructType,
             values[name] = UNKNOWN_KEY
         elif name == "year":
             values[name] = -1
-        elif name == "decade":
-            values[name] = None
         elif name == "manufacturer_id":
             values[name] = UNKNOWN_KEY
         elif kind == "string":

@@ -211,14 +211,14 @@ SELECT * FROM (VALUES
   ('engine_size_class_tk', 'dim_engine_size_class'), ('age_category_tk', 'dim_age_category'))
   k(foreign_key, dimension), (SELECT 0 AS orphans, CAST([] AS BIGINT[]) AS samples)"""
 
-# Blank (NULL or empty) labels of a correct load: the -1 date member's decade, and vehicle
-# members whose model has no brand (or a blank label in the store).
+# Blank (NULL or empty) labels of a correct load: vehicle members whose model has no brand (or a
+# blank label in the store).
 AUDIT_BLANK_VALUES_SQL = f"""
 WITH v AS ({VEHICLE_MEMBERS_SQL}),
 m AS ({DIMENSION_MEMBERS_SQL}),
 t AS ({TYPE_MEMBERS_SQL}),
 l AS ({LOCATION_MEMBERS_SQL})
-SELECT 'dim_date' AS table_name, 'decade' AS column_name, 1 AS blanks
+SELECT 'dim_date' AS table_name, 'decade' AS column_name, 0 AS blanks
 UNION ALL SELECT 'dim_manufacturer', 'name', count(*) FILTER (WHERE coalesce(name, '') = '') FROM m
 UNION ALL SELECT 'dim_manufacturer', 'country', count(*) FILTER (WHERE coalesce(country, '') = '') FROM m
 UNION ALL SELECT 'dim_manufacturer', 'region', count(*) FILTER (WHERE coalesce(region, '') = '') FROM m

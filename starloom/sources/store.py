@@ -148,13 +148,25 @@ def _manifest_path(root: str) -> str:
 
 
 def write_manifest(spark: SparkSession, root: str, content: Mapping) -> None:
-    """Record a small JSON document next to the tables (one line, one file)."""
+    """Record a small JSON document next to the tables (one line, one file).
+
+    The document is written aside and renamed over the old one, so readers and reruns after a
+    stop find either the old or the new one, never part of it.
+    """
+    jvm = spark.sparkContext._jvm
     fs, hpath = _fs(spark, _manifest_path(root))
-    out = fs.create(hpath, True)
+    aside = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{hpath.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(aside, True)
     try:
         out.write(bytearray(json.dumps(dict(content), sort_keys=True).encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(aside), fs.makeQualified(hpath), options)
 
 
 def read_manifest(spark: SparkSession, root: str) -> dict | None:

@@ -13,12 +13,18 @@ class SchemaMismatch(ValueError):
     """A source table is missing or its columns differ from the declaration."""
 
 
+RAW_LISTING_SCHEMA = (
+    "listing_id bigint, model string, year int, price int, transmission string, "
+    "mileage int, fuelType string, tax int, mpg double, engineSize double, "
+    "Manufacturer string")
+
+# Later deliveries of the raw listing feed, in the order they came.
+FEED_DELIVERIES = ("feed_delivery_1", "feed_delivery_2", "feed_delivery_3")
+
 # Declared schemas (DDL) of the market's source tables.
 DECLARED_SCHEMAS = {
-    "car_listings": (
-        "listing_id bigint, model string, year int, price int, transmission string, "
-        "mileage int, fuelType string, tax int, mpg double, engineSize double, "
-        "Manufacturer string"),
+    "car_listings": RAW_LISTING_SCHEMA,
+    **dict.fromkeys(FEED_DELIVERIES, RAW_LISTING_SCHEMA),
     "listings_enriched": (
         "listing_id bigint, model string, year int, price int, transmission string, "
         "mileage int, fuelType string, tax int, mpg double, engineSize double, "
