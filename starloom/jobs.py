@@ -8,13 +8,14 @@ Written tables go to the session's workspace (see ``starloom.session``).
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import facts, profile, quality
 from starloom.operators.keys import dense_key_parallel
-from starloom.plans import audits, deliveries, history, listings, members, olap, reports, validation
+from starloom.plans import audits, deliveries, history, listings, market, members, olap, reports, validation
 from starloom.plans.listings import ListingChain
 from starloom.plans.star import (STAR_JOB, default_load_time, load_star, namespace_tables,
                                  published_folder)
@@ -291,6 +292,22 @@ def _published(spark: SparkSession, source_dir: str):
     return namespace_tables(spark, source_dir)
 
 
+def market_tree(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The market as a tree of regions, countries, brand segments, manufacturers and models."""
+    return olap.market_tree(load_star(spark, source_dir))
+
+
+def market_segmentation(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    """All cars on the market in segments of similar price, use and engine."""
+    src = read_tables(spark, source_dir, ("car", "listings_enriched"))
+    return market.market_segmentation(src["car"], src["listings_enriched"], k)
+
+
+def estimate_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The price of every flat listing as the store's cars suggest it, and the gap to its own."""
+    return market.estimate_prices(read_tables(spark, source_dir, WAREHOUSE_SOURCES))
+
+
 def audit_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected, missing and extra warehouse tables with row and column counts."""
     return audits.audit_inventory(_published(spark, source_dir))
@@ -497,6 +514,14 @@ def scd2_apply_manufacturer(spark: SparkSession, source_dir: str) -> DataFrame:
                       "name", "country", "region", "is_current")
 
 
+def market_share_as_of(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 4, 15)) -> DataFrame:
+    """Market share under the manufacturers' names and home countries valid on a day."""
+    src = read_tables(spark, source_dir, ("manufacturer", "country", "world_region",
+                                          "manufacturer_changes", "listings_enriched"))
+    changed, _ = history.apply_manufacturer_changes(src)
+    return history.market_share_as_of(load_star(spark, source_dir)["fact_car_sales"], changed, as_of)
+
+
 # Text files, publishing and streams --------------------------------------------------------
 
 def csv_roundtrip_listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -527,6 +552,15 @@ def stream_listing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_listings.processed_listings(spark, root)
 
 
+def stream_listing_ingest_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed's later deliveries, in order, through cleaning; returns all complete
+    lines with the delivery each came in."""
+    root = job_dir(spark, source_dir, "delivery_stream")
+    stream_listings.ingest_deliveries(spark, source_dir, FEED_DELIVERIES, root, f"{root}/_checkpoint")
+    lines = stream_listings.processed_listings(spark, root)
+    return lines.select("delivery", *[c for c in lines.columns if c != "delivery"])
+
+
 def stream_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running per-manufacturer figures over the cleaned listing stream."""
     root = job_dir(spark, source_dir, "market_share_stream")
@@ -535,13 +569,13 @@ def stream_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_manufacturer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Manufacturer changes applied as they arrive to the type 2 dimension."""
+    """Manufacturer changes applied in arrival order to the type 2 dimension."""
     src = read_tables(spark, source_dir, ("manufacturer", "country", "world_region",
                                           "listings_enriched"))
     initial = history.manufacturer_dimension(src, history.BATCH_BASE_LOAD)
     root = job_dir(spark, source_dir, "manufacturer_stream")
     stream_changes.apply_change_stream(spark, source_dir, initial, src, root,
                                        f"{root}/_checkpoint")
-    state = stream_changes.current_state(spark, root)
+    state = stream_changes.dimension_after(spark, root)
     return state.select("manufacturer_tk", "version", "date_from", "date_to", "manufacturer_id",
                         "name", "country", "region", "is_current")

@@ -4,25 +4,23 @@ Type 1 is a set operation: the winning change per member (latest effective time,
 highest change id) is picked with a partially aggregated ``max`` over a struct, so a
 member with many changes never sits in one task, and merged with a full outer join.
 
-Type 2 is sequential per member (whether a change closes a version depends on the state
-the previous change left), so each member's current version and its changes are folded
-in order inside ``applyInPandas``, grouped by the business key.  New versions get keys
-above the current maximum, in the order the changes take effect.
+Type 2 reduces a member's changes to its days and derives versions from windows over them,
+which spill to disk.  New versions get keys above the current maximum, in the order the
+changes take effect.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom import domain
 from starloom.functions import conform
 from starloom.operators.joins import small_side
+from starloom.operators.keys import dense_key
+from starloom.session import ensure_checkpoint_dir
 
 
 def scd1_apply(dim: DataFrame, changes: DataFrame, key: str, business_id: str, attribute: str,
@@ -59,71 +57,19 @@ def scd1_apply(dim: DataFrame, changes: DataFrame, key: str, business_id: str, a
     return kept.unionByName(inserted).select(*dim.columns)
 
 
-def _close(start: pd.Timestamp) -> pd.Timestamp:
-    """End of the day before ``start``: the closing stamp of the version it replaces."""
-    day = start.normalize()
-    return day - pd.Timedelta(microseconds=1)
-
-
 SCD2_STATE = ("name", "country", "region")
 
 
-def _fold_member(versions: pd.DataFrame, changes: pd.DataFrame) -> tuple[list[dict], list[dict]]:
-    """Apply one member's changes, in effective order, to its versions.
+def day_before(start: Column) -> Column:
+    """The last microsecond of the day before ``start``: the end of the version it replaces."""
+    return F.date_trunc("day", start) - F.expr("INTERVAL '0.000001' SECOND")
 
-    Returns the member's versions after the batch and the rejected changes.
-    """
-    rows = versions.sort_values("version").to_dict("records")
-    rejected = []
-    for change in changes.sort_values(["effective_from", "change_id"]).to_dict("records"):
-        state = {k: change[k] for k in SCD2_STATE}
-        eff = change["effective_from"]
-        current = next((r for r in rows if r["is_current"]), None)
-        if current is None:
-            rows.append({**state, "manufacturer_tk": None, "version": 1, "date_from": eff,
-                         "date_to": pd.NaT, "is_current": True,
-                         "_eff": eff, "_cid": change["change_id"]})
-            continue
-        if eff < current["date_from"]:
-            rejected.append({"change_id": change["change_id"], "reason": "late"})
-            continue
-        if all(current[k] == state[k] for k in SCD2_STATE):
-            continue
-        if eff.normalize() == pd.Timestamp(current["date_from"]).normalize():
-            current.update(state)
-            continue
-        current["date_to"] = _close(eff)
-        current["is_current"] = False
-        rows.append({**state, "manufacturer_tk": None, "version": current["version"] + 1,
-                     "date_from": eff, "date_to": pd.NaT, "is_current": True,
-                     "_eff": eff, "_cid": change["change_id"]})
-    return rows, rejected
-
-
-FOLD_SCHEMA = ("manufacturer_tk long, version int, date_from timestamp, date_to timestamp, "
-               "manufacturer_id int, name string, country string, region string, "
-               "is_current boolean, _eff timestamp, _cid long, _rejected long")
-
-
-def _fold_group(key, versions: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
-    member = key[0]
-    rows, rejected = _fold_member(versions.drop(columns=["manufacturer_id"]), changes)
-    out = pd.DataFrame(rows, columns=["manufacturer_tk", "version", "date_from", "date_to", "name",
-                                      "country", "region", "is_current", "_eff", "_cid"])
-    out["manufacturer_id"] = member
-    out["_rejected"] = None
-    if rejected:
-        rej = pd.DataFrame({"_rejected": [r["change_id"] for r in rejected]})
-        rej["manufacturer_id"] = member
-        out = pd.concat([out, rej], ignore_index=True)
-    for col in ("date_from", "date_to", "_eff"):
-        out[col] = pd.to_datetime(out[col])
-    out["manufacturer_tk"] = out["manufacturer_tk"].astype("Int64")
-    out["version"] = out["version"].astype("Int32")
-    out["_cid"] = out["_cid"].astype("Int64")
-    out["_rejected"] = out["_rejected"].astype("Int64")
-    out["is_current"] = out["is_current"].astype("boolean")
-    return out[[c.split()[0] for c in FOLD_SCHEMA.split(", ")]]
+
+def number_versions(new: DataFrame, dim: DataFrame, order: list[str]) -> DataFrame:
+    """``new`` with ``manufacturer_tk`` above every key in ``dim``, in the given order."""
+    top = dim.agg(F.greatest(F.coalesce(F.max("manufacturer_tk"), F.lit(0)), F.lit(0)).alias("_top"))  # one row
+    return (dense_key(new, order, "manufacturer_tk").crossJoin(F.broadcast(top))
+            .withColumn("manufacturer_tk", F.col("manufacturer_tk") + F.col("_top")).drop("_top"))
 
 
 def scd2_apply(dim: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -133,32 +79,51 @@ def scd2_apply(dim: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame
     (name conformed, country, region).  Repeated changes (same member, state and effective
     time) count once.  Rows without a business id (flat-only members, the -1 member) pass
     through untouched.
+
+    Changes apply in the order they take effect.  So a member's state after a day is the last
+    one of that day, and a day adds a version if any of its changes differs from the state
+    before it.  Windows run over a member's days only, however many changes it has.
     """
-    changes = (changes.groupBy("manufacturer_id", "effective_from", *SCD2_STATE)
-               .agg(F.min("change_id").alias("change_id")))
-    has_id = F.col("manufacturer_id").isNotNull() & (F.col("manufacturer_tk") != -1)
-    members = dim.where(has_id)
-    untouched = dim.where(~has_id)
-    touched_ids = changes.select("manufacturer_id").distinct()
-    affected = members.join(touched_ids, "manufacturer_id", "left_semi")
-    unaffected = members.join(touched_ids, "manufacturer_id", "left_anti")
-    folded = (affected.groupBy("manufacturer_id")
-              .cogroup(changes.groupBy("manufacturer_id"))
-              .applyInPandas(_fold_group, FOLD_SCHEMA))
-    folded = folded.checkpoint(eager=True)
-    rejected = folded.where(F.col("_rejected").isNotNull()).select(
-        F.col("_rejected").alias("change_id"), "manufacturer_id", F.lit("late").alias("reason"))
-    versions = folded.where(F.col("_rejected").isNull())
-    top = dim.agg(F.coalesce(F.max("manufacturer_tk"), F.lit(0)).alias("_top"))
-    # Only the batch's new versions are numbered; the key offset is a single row.
-    new = (versions.where(F.col("manufacturer_tk").isNull()).crossJoin(F.broadcast(top))
-           .withColumn("manufacturer_tk", (F.col("_top") + F.row_number().over(
-               Window.orderBy("_eff", "_cid"))).cast("bigint")))
-    cols = list(dim.columns)
-    out = (versions.where(F.col("manufacturer_tk").isNotNull()).select(*cols)
-           .unionByName(new.select(*cols)).unionByName(unaffected.select(*cols))
-           .unionByName(untouched.select(*cols)))
-    return out, rejected
+    ensure_checkpoint_dir(dim.sparkSession)
+    member, state = "manufacturer_id", F.struct(*SCD2_STATE)
+    open_row = F.col("is_current") & (F.col("manufacturer_tk") != -1)
+    current = dim.where(open_row & F.col(member).isNotNull()).select(
+        member, F.col("version").alias("_version"), F.col("date_from").alias("_from"), state.alias("_state"))
+    changes = (changes.groupBy(member, "effective_from", *SCD2_STATE).agg(F.min("change_id").alias("change_id"))
+               .join(current, member, "left")
+               .select(member, "change_id", "effective_from", "_version", "_from", "_state",
+                       F.to_date("effective_from").alias("_day"), state.alias("_new")).checkpoint())
+    late = F.coalesce(F.col("effective_from") < F.col("_from"), F.lit(False))
+    rejected = changes.where(late).select("change_id", member, F.lit("late").alias("reason"))
+
+    by_day = Window.partitionBy(member).orderBy("_day")
+    days = (changes.where(~late).groupBy(member, "_day")
+            .agg(F.max_by("_new", F.struct("effective_from", "change_id")).alias("_last"),
+                 F.first("_state").alias("_state"), F.first("_from").alias("_from"))
+            .withColumn("_before", F.coalesce(F.lag("_last").over(by_day), "_state"))
+            .withColumn("_overwrites", F.coalesce(F.col("_day") == F.to_date("_from"), F.lit(False)))
+            .select(member, "_day", "_last", "_before", "_overwrites"))
+    started = (changes.where(~late).join(days.where("NOT _overwrites"), [member, "_day"])
+               .where(~F.col("_new").eqNullSafe(F.col("_before")))
+               .groupBy(member, "_day", "_last")
+               .agg(F.min(F.struct("effective_from", "change_id")).alias("_start"), F.first("_version").alias("_version")))
+    following = F.lead("_start.effective_from").over(by_day)
+    versions = started.select(
+        member, (F.coalesce("_version", F.lit(0)) + F.row_number().over(by_day)).cast("int").alias("version"),
+        F.col("_start.effective_from").alias("date_from"), day_before(following).alias("date_to"), "_last.*",
+        following.isNull().alias("is_current"), F.col("_start.change_id").alias("_change")).checkpoint()
+
+    overwritten = days.where("_overwrites").select(member, F.col("_last").alias("_now"))
+    closed = versions.groupBy(member).agg(F.min("date_from").alias("_next"))
+    touched = overwritten.join(closed, member, "full").withColumnRenamed(member, "_member")
+    is_closed, is_overwritten = F.col("_next").isNotNull(), F.col("_now").isNotNull()
+    kept = (dim.withColumn("_member", F.when(open_row, F.col(member))).join(touched, "_member", "left")
+            .withColumns({
+                "date_to": F.when(is_closed, day_before(F.col("_next"))).otherwise(F.col("date_to")),
+                "is_current": F.col("is_current") & ~is_closed,
+                **{c: F.when(is_overwritten, F.col(f"_now.{c}")).otherwise(F.col(c)) for c in SCD2_STATE}}))
+    new = number_versions(versions, dim, ["date_from", "_change"])
+    return kept.select(*dim.columns).unionByName(new.select(*dim.columns)), rejected
 
 
 def manufacturer_change_states(changes: DataFrame, country: DataFrame,
@@ -172,8 +137,3 @@ def manufacturer_change_states(changes: DataFrame, country: DataFrame,
                     conform("name").alias("name"),
                     F.coalesce(conform("_c"), F.lit(domain.UNKNOWN)).alias("country"),
                     F.coalesce(conform("_r"), F.lit(domain.UNKNOWN)).alias("region")))
-
-
-# The per-member fold runs in Python workers; shipping this module's functions by value
-# lets executors run it without the package installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom import domain
 from starloom.operators import dimensions as D
@@ -51,3 +52,38 @@ def apply_manufacturer_changes(src: Sources, changes: DataFrame | None = None,
     raw = src["manufacturer_changes"] if changes is None else changes
     states = scd.manufacturer_change_states(raw, src["country"], src["world_region"])
     return scd.scd2_apply(dim, states)
+
+
+def members_as_of(history: DataFrame, day: dt.date) -> DataFrame:
+    """For every key of a type 2 manufacturer dimension, the member's name, country and region
+    on ``day``: those of its latest version that starts on or before that day.
+
+    Members without a business id have one version each, so their key tells them apart.
+    Columns: manufacturer_tk, name, country, region (NULL if the member began later).
+    """
+    member = F.coalesce(F.concat(F.lit("id "), F.col("manufacturer_id").cast("string")),
+                        F.concat(F.lit("key "), F.col("manufacturer_tk").cast("string")))
+    versions = history.withColumn("_member", member)
+    valid = (versions.where(F.to_date("date_from") <= F.lit(day)).groupBy("_member")
+             .agg(F.max_by(F.struct(*scd.SCD2_STATE), "version").alias("_then")))
+    return versions.select("manufacturer_tk", "_member").join(valid, "_member", "left").select(
+        "manufacturer_tk", "_then.*")
+
+
+def market_share_as_of(fact: DataFrame, history: DataFrame, day: dt.date) -> DataFrame:
+    """Cars, share of all cars and mean price per manufacturer, under the names and home
+    countries valid on ``day``.
+
+    A fact row belongs to the member its key points to, whichever version that is.  The fact is
+    summed per key before it meets the history.
+    """
+    per_key = fact.groupBy("manufacturer_tk").agg(
+        F.count(F.lit(1)).alias("cars"), F.sum(F.col("price").cast("bigint")).alias("total"),
+        F.count("price").alias("priced"))
+    named = per_key.join(members_as_of(history, day), "manufacturer_tk", "left")
+    shares = named.groupBy(F.col("name").alias("manufacturer"), "country", "region").agg(
+        F.sum("cars").alias("car_count"), (F.sum("total") / F.sum("priced")).alias("avg_price"))
+    all_cars = shares.agg(F.sum("car_count").alias("_all"))  # one row
+    return shares.crossJoin(F.broadcast(all_cars)).select(
+        "manufacturer", "country", "region", "car_count",
+        (100 * F.col("car_count") / F.col("_all")).alias("market_share_pct"), "avg_price")

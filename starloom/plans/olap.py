@@ -445,3 +445,32 @@ def approx_price_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
             .select("manufacturer", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                     F.col("_q")[2].alias("q3")))
 
+
+TREE_LEVELS = ("region", "country", "segment", "manufacturer", "model")
+
+
+def market_tree(star: Star) -> DataFrame:
+    """The market as a tree: region, country, brand segment, manufacturer and model, each node
+    with its cars, mean price and share of the node above it.
+
+    The fact is reduced once to its (manufacturer, vehicle) pairs; the levels and the brands'
+    segments come from those.
+    """
+    pairs = fact_with({**star, domain.FACT: star[domain.FACT].groupBy("manufacturer_tk", "vehicle_tk").agg(
+        _count(), F.sum(F.col("price").cast("bigint")).alias("total"), F.count("price").alias("priced"))},
+        "dim_manufacturer", "dim_vehicle")
+    brand = Window.partitionBy("manufacturer")
+    pairs = pairs.select(
+        F.col("manufacturer__region").alias("region"), F.col("manufacturer__country").alias("country"),
+        F.col("manufacturer__name").alias("manufacturer"), F.col("vehicle__model_name").alias("model"),
+        "car_count", "total", "priced").withColumn("segment", tier(
+            F.sum("total").over(brand) / F.sum("priced").over(brand), domain.SEGMENTS, domain.SEGMENT_DEFAULT))
+    # A node's depth is the number of levels that its subtotal keeps apart.
+    nodes = pairs.rollup(*TREE_LEVELS).agg(
+        (len(TREE_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
+        F.sum("car_count").alias("car_count"), (F.sum("total") / F.sum("priced")).alias("avg_price"))
+    above = [F.when(F.col("depth") > i + 1, F.col(c)) for i, c in enumerate(TREE_LEVELS)]
+    siblings = Window.partitionBy("depth", *above)
+    return nodes.where("depth > 0").select(
+        F.element_at(F.array(*map(F.lit, TREE_LEVELS)), F.col("depth")).alias("level"), *TREE_LEVELS, "car_count",
+        "avg_price", (100 * F.col("car_count") / F.sum("car_count").over(siblings)).alias("parent_share_pct"))

@@ -86,14 +86,15 @@ def replace_table(df: DataFrame, root: str, name: str) -> None:
 
 
 def write_tables(tables: Mapping[str, DataFrame], root: str, mode: str = "overwrite",
-                 parallelism: int = 4) -> dict[str, str]:
-    """Write independent tables as concurrent Spark jobs (one driver thread each).
+                 parallelism: int = 4, within: str = "") -> dict[str, str]:
+    """Write independent tables as concurrent Spark jobs (one driver thread each), each to its
+    own folder or to the folder ``within`` it (a partition, say).
 
     Small tables such as dimensions are dominated by per-job latency; submitting them
     together lets the scheduler run their tasks side by side.
     """
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
-        futures = {name: pool.submit(write_table, df, root, name, mode)
+        futures = {name: pool.submit(write_table, df, root, f"{name}/{within}".rstrip("/"), mode)
                    for name, df in tables.items()}
         return {name: fut.result() for name, fut in futures.items()}
 

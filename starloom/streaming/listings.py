@@ -8,6 +8,8 @@ a failure, so a replay never duplicates rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,8 +52,12 @@ def ingest_listings(spark: SparkSession, source_dir: str, target: str, checkpoin
     """Clean each arriving row as the batch preparation does and append it to
     ``target/processed``; incomplete rows go to ``target/rejected``.  Runs until all
     available input is processed."""
-    cleaned = clean.canonicalize_values(clean.clean_whitespace(
-        read_table_stream(spark, source_dir, "car_listings")))
+    _append_cleaned(read_table_stream(spark, source_dir, "car_listings"), target, checkpoint)
+
+
+def _append_cleaned(lines: DataFrame, target: str, checkpoint: str) -> None:
+    """Clean the lines of a stream and write each batch's complete and incomplete ones apart."""
+    cleaned = clean.canonicalize_values(clean.clean_whitespace(lines))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         keep = _complete(batch)
@@ -67,6 +73,26 @@ def ingest_listings(spark: SparkSession, source_dir: str, target: str, checkpoin
     query.awaitTermination()
 
 
+def ingest_deliveries(spark: SparkSession, source_dir: str, deliveries: Sequence[str], target: str,
+                      checkpoint: str) -> None:
+    """Read successive deliveries of the raw feed as one stream, in the order given.
+
+    Deliveries become visible to the stream one after another, as they would arrive, and its
+    progress spans them all.  So every batch holds lines of one delivery, however many batches
+    ``starloom.stream.batch.bytes`` cuts it into.  Cleaned lines are appended to
+    ``target/processed`` and incomplete ones to ``target/rejected``, each with the number of its
+    delivery and as often as it was delivered.
+    """
+    for number, last in enumerate(deliveries, start=1):
+        seen = ",".join(deliveries[:number])
+        lines = (spark.readStream.schema(declared_schema(last))
+                 .option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_CONF, BATCH_BYTES_DEFAULT))
+                 .parquet(f"{source_dir}/{{{seen}}}.parquet"))
+        names = [F.when(F.col("_metadata.file_path").contains(f"/{name}.parquet"), i)
+                 for i, name in enumerate(deliveries, start=1)]
+        _append_cleaned(lines.withColumn("delivery", F.coalesce(*names)), target, checkpoint)
+
+
 def processed_listings(spark: SparkSession, target: str) -> DataFrame:
     """The processed listings appended so far (all batches)."""
     return spark.read.parquet(f"{target}/processed").drop("batch")

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import uuid
 
 from pyspark.sql import functions as F
 
+from starloom import jobs
 from starloom.operators import scd
+from starloom.sources import store
+from starloom.streaming import changes as stream_changes
 
 LOAD = dt.datetime(2024, 12, 1)
 
@@ -92,13 +97,89 @@ def test_type2_rerun_changes_nothing(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
 
 
-def test_change_stream_equals_batch(spark, odd_dir):
-    from collections import Counter
+def _stream(spark, scratch, dim, changes, batches):
+    """The dimension and the rejected changes after ``changes``, cut into the given batches."""
+    target = f"{scratch}/changes-{uuid.uuid4().hex}"
+    store.write_table(dim, target, f"versions/batch={stream_changes.FIRST}")
+    for number, ids in enumerate(batches):
+        stream_changes.apply_batch(spark, changes.where(F.col("change_id").isin(*ids)), number, target)
+    rejected = spark.read.parquet(f"{target}/rejected")
+    return (sorted(map(tuple, stream_changes.dimension_after(spark, target).collect()), key=str),
+            sorted(r["change_id"] for r in rejected.collect()), target)
 
-    from starloom import jobs
 
-    batch = Counter(map(tuple, jobs.scd2_apply_manufacturer(spark, odd_dir).collect()))
-    stream = Counter(map(tuple, jobs.stream_manufacturer_changes(spark, odd_dir).collect()))
-    assert stream == batch
-    again = Counter(map(tuple, jobs.stream_manufacturer_changes(spark, odd_dir).collect()))
-    assert again == batch          # a restart with nothing new changes nothing
+def test_streamed_changes_apply_in_arrival_order(spark, scratch):
+    dim, _ = _type2(spark)
+    at, on = lambda hour: dt.datetime(2025, 6, 1, hour), lambda day, hour=0: dt.datetime(2025, 5, day, hour)
+    # Changes made up for the test, in the order they arrive.
+    changes = spark.createDataFrame(
+        [(1, 1, "Audi C", "Germany", "Europe", on(10, 9), at(1)),
+         (2, 1, "Audi B", "Germany", "Europe", on(5), at(2)),       # earlier day: too late
+         (3, 1, "Audi D", "Germany", "Europe", on(10, 7), at(3)),   # same day, earlier hour: overwrites
+         (4, 2, "Bmw", "Germany", "Europe", on(20), at(4)),         # no difference: starts nothing
+         (5, 2, "Bmw Group", "Germany", "Europe", on(15), at(5)),
+         (6, 1, "Audi C", "Germany", "Europe", on(10, 9), at(6)),   # repeat of the first
+         (7, 9, "Nordhavn", None, None, on(1), at(7))],
+        "change_id long, manufacturer_id int, name string, country string, region string, "
+        "effective_from timestamp, received_at timestamp")
+    once, rejected, _ = _stream(spark, scratch, dim, changes, [range(1, 8)])
+    names = {(r[4], r[1]): (r[0], r[5]) for r in map(lambda r: dict(enumerate(r)), once)}
+    assert rejected == [2]
+    assert names[(1, 2)] == (5, "Audi D") and (1, 3) not in names
+    assert names[(2, 2)] == (6, "Bmw Group") and names[(9, 1)] == (7, "Nordhavn")
+    for cut in ([[1], [2], [3], [4], [5], [6], [7]], [[1, 2], [3, 4, 5], [6, 7]]):
+        assert _stream(spark, scratch, dim, changes, cut)[:2] == (once, rejected)
+
+
+def test_replayed_batch_changes_nothing_and_leaves_other_members_alone(spark, scratch):
+    dim, changes = _type2(spark)
+    changes = changes.withColumn("received_at", F.col("effective_from"))
+    state, rejected, target = _stream(spark, scratch, dim, changes, [[1, 2, 3], [4, 5, 6, 7]])
+    stream_changes.apply_batch(spark, changes.where("change_id > 3"), 1, target)
+    assert sorted(map(tuple, stream_changes.dimension_after(spark, target).collect()), key=str) == state
+    written = spark.read.parquet(f"{target}/versions").where("batch = 1")
+    assert {r["manufacturer_id"] for r in written.collect()} == {4}
+
+
+def test_change_stream_resumes(spark, odd_dir):
+    first = sorted(map(tuple, jobs.stream_manufacturer_changes(spark, odd_dir).collect()), key=str)
+    again = sorted(map(tuple, jobs.stream_manufacturer_changes(spark, odd_dir).collect()), key=str)
+    assert first == again          # a restart with nothing new changes nothing
+
+
+def _fold_in_order(versions, changes):
+    """Type 2 rules applied one change after another, as a check on the windows."""
+    out = {m: [dict(v)] for m, v in versions.items()}
+    late = []
+    for c in sorted(changes, key=lambda c: (c["eff"], c["id"])):
+        rows = out.setdefault(c["m"], [])
+        if rows and c["eff"] < rows[-1]["from"]:
+            late.append(c["id"])
+        elif rows and rows[-1]["name"] == c["name"]:
+            continue
+        elif rows and rows[-1]["from"].date() == c["eff"].date():
+            rows[-1]["name"] = c["name"]
+        else:
+            rows.append({"from": c["eff"], "name": c["name"]})
+    return {(m, i + 1): (r["from"], r["name"]) for m, rows in out.items() for i, r in enumerate(rows)}, late
+
+
+def test_type2_windows_equal_a_fold_over_random_changes(spark):
+    rng = random.Random(7)
+    dim, _ = _type2(spark)
+    made_up = [{"id": i, "m": rng.choice([1, 2, 4, 9, 11]), "name": rng.choice("AB"),
+                "eff": LOAD + dt.timedelta(days=rng.randint(-2, 6), hours=rng.randint(0, 3))} for i in range(120)]
+    changes = spark.createDataFrame([(c["id"], c["m"], c["name"], "Germany", "Europe", c["eff"]) for c in made_up],
+                                    "change_id long, manufacturer_id int, name string, country string, "
+                                    "region string, effective_from timestamp")
+    dim = dim.withColumns({"country": F.lit("Germany"), "region": F.lit("Europe")})
+    out, rejected = scd.scd2_apply(dim, changes)
+    start = {r["manufacturer_id"]: {"from": r["date_from"], "name": r["name"]}
+             for r in dim.where("manufacturer_id > 0").collect()}
+    want, late = _fold_in_order(start, made_up)
+    got = {(r["manufacturer_id"], r["version"]): (r["date_from"], r["name"])
+           for r in out.where("manufacturer_id > 0").collect()}
+    assert got == want
+    # Repeats of a late change are reported once.
+    assert {r["change_id"] for r in rejected.collect()} <= set(late)
+    assert out.where("is_current AND manufacturer_id > 0").count() == len({m for m, _ in want})
