@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import classifier, html_pages, mixing, packing, quality_rules, repeats, secrets, simhash, token_files, vectors
+from starloom.llm import (classifier, html_pages, mixing, packing, periodic, quality_rules, repeats, secrets, simhash,
+                          token_files, vectors)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -86,3 +87,18 @@ def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = docs.select("doc_id", classifier.held_out(F.col("doc_id")).alias("held_out"),
                          classifier.quality_score(F.col("text"), network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods (of equals the
+    first, then the one of the shortest period), and digests of all runs and of the collapsed text."""
+    def more_periods(best, run):
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    written = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic.collapse_runs(docs).withColumn("best", F.aggregate("runs", none, more_periods))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(written, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
