@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import (classifier, html_pages, mixing, packing, periodic, quality_rules, repeats, secrets, simhash,
-                          token_files, vectors)
+from starloom.llm import (classifier, html_pages, licenses, mixing, packing, periodic, quality_rules, repeats, secrets,
+                          simhash, token_files, vectors)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -102,3 +102,19 @@ def report_runs(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
         F.expr("1000 * best.length div best.period").alias("exponent_milli"),
         F.sha2(F.array_join(written, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def scan_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses named in every document.  ``score`` is the largest share of a notice that one line
+    holds, 1 where a phrase names a license, and 0 without either."""
+    found = licenses.find_licenses(_table(spark, source_dir, "documents"))
+
+    def listed(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    named, noticed = F.col("places.label"), F.col("lines.label")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.start").alias("first_word"), F.array_max("places.start").alias("last_word"),
+        listed(named).alias("base_labels"), listed(F.concat(named, noticed)).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("lines.share"), F.lit(0.0))).alias("score"))
