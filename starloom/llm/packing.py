@@ -11,10 +11,13 @@ length, which is counted in ranges and never by one task.
 from __future__ import annotations
 
 import zlib
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,18 +103,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
 
     Every text ends with id 0, so null and empty texts are one piece of length 1.
     """
-    @F.pandas_udf("array<struct<piece: int, start: long, length: int, ids_crc32: long>>")
-    def pieces(texts: pd.Series) -> pd.Series:
-        found = []
-        for ids in encoder(tokenizer).encode(texts):
-            data = ids.tobytes() + END_ID.to_bytes(4, "little")
-            found.append([{"piece": i, "start": at // 4, "length": len(data[at:at + 4 * capacity]) // 4,
-                           "ids_crc32": zlib.crc32(data[at:at + 4 * capacity])}
-                          for i, at in enumerate(range(0, len(data), 4 * capacity))])
-        return pd.Series(found, dtype=object)
-
-    return (docs.select("doc_id", pieces("text").alias("__pieces"))
-            .select("doc_id", F.inline("__pieces")))
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = array("q"), [array(kind) for kind in "iqiq"]
+            for row, ids in enumerate(encoder(tokenizer).encode(batch.column(1))):
+                data = ids.tobytes() + END_ID.to_bytes(4, "little")
+                for piece, at in enumerate(range(0, len(data), 4 * capacity)):
+                    own = data[at:at + 4 * capacity]
+                    rows.append(row)
+                    for column, value in zip(found, (piece, at // 4, len(own) // 4, zlib.crc32(own))):
+                        column.append(value)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(np.array(rows, np.int64))), *[pa.array(np.array(c)) for c in found]],
+                ["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    rows = docs.select("doc_id", F.col("text").cast("string"))
+    return rows.mapInArrow(pieces, f"doc_id {rows.schema[0].dataType.simpleString()}, piece int, start long, "
+                                   "length int, ids_crc32 long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:

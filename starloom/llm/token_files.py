@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,26 +123,32 @@ def decode_block(data: bytes, freq: Frequencies, owners: np.ndarray, sections: r
     return np.concatenate(out) if out else np.empty(0, np.uint32)
 
 
-def _tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        # Vocabularies of these files have fewer than 65,536 ids.
-        return pd.Series([np.append(x, END_ID).astype("<u2").tobytes() for x in encoder(tokenizer).encode(texts)],
-                         dtype=object)
+def _tokenised(docs: DataFrame, tokenizer: str, kind: str) -> DataFrame:
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.append(x, END_ID).astype(kind).tobytes() for x in encoder(tokenizer).encode(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "ids"])
 
-    return docs.select("doc_id", ids("text").alias("ids"))
+    rows = docs.select("doc_id", F.col("text").cast("string"))
+    return rows.mapInArrow(ids, f"doc_id {rows.schema[0].dataType.simpleString()}, ids binary")
 
 
-def _count_ids(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros(1 << 16, np.int64)
-    for frame in frames:
-        for data in frame["ids"]:
-            np.add(counts, np.bincount(np.frombuffer(data, "<u2"), minlength=1 << 16), out=counts)
-    used = np.flatnonzero(counts)
-    yield pd.DataFrame({"id": used, "n": counts[used]})
+def _count_ids(vocabulary: int, kind: str):
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(vocabulary, np.int64)
+        for frame in frames:
+            for ids in (np.frombuffer(data, kind) for data in frame["ids"]):
+                if len(ids) * 8 > vocabulary:
+                    np.add(counts, np.bincount(ids, minlength=vocabulary), out=counts)
+                else:
+                    np.add.at(counts, ids, 1)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"id": used, "n": counts[used]})
+
+    return count
 
 
-def _blocks(freq: Frequencies):
+def _blocks(freq: Frequencies, kind: str):
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, block, ids, docs, size = TaskContext.get().partitionId(), 0, [], [], 0
 
@@ -155,7 +162,7 @@ def _blocks(freq: Frequencies):
 
         for frame in frames:
             for doc, data in zip(frame["doc_id"].astype(object), frame["ids"]):
-                ids.append(np.frombuffer(data, "<u2"))
+                ids.append(np.frombuffer(data, kind))
                 docs.append(None if pd.isna(doc) else int(doc))
                 size += len(ids[-1])
                 if size >= BLOCK_TOKENS:
@@ -171,20 +178,25 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
     """Write the ids of all ``docs`` to ``path`` in ascending order of ``doc_id``, null first.
 
     Every document ends with id 0; null and empty texts have only that.  Rows with one id are
-    ordered by their ids' bytes.  Texts are tokenised once, into a table beside the files.
+    ordered by their ids' bytes.  Texts are tokenised once, into a table beside the files, with
+    two bytes an id if the vocabulary allows and four if not.
     """
-    spark = docs.sparkSession
-    _tokenised(docs, tokenizer or tokenizer_path("byte_bpe_50k.json")).write.option(
+    spark, tokenizer = docs.sparkSession, tokenizer or tokenizer_path("byte_bpe_50k.json")
+    vocabulary = max(encoder(tokenizer).highest_id, END_ID) + 1
+    kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
+    _tokenised(docs, tokenizer, kind).write.option(
         "compression", "zstd").parquet(f"{path}/ids")
     staged = spark.read.parquet(f"{path}/ids")
-    counted = staged.select("ids").mapInPandas(_count_ids, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    counts = np.zeros(1 << 16, np.int64)
+    counted = staged.select("ids").mapInPandas(
+        _count_ids(vocabulary, kind), "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = np.zeros(vocabulary, np.int64)
     for row in counted.collect():  # one row per id of the vocabulary
         counts[row["id"]] = row["n"]
     freq = Frequencies.from_counts(counts)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (staged.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "ids")
-     .mapInPandas(_blocks(freq), "part int, block int, n_tokens long, doc_ids binary, known binary, sizes binary, code binary")
+    # Rows of one id, or of none, spread over partitions by their ids' bytes.
+    (staged.repartitionByRange(partitions, "doc_id", F.substring("ids", 1, 16)).sortWithinPartitions("doc_id", "ids")
+     .mapInPandas(_blocks(freq, kind), "part int, block int, n_tokens long, doc_ids binary, known binary, sizes binary, code binary")
      .write.option("compression", "none").parquet(f"{path}/blocks"))
     spark.createDataFrame([(int(i), int(counts[i])) for i in np.flatnonzero(counts)], "id int, n long").coalesce(
         1).write.parquet(f"{path}/frequencies")
@@ -209,8 +221,9 @@ def _read_blocks(freq: Frequencies):
 
 def read_token_files(spark, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids before the document) and ``ids`` (unsigned 32-bit) of all documents."""
-    counts = np.zeros(1 << 16, np.int64)
-    for row in spark.read.parquet(f"{path}/frequencies").collect():  # one row per id of the vocabulary
+    used = spark.read.parquet(f"{path}/frequencies").collect()  # one row per id of the vocabulary
+    counts = np.zeros(max((row["id"] for row in used), default=0) + 1, np.int64)
+    for row in used:
         counts[row["id"]] = row["n"]
     blocks = spark.read.parquet(f"{path}/blocks")
     order = Window.orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)

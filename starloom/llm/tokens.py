@@ -13,7 +13,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from codecs import charmap_decode
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, lru_cache
 
 import numpy as np
@@ -21,7 +22,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-TEXT_AT_ONCE = 6 << 20  # characters whose words are looked up together
+TEXT_AT_ONCE = 4 << 20  # bytes of text whose words are looked up together
+WORDS_KEPT = 250_000  # words whose ids an encoder remembers from earlier texts, about 40 bytes each
 # Separators that Python counts as white space but the tokenizers do not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _RARE_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
@@ -36,24 +38,54 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[int, str]:
-    """How byte-level vocabularies write Latin-1 letters and the space, as their UTF-8 bytes."""
-    def written(byte: int) -> str:
-        return chr(byte) if 33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174 else chr(
-            256 + [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)].index(byte))
-
-    return {c: "".join(map(written, chr(c).encode())) for c in (32, *range(192, 256))}
+def _byte_letters() -> str:
+    """The character that stands for each byte in byte-level vocabularies: itself if it can be
+    printed, else one of those after U+00FF, in order."""
+    plain = [33 <= b <= 126 or 161 <= b <= 172 or b >= 174 for b in range(256)]
+    return "".join(chr(b) if plain[b] else chr(256 + plain[:b].count(False)) for b in range(256))
 
 
 _WRITTEN = _byte_letters()
 _SPACE = _WRITTEN[ord(" ")]
 
 
-def _single_spaced(text: str) -> bool:
-    """Whether white space stands alone everywhere, and only between words."""
-    if not any(c in text for c in _RARE_SPACES):  # a few fast searches settle it
-        return not (text[:1] in " \n" or text[-1:] in " \n" or any(p in text for p in ("  ", " \n", "\n ", "\n\n")))
-    return len(" ".join(text.split())) == len(text) and not any(c in text for c in _SEPARATORS)
+def _single_spaced(texts: pa.Array) -> np.ndarray:
+    """Whether white space stands alone everywhere in a text, and only between words."""
+    single = pc.invert(pc.match_substring_regex(texts, r"^$|^[ \n]|[ \n]$|[ \n][ \n]")).to_numpy(zero_copy_only=False)
+    single = single.copy()
+    for i in np.flatnonzero(pc.match_substring_regex(texts, f"[{''.join(_RARE_SPACES)}]")):
+        text = texts[int(i)].as_py()
+        single[i] = (len(" ".join(text.split())) == len(text)) and not any(c in text for c in _SEPARATORS)
+    return single
+
+
+class KnownWords:
+    """Ids of words met before, in a few arrays rather than an object for each word.
+
+    The first words met are kept, which are mostly the common ones.
+    """
+
+    def __init__(self):
+        self._words = pa.array([], pa.string())
+        self._ids, self._sizes = np.empty(0, np.uint32), np.empty(0, np.int32)
+
+    def ids(self, words: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+            ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where in it each of the (different) words begins and how many it
+        has.  ``encode`` is asked for new words only."""
+        place = pc.fill_null(pc.index_in(words, self._words), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self._sizes) + np.arange(len(new))
+        fresh = words.take(pa.array(new))
+        own_ids, own_sizes = encode(fresh.to_pylist())
+        ids, sizes = np.concatenate([self._ids, own_ids]), np.concatenate([self._sizes, own_sizes])
+        starts = np.cumsum(sizes, dtype=np.int32) - sizes
+        room = WORDS_KEPT - len(self._sizes)
+        if room > 0 and len(new):
+            self._words = pa.concat_arrays([self._words, fresh[:room]])
+            self._sizes = sizes[:len(self._words)].copy()
+            self._ids = ids[:self._sizes.sum()].copy()
+        return ids, starts[place], sizes[place]
 
 
 class WordEncoder:
@@ -67,6 +99,11 @@ class WordEncoder:
         # A vocabulary without a normalizer keeps case and spells the space before a word.
         self._keeps_space = self._tokenizer.normalizer is None
         self._encode_rest = lru_cache(1_000)(self.encode_whole)
+        self._after_space, self._first = KnownWords(), KnownWords()
+
+    @property
+    def highest_id(self) -> int:
+        return max(self._tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
 
     def encode_whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -84,7 +121,8 @@ class WordEncoder:
                 letters, rest = match.groups("")
             if plain or match:
                 spelled = letters if keeps_space else letters.lower()
-                own = [token.id for token in merge(before + (spelled if plain else spelled.translate(_WRITTEN)))]
+                own = [token.id for token in merge(
+                    before + (spelled if plain else charmap_decode(spelled.encode(), "strict", _WRITTEN)[0]))]
                 if rest:
                     own += self._encode_rest(rest)
             else:
@@ -93,51 +131,49 @@ class WordEncoder:
             sizes.append(len(own))
         return np.frombuffer(ids, np.uint32), np.frombuffer(sizes, np.int32)
 
-    def encode(self, texts: Iterable[str | None]) -> Iterable[np.ndarray]:
+    def encode(self, texts: Iterable[str | None] | pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; a null text has none."""
-        held: list[str] = []
-        size = 0
-        for text in texts:
-            held.append(text or "")
-            size += len(held[-1])
-            if size >= TEXT_AT_ONCE:
-                yield from self._encode_together(held)
-                held, size = [], 0
-        yield from self._encode_together(held)
-
-    def _encode_together(self, texts: list[str]) -> Iterable[np.ndarray]:
-        single = [bool(text) and _single_spaced(text) for text in texts]
-        by_words = iter(self._encode_by_words([text for text, own in zip(texts, single) if own]))
-        for text, own in zip(texts, single):
-            yield next(by_words) if own else np.array(self.encode_whole(text), "<u4")
-
-    def _encode_by_words(self, texts: list[str]) -> list[np.ndarray]:
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+        portion = (np.cumsum(sizes, dtype=np.int64) - sizes) // TEXT_AT_ONCE
+        cuts = np.flatnonzero(np.diff(portion, prepend=-1))
+        for begin, end in zip(cuts, np.append(cuts[1:], len(texts))):
+            yield from self._encode_together(pc.fill_null(texts[begin:end], ""))
+
+    def _encode_together(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        single = _single_spaced(texts)
+        by_words = iter(self._encode_by_words(texts.filter(pa.array(single))))
+        rest = iter(texts.filter(pa.array(~single)))
+        for own in single:
+            yield next(by_words) if own else np.array(self.encode_whole(next(rest).as_py()), "<u4")
+
+    def _encode_by_words(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of single-spaced texts; a word is looked up once, however often they hold it."""
-        if not texts:
+        if not len(texts):
             return []
-        whole = pa.array(texts)
         if not self._keeps_space:  # such a vocabulary has no capitals, so fewer words differ
-            whole = pc.ascii_lower(whole)
-        split = pc.split_pattern(pc.replace_substring(whole, "\n", " \n "), " ")
+            texts = pc.ascii_lower(texts)
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n "), " ")
         words = split.flatten().dictionary_encode()
-        places, distinct = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        places, distinct = words.indices.to_numpy(), words.dictionary
         text_starts = split.offsets.to_numpy()
         # Words that begin a text or a line have no space before them, and entries of their own.
         begins = text_starts[:-1]
-        line_end = distinct.index("\n") if "\n" in distinct else None
-        if line_end is not None:
+        line_end = pc.index(distinct, "\n").as_py()
+        if line_end >= 0:
             begins = np.union1d(begins, np.flatnonzero(places == line_end) + 1)
         first, own = np.unique(places[begins], return_inverse=True)
         places = places.copy()
         places[begins] = len(distinct) + own
-        if line_end is not None:  # a line end has no space before it either
+        if line_end >= 0:  # a line end has no space before it either
             places[places == line_end] = len(distinct) + len(first)
             first = np.append(first, line_end)
 
-        ids, sizes = self._encode_words(distinct, " ")
-        first_ids, first_sizes = self._encode_words([distinct[i] for i in first], "")
+        ids, starts, sizes = self._after_space.ids(distinct, lambda new: self._encode_words(new, " "))
+        first_ids, first_starts, first_sizes = self._first.ids(
+            distinct.take(pa.array(first)), lambda new: self._encode_words(new, ""))
+        starts = np.concatenate([starts, first_starts + np.int32(len(ids))])
         ids, sizes = np.concatenate([ids, first_ids]), np.concatenate([sizes, first_sizes])
-        starts = np.cumsum(sizes, dtype=np.int32) - sizes
         taken = sizes[places]
         ends = np.concatenate([[0], np.cumsum(taken, dtype=np.int32)]).astype(np.int32)
         source = np.repeat(starts[places] - ends[:-1], taken)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import json
 import random
 import re
 import zlib
@@ -258,6 +259,35 @@ def test_token_files_read_back(docs, rows, empty, scratch, spark):
     assert token_files.read_token_files(spark, f"{scratch}/no-tokens").count() == 0
 
 
+def test_vocabulary_beyond_two_bytes(spark, scratch):
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = json.load(file)
+    for token in vocabulary["added_tokens"]:
+        token["id"] += 40_000
+    vocabulary["model"]["vocab"] = {token: i + 40_000 for token, i in vocabulary["model"]["vocab"].items()}
+    with open(f"{scratch}/moved.json", "w", encoding="utf-8") as file:
+        json.dump(vocabulary, file)
+    texts = ["The quick brown fox, naturally.", None, "Étude in E"] * 40
+    docs = spark.createDataFrame([(None if i % 3 == 0 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    token_files.write_token_files(docs, f"{scratch}/moved", f"{scratch}/moved.json")
+    found = [np.frombuffer(r.ids, "<u4").tolist() for r in token_files.read_token_files(spark, f"{scratch}/moved").collect()]
+    encoder = WordEncoder(tokenizer_path("byte_bpe_50k.json"))
+    assert sorted(found) == sorted([*(i + 40_000 for i in encoder.encode_whole(t or "")), 0] for t in texts)
+
+
+def test_encoder_remembers_words_without_changing_ids(monkeypatch):
+    from starloom.llm import tokens
+
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 50)
+    monkeypatch.setattr(tokens, "TEXT_AT_ONCE", 200)
+    rng = random.Random(8)
+    words = ["the", "Émile", "naïve.", "x1", "don't", "(so)", "straße", "日本", *(f"w{i}ord" for i in range(90))]
+    texts = ["\n".join(" ".join(rng.choices(words, k=5)) for _ in range(3)) for _ in range(200)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encoder = WordEncoder(tokenizer_path(name))
+        assert [x.tolist() for x in encoder.encode(texts)] == [encoder.encode_whole(t) for t in texts]
+
+
 def test_fullest_equals_trying_all():
     rng = random.Random(0)
     for _ in range(200):
