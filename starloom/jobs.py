@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -450,9 +451,9 @@ def normalize_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return ListingChain(spark, source_dir).store_tables()["car"]
 
 
-def verify_store_roundtrip(spark: SparkSession, source_dir: str, fail: bool = False) -> DataFrame:
+def verify_store_roundtrip(spark: SparkSession, source_dir: str, fail: bool = True) -> DataFrame:
     """Every difference between the store part of the split and its rebuild; none expected.
-    With ``fail`` a difference stops the job."""
+    A difference stops the job unless ``fail`` is false."""
     return ListingChain(spark, source_dir).store_roundtrip(fail)
 
 
@@ -531,19 +532,29 @@ def csv_roundtrip_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv.read_csv(spark, path, declared_schema("listings_enriched"))
 
 
-def publish_with_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the loaded star to the warehouse store, text files being the fallback."""
+def _publish(spark: SparkSession, source_dir: str, job: str, refused: Collection[str] = ()) -> DataFrame:
     star = load_star(spark, source_dir)
-    root = job_dir(spark, source_dir, "warehouse")
+    root = job_dir(spark, source_dir, job)
     load = f"{root}/load-{uuid.uuid4().hex}"  # holds no old fact; the manifest switches to it last
     report = publish.publish_with_fallback(
-        spark, star, publish.parquet_writer(spark, load),
+        spark, star, publish.refusing_writer(publish.parquet_writer(spark, load), refused),
         lambda: store.mark_loading(spark, root), f"{load}_text")
     sinks = {r["table_name"]: r["sink"] for r in report.collect()}
     store.write_manifest(spark, root, {"status": "complete", "path": load, "sinks": sinks})
     return report
 
 
+def publish_with_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the loaded star to the warehouse store, text files being the fallback."""
+    return _publish(spark, source_dir, "warehouse")
+
+
+def publish_fallback_forced(spark: SparkSession, source_dir: str,
+                            refused: Collection[str] = ("dim_vehicle", "fact_car_sales")) -> DataFrame:
+    """Publish the loaded star to a store that refuses the named tables, which go to text files."""
+    return _publish(spark, source_dir, "partial_warehouse", refused)
+
+
 def stream_listing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the raw feed through cleaning into the processed listings; returns all rows
     appended so far (a rerun resumes from the saved progress)."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,21 @@ def parquet_writer(spark: SparkSession, root: str) -> Writer:
     return write
 
 
+class TableRefused(RuntimeError):
+    """The primary store does not take this table."""
+
+
+def refusing_writer(writer: Writer, refused: Collection[str]) -> Writer:
+    """``writer`` for a store that takes all tables but the named ones, in either case."""
+    names = {name.lower() for name in refused}
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        if name.lower() in names:
+            raise TableRefused(f"the primary store does not take {name}")
+        return writer(df, name)
+    return write
+
+
 def publish_with_fallback(spark: SparkSession, tables: Mapping[str, DataFrame | None],
                           primary: Writer, retire_fact: Callable[[], None],
                           fallback_root: str) -> DataFrame:

@@ -7,7 +7,9 @@ from collections import Counter
 
 import pytest
 
+from starloom import domain, jobs
 from starloom.operators import clean, profile
+from starloom.plans.star import load_star
 from starloom.sources import csv, publish
 from starloom.sources.tables import declared_schema, read_table
 from starloom.streaming import listings as stream_listings
@@ -148,3 +150,12 @@ def test_stream_resumes_over_several_files(spark, odd_dir, scratch, monkeypatch)
     assert key(got) == key(want)
     batches = {os.path.basename(p) for p in glob.glob(f"{target}/processed/batch=*")}
     assert len(batches) == 3
+
+
+@pytest.mark.parametrize("refused", [(), ("DIM_VEHICLE", "fact_car_sales"), domain.PUBLISH_ORDER])
+def test_refused_tables_go_to_text_and_keep_their_rows(spark, odd_dir, refused):
+    report = {r["table_name"]: (r["sink"], r["rows"])
+              for r in jobs.publish_fallback_forced(spark, odd_dir, refused).collect()}
+    names = {name.lower() for name in refused}
+    star = load_star(spark, odd_dir)
+    assert report == {name: ("fallback" if name in names else "primary", star[name].count()) for name in domain.PUBLISH_ORDER}
