@@ -91,26 +91,33 @@ def dimension(spark):
 def _changes(spark, *rows):
     return spark.createDataFrame(
         [(i, 10, dt.datetime(2024, 5, day), name, "X", "Y") for i, day, name in rows],
-        "change_id long, manufacturer_id int, effective_from timestamp, name string, country string, region string")
+        "change_id long, manufacturer_id int, effective_from timestamp, name string, country string, region string"
+    ).withColumn("received_at", F.col("effective_from"))
+
+
+def _start(dimension, target):
+    store.write_table(dimension, target, f"versions/batch={changes.FIRST}")
 
 
 def _names(spark, target):
-    state = changes.current_state(spark, target).orderBy("version").collect()
+    state = changes.dimension_after(spark, target).orderBy("version").collect()
     return [(r["name"], r["is_current"]) for r in state]
 
 
 def test_change_batch_replayed_over_its_own_result(spark, dimension, scratch):
     target = f"{scratch}/replayed"
-    changes.apply_batch(spark, _changes(spark, (1, 2, "B")), 0, dimension, target)
+    _start(dimension, target)
+    changes.apply_batch(spark, _changes(spark, (1, 2, "B")), 0, target)
     for _ in range(2):
-        changes.apply_batch(spark, _changes(spark, (2, 4, "C")), 1, dimension, target)
+        changes.apply_batch(spark, _changes(spark, (2, 4, "C")), 1, target)
         assert _names(spark, target) == [("A", False), ("B", False), ("C", True)]
 
 
 def test_old_change_of_the_same_day_delivered_again(spark, dimension, scratch):
     target = f"{scratch}/again"
-    changes.apply_batch(spark, _changes(spark, (1, 2, "B"), (2, 2, "C")), 0, dimension, target)
-    changes.apply_batch(spark, _changes(spark, (3, 2, "B")), 1, dimension, target)
+    _start(dimension, target)
+    changes.apply_batch(spark, _changes(spark, (1, 2, "B"), (2, 2, "C")), 0, target)
+    changes.apply_batch(spark, _changes(spark, (3, 2, "B")), 1, target)
     assert _names(spark, target) == [("A", False), ("C", True)]
     assert scd.SCD2_STATE == ("name", "country", "region")
 
