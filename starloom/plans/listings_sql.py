@@ -8,6 +8,7 @@ changes both sides.
 from __future__ import annotations
 
 from starloom import domain
+from starloom.sources.tables import FEED_DELIVERIES
 
 
 def _trim(x: str) -> str:
@@ -33,6 +34,7 @@ def _bins(col: str, spec: domain.BinSpec) -> str:
 _BRAND = _case(f"lower({_trim('Manufacturer')})", domain.MANUFACTURER_ALIASES,
                f"lower({_trim('Manufacturer')})")
 
+# NaN is found by its text: DuckDB may settle isnan() from file statistics, which leave NaN out.
 PREPARED_CTE = f"""
 prepared AS (
   SELECT * FROM (
@@ -42,11 +44,16 @@ prepared AS (
     FROM car_listings)
   WHERE listing_id IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL
     AND price IS NOT NULL AND transmission IS NOT NULL AND mileage IS NOT NULL
-    AND fuelType IS NOT NULL AND tax IS NOT NULL AND mpg IS NOT NULL AND NOT isnan(mpg)
-    AND engineSize IS NOT NULL AND NOT isnan(engineSize) AND manufacturer IS NOT NULL)"""
+    AND fuelType IS NOT NULL AND tax IS NOT NULL AND mpg IS NOT NULL AND CAST(mpg AS VARCHAR) <> 'nan'
+    AND engineSize IS NOT NULL AND CAST(engineSize AS VARCHAR) <> 'nan' AND manufacturer IS NOT NULL)"""
 
 PREPARE_LISTINGS_SQL = f"WITH {PREPARED_CTE}\nSELECT * FROM prepared"
 
+# Each later delivery, prepared like the first feed.
+STREAM_LISTING_INGEST_BATCHES_SQL = "\nUNION ALL ".join(
+    f"SELECT {number} AS delivery, * FROM (WITH {PREPARED_CTE.replace('FROM car_listings', f'FROM {name}')} SELECT * FROM prepared)"
+    for number, name in enumerate(FEED_DELIVERIES, start=1))
+
 _HOME_COUNTRY = _case("manufacturer", {k: v[0] for k, v in domain.MANUFACTURER_HOME.items()},
                       "'Unknown'")
 _HOME_REGION = _case("manufacturer", {k: v[1] for k, v in domain.MANUFACTURER_HOME.items()},

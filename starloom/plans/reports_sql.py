@@ -337,6 +337,26 @@ SELECT manufacturer, maker_country AS country, maker_region AS region,
        engine_size_class, age_category, price, mileage, tax, mpg, engine_size, age
 FROM lf WHERE manufacturer = 'Bmw'""")
 
+MARKET_TREE_SQL = _labelled("""
+, brands AS (
+  SELECT manufacturer, CASE WHEN avg(price) > 30000 THEN 'Luxury' WHEN avg(price) > 25000 THEN 'Premium'
+                            WHEN avg(price) > 15000 THEN 'Mid-Range' ELSE 'Budget' END AS segment
+  FROM lf GROUP BY manufacturer)
+, cars AS (
+  SELECT maker_region AS region, maker_country AS country, segment, manufacturer,
+         coalesce(vehicle_model, 'Unknown') AS model, price
+  FROM lf JOIN brands USING (manufacturer))
+, nodes AS (
+  SELECT 5 - bit_count(grouping(region, country, segment, manufacturer, model)) AS depth,
+         region, country, segment, manufacturer, model, count(*) AS car_count, avg(price) AS avg_price
+  FROM cars GROUP BY ROLLUP (region, country, segment, manufacturer, model))
+SELECT ['region', 'country', 'segment', 'manufacturer', 'model'][n.depth] AS level, n.region, n.country,
+       n.segment, n.manufacturer, n.model, n.car_count, n.avg_price,
+       100.0 * n.car_count / above.car_count AS parent_share_pct
+FROM nodes n JOIN nodes above ON above.depth = n.depth - 1
+  AND (n.depth < 2 OR above.region = n.region) AND (n.depth < 3 OR above.country = n.country)
+  AND (n.depth < 4 OR above.segment = n.segment) AND (n.depth < 5 OR above.manufacturer = n.manufacturer)""")
+
 ENGINE_CLASS_TREND_SQL = _labelled("""
 SELECT year, count(*) AS car_count, avg(price) AS avg_price, min(price) AS min_price,
        max(price) AS max_price

@@ -5,7 +5,7 @@ workspace, which is read from the session:
 
 * ``starloom.workspace.dir`` when the caller sets it,
 * else ``spark.checkpoint.dir`` (the cluster's shared checkpoint folder),
-* else Spark's own ``spark.sql.warehouse.dir``.
+* else, in local mode only, Spark's own ``spark.sql.warehouse.dir``.
 
 Lineage is cut with ``DataFrame.checkpoint()`` into the checkpoint folder named by
 ``spark.checkpoint.dir``; only when that is unset does the library fall back to a
@@ -57,6 +57,8 @@ def workspace_dir(spark: SparkSession) -> str:
     checkpoint = _conf(spark, "spark.checkpoint.dir")
     if checkpoint:
         return checkpoint.rstrip("/") + "/starloom"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {WORKSPACE_CONF} or spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/starloom"
 
 

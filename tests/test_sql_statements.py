@@ -61,6 +61,9 @@ CASES = [
     ("raw_to_market_share", jobs.raw_to_market_share, listings_sql.RAW_TO_MARKET_SHARE_SQL, True),
     ("stream_listing_ingest", jobs.stream_listing_ingest, listings_sql.STREAM_LISTING_INGEST_SQL, False),
     ("stream_market_share", jobs.stream_market_share, listings_sql.STREAM_MARKET_SHARE_SQL, False),
+    ("market_tree", jobs.market_tree, reports_sql.MARKET_TREE_SQL, False),
+    ("stream_listing_ingest_batches", jobs.stream_listing_ingest_batches,
+     listings_sql.STREAM_LISTING_INGEST_BATCHES_SQL, False),
     ("scd1_apply_transmission", jobs.scd1_apply_transmission, members_sql.SCD1_APPLY_TRANSMISSION_SQL, False),
     ("enforce_contract", jobs.enforce_contract, members_sql.ENFORCE_CONTRACT_SQL, False),
     ("extract_store_tables", jobs.extract_store_tables, members_sql.EXTRACT_STORE_TABLES_SQL, False),
