@@ -7,8 +7,10 @@ in double precision.
 
 Vectors are sorted into tiles of nearby ones.  Two tiles are multiplied only if the angle
 between their centres, less both radii, leaves room for a pair above the threshold; that bound
-is exact, so no link is lost, and on clustered data most pairs of tiles fall away.  A tile
-product never lists its pairs: it returns link counts and a spanning set of links per vector.
+is exact, so no link is lost, and on clustered data most pairs of tiles fall away.  Tiles that
+lie near each other form blocks, and a task multiplies all tiles of two blocks: a tile is sent
+once per block near it, not once per tile.  A task never lists its pairs: it returns link counts
+and a spanning set of links per vector.
 Equal vectors are collapsed into one with a count first.
 """
 
@@ -25,6 +27,8 @@ from starloom.llm.components import connected_components, local_labels
 from starloom.session import ensure_checkpoint_dir
 
 TILE_ROWS = 4_096
+BLOCK_BYTES = 32 << 20  # vectors of one block in double precision; a task holds two blocks
+LEAST_BLOCKS = 4  # few tiles still make several tasks
 _SLACK = 1e-9  # covers rounding in the double-precision bounds themselves
 
 
@@ -74,22 +78,32 @@ def _tile(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             unit_rows(np.stack(rows["v"].to_numpy())))
 
 
-def _multiply(threshold: float):
-    """Links between the one or two tiles of a group, as counts and spanning links."""
+def _multiply(near, threshold: float):
+    """Links between the near tiles of two blocks, as counts and spanning links.
+
+    ``near(i, js)`` tells which tiles ``js`` may hold a link with tile ``i``.  Every product is
+    reduced at once, so a group holds its vectors and one product, however many links there are.
+    """
     def solve(frame: pd.DataFrame) -> pd.DataFrame:
-        tiles = [_tile(part) for _, part in frame.groupby("tile")]
-        (ids, copies, x), within = tiles[0], len(tiles) == 1
-        other_ids, other_copies, y = tiles[-1]
-        i, j = linked_pairs(x, y, threshold, within)
-        counts = np.bincount(i, other_copies[j], len(ids)).astype(np.int64)
-        back = np.bincount(j, copies[i], len(other_ids)).astype(np.int64)
-        if within:
-            every, counts, offset = ids, counts + back, 0
-        else:
-            every, counts, offset = np.concatenate([ids, other_ids]), np.concatenate([counts, back]), len(ids)
-        labels = local_labels(len(every), i, j + offset)
+        parts = {key: _tile(part) for key, part in frame.groupby(["block", "at"])}
+        ids = np.concatenate([part[0] for part in parts.values()])
+        starts = dict(zip(parts, np.cumsum([0] + [len(part[0]) for part in parts.values()])))
+        blocks = sorted({block for block, _ in parts})
+        counts, labels = np.zeros(len(ids), np.int64), None
+        for key in (k for k in parts if k[0] == blocks[0]):
+            # Blocks are runs of tiles, so every tile of the later block comes after these.
+            others = [k for k in parts if k[0] == blocks[-1] and k[1] >= key[1]]
+            for other in (k for k, open_ in zip(others, near(key[1], [k[1] for k in others])) if open_):
+                (_, copies, x), (_, other_copies, y) = parts[key], parts[other]
+                i, j = linked_pairs(x, y, threshold, within=key == other)
+                if len(i):
+                    at, to = starts[key], starts[other]
+                    counts[at:at + len(x)] += np.bincount(i, other_copies[j], len(x)).astype(np.int64)
+                    counts[to:to + len(y)] += np.bincount(j, copies[i], len(y)).astype(np.int64)
+                    labels = local_labels(len(ids), i + at, j + to, labels)
         linked = np.flatnonzero(counts)
-        return pd.DataFrame({"id": every[linked], "n": counts[linked], "to": every[labels[linked]]})
+        to = ids[labels[linked]] if len(linked) else ids[linked]
+        return pd.DataFrame({"id": ids[linked], "n": counts[linked], "to": to})
 
     return solve
 
@@ -105,21 +119,46 @@ def _nearest_centre(centres: np.ndarray):
     return assign
 
 
-def _pairs_of_tiles(tiles: pd.DataFrame, centres: np.ndarray, threshold: float):
-    """For numbers of tiles, their pairs with later tiles and themselves that may hold a link."""
+def _chain(between: np.ndarray) -> np.ndarray:
+    """The place of every centre in a walk that always goes on to the nearest one left."""
+    place, at = np.full(len(between), -1), 0
+    for step in range(len(between)):
+        place[at] = step
+        at = int(np.where(place < 0, between[at], np.inf).argmin())
+    return place
+
+
+def _near_tiles(tiles: pd.DataFrame, between: np.ndarray, threshold: float):
+    """A test whether tile ``i`` and each of tiles ``js`` may hold a link; ``i`` itself may."""
     limit = np.arccos(threshold) + 1e-6
-    between = np.arccos(np.clip(centres @ centres.T, -1, 1))
-    tile, centre, radius = (tiles[c].to_numpy() for c in ("tile", "centre", "radius"))
+    centre, radius = tiles["centre"].to_numpy(), tiles["radius"].to_numpy()
+
+    def near(i: int, js) -> np.ndarray:
+        js = np.asarray(js, np.int64)
+        return (between[centre[i], centre[js]] - radius[js] - radius[i] <= limit) | (js == i)
+
+    return near
+
+
+def _pairs_of_blocks(tiles: np.ndarray, near, block_tiles: int):
+    """For numbers of blocks, the tiles they bring into pairs with later blocks and themselves."""
+    blocks = -(-len(tiles) // block_tiles)
 
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for i in frame["id"].tolist():
-                apart = between[centre[i], centre[i:]]
-                near = np.union1d(np.flatnonzero(apart - radius[i:] - radius[i] <= limit) + i, [i])
-                pair = i * len(tile) + near
-                other = near != i
-                yield pd.DataFrame({"tile": np.concatenate([np.full(len(near), tile[i]), tile[near[other]]]),
-                                    "pair": np.concatenate([pair, pair[other]])})
+        for first in (i for frame in frames for i in frame["id"].tolist()):
+            start = first * block_tiles
+            mine = np.arange(start, min(start + block_tiles, len(tiles)))
+            later = np.arange(start, len(tiles))
+            open_ = np.stack([near(i, later) for i in mine])
+            theirs = later[open_.any(axis=0) & (later > mine[-1])]
+            partners = later // block_tiles
+            found = [(mine, np.full(len(mine), first)), (theirs, theirs // block_tiles)]
+            for i, row in zip(mine, open_):
+                seconds = np.unique(partners[row & (partners > first)])
+                found.append((np.full(len(seconds), i), seconds))
+            at, second = (np.concatenate(c) for c in zip(*found))
+            yield pd.DataFrame({"tile": tiles[at], "at": at, "block": at // block_tiles,
+                                "pair": first * blocks + second})
 
     return pairs
 
@@ -180,7 +219,13 @@ def _link_width(same: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     tiled = (placed.join(sizes, "centre")  # one row per centre
              .withColumn("tile", F.xxhash64("centre", F.pmod("id", "cuts"))).checkpoint())
     tiles = tiled.groupBy("tile").agg(F.first("centre").alias("centre"), F.max("angle").alias("radius")).toPandas()
-    # Pairs can grow with the square of the tiles, so tasks list them.
-    pairs = spark.range(len(tiles)).mapInPandas(_pairs_of_tiles(tiles, centres, threshold), "tile long, pair long")
+    between = np.arccos(np.clip(centres @ centres.T, -1, 1))
+    tiles = tiles.assign(place=_chain(between)[tiles["centre"]]).sort_values(["place", "tile"], ignore_index=True)
+    near = _near_tiles(tiles, between, threshold)
+    fitting = BLOCK_BYTES // (8 * tile_rows * centres.shape[1])
+    block_tiles = max(1, min(fitting, -(-len(tiles) // LEAST_BLOCKS)))
+    # Pairs can grow with the square of the blocks, so tasks list them.
+    pairs = spark.range(-(-len(tiles) // block_tiles)).mapInPandas(
+        _pairs_of_blocks(tiles["tile"].to_numpy(), near, block_tiles), "tile long, at long, block long, pair long")
     return (tiled.select("id", "v", "copies", "tile").join(pairs, "tile")
-            .groupBy("pair").applyInPandas(_multiply(threshold), "id long, n long, to long"))
+            .groupBy("pair").applyInPandas(_multiply(near, threshold), "id long, n long, to long"))
