@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.stats import exact_quantile
+from starloom.operators.stats import grouped_quantiles
 
 FRACTIONAL = ("double", "float")
 
@@ -91,16 +91,18 @@ def profile_value_counts(df: DataFrame) -> DataFrame:
 
 def profile_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: count, extremes, mean, exact median and first quartile, and
-    sample deviation and variance (NULL below two values)."""
+    sample deviation and variance (NULL below two values).  NaN counts as missing, and a
+    column without values has no row."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                F.col(c).cast("double").alias("v")) for c in columns])
     long = df.select(F.explode(pairs).alias("p")).select("p.*").where(
         F.col("v").isNotNull() & ~F.isnan("v"))
-    return long.groupBy("column_name").agg(
+    moments = long.groupBy("column_name").agg(
         F.count("v").alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
-        F.avg("v").alias("mean"), exact_quantile("v", 0.5).alias("median"),
-        exact_quantile("v", 0.25).alias("q1"), F.stddev_samp("v").alias("stddev_samp"),
-        F.var_samp("v").alias("var_samp"))
+        F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev_samp"), F.var_samp("v").alias("var_samp"))
+    quantiles = grouped_quantiles(long, "column_name", "v", {"median": 0.5, "q1": 0.25})
+    return moments.join(quantiles, "column_name").select(
+        "column_name", "n", "min", "max", "mean", "median", "q1", "stddev_samp", "var_samp")
 
 
 def profile_domains(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom import domain
 from starloom.functions import conform, tier
 from starloom.operators.joins import small_side
-from starloom.operators.stats import exact_quantile, normal_quantile, pearson, valid
+from starloom.operators.stats import exact_quantile, normal_quantile, pairwise_pearson, valid
 from starloom.plans.star import current_members, fact_with
 
 Star = Mapping[str, DataFrame]
@@ -215,20 +215,11 @@ def price_box_summary(star: Star) -> DataFrame:
 def correlation_matrix(star: Star, measures: Sequence[str] = domain.FACT_MEASURES) -> DataFrame:
     """Pearson correlation of every ordered pair of measures, graded against |r|.
 
-    Each fact row is unfolded into one (pair, x, y) row per unordered pair of measures,
-    rows where either value is missing or NaN are dropped, and one grouped aggregation
-    (combined map-side, one group per pair) gives every r.  r(x, x) is 1 when x varies,
-    and r(y, x) is r(x, y).
+    One pass over the fact serves all pairs.  r(x, x) is 1 when x varies, and r(y, x) is r(x, y).
     """
-    f = star[domain.FACT].select(*[F.col(m).cast("double").alias(m) for m in measures])
+    f = star[domain.FACT]
     pairs = [(x, y) for i, x in enumerate(measures) for y in measures[i:]]
-    unfolded = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                                  F.col(x).alias("vx"), F.col(y).alias("vy"))
-                         for x, y in pairs])
-    both = (F.col("vx").isNotNull() & F.col("vy").isNotNull()
-            & ~F.isnan("vx") & ~F.isnan("vy"))
-    long = f.select(F.explode(unfolded).alias("e")).select("e.*").where(both)
-    found = long.groupBy("x", "y").agg(pearson(F.col("vx"), F.col("vy")).alias("r"))
+    found = pairwise_pearson(f, measures)
     # Each unordered pair's r serves both orders: (x, y) and (y, x).
     grid = f.sparkSession.createDataFrame(
         [(x, y, a, b) for x, y in pairs for a, b in {(x, y), (y, x)}],
