@@ -49,6 +49,21 @@ def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
         return deliveries.delivered_cars(spark, root)
 
 
+def withdraw_delivery(spark: SparkSession, source_dir: str, withdrawn: int = 2) -> DataFrame:
+    """Take one delivery back out of the star that holds them all; returns the delivered cars left.
+
+    The star it is taken from stays beside the one that takes deliveries.
+    """
+    incremental_load(spark, source_dir)
+    root = job_dir(spark, source_dir, f"star_without_delivery_{withdrawn}")
+    others = {number: read_table(spark, source_dir, name)
+              for number, name in enumerate(FEED_DELIVERIES, start=1) if number != withdrawn}
+    with store.path_lock(root):
+        deliveries.start_from(spark, root, job_dir(spark, source_dir, "delivered_star"))
+        deliveries.withdraw_delivery(spark, root, withdrawn, others)
+        return deliveries.delivered_cars(spark, root)
+
+
 def market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per manufacturer: listings, share of all fact rows, price figures."""
     return reports.market_share(load_star(spark, source_dir))

@@ -50,6 +50,10 @@ def _table(spark: SparkSession, manifest: Mapping, name: str) -> DataFrame:
     return out
 
 
+def _fact_paths(manifest: Mapping) -> list[str]:
+    return [f"{part['path']}/{domain.FACT}" for part in manifest["parts"] if domain.FACT in part["tables"]]
+
+
 def _open(spark: SparkSession, manifest: Mapping) -> StarTables:
     return StarTables({name: _table(spark, manifest, name) for name in domain.PUBLISH_ORDER}, manifest["rows"])
 
@@ -113,6 +117,20 @@ def _new_members(star: StarTables, listings: DataFrame, last_keys: Mapping[str,
     return members, counts
 
 
+def _add_members(spark: SparkSession, manifest: Mapping, path: str, delivery: int, listings: DataFrame,
+                 load_time: dt.datetime | None) -> dict:
+    """Write members for labels in ``listings`` that have none; returns the manifest with a part
+    at ``path`` that holds them, and no facts yet."""
+    last = manifest["last_keys"]
+    members, added = _new_members(_open(spark, manifest), listings, last, load_time or default_load_time())
+    if members:
+        store.write_tables({name: df.coalesce(1) if added[name] <= SMALL_TABLE_ROWS else df
+                            for name, df in members.items()}, path)
+    return {**manifest, "rows": {name: n + added.get(name, 0) for name, n in manifest["rows"].items()},
+            "last_keys": {name: key + added.get(name, 0) for name, key in last.items()},
+            "parts": [*manifest["parts"], {"delivery": delivery, "cars": 0, "path": path, "tables": list(members)}]}
+
+
 def load_delivery(spark: SparkSession, root: str, delivery: int, raw: DataFrame,
                   load_time: dt.datetime | None = None) -> int:
     """Load one delivery of the raw feed into the star under ``root``; returns the cars added.
@@ -127,40 +145,89 @@ def load_delivery(spark: SparkSession, root: str, delivery: int, raw: DataFrame,
     rest = [c for c in listings.columns if c != "listing_id"]
     fresh = (listings.groupBy("listing_id").agg(F.min(F.struct(*rest)).alias("car"))
              .select("listing_id", "car.*"))
-    if manifest["parts"]:
-        loaded = spark.read.parquet(*[f"{part['path']}/{domain.FACT}" for part in manifest["parts"]])
+    if _fact_paths(manifest):
+        loaded = spark.read.parquet(*_fact_paths(manifest))
         fresh = fresh.join(loaded.select("listing_id"), "listing_id", "left_anti")
     fresh = fresh.checkpoint()
     cars = fresh.count()
     if not cars:
         return 0
 
-    star, last = _open(spark, manifest), manifest["last_keys"]
-    members, added = _new_members(star, fresh, last, load_time or default_load_time())
-    part = {"delivery": delivery, "cars": cars, "path": f"{root}/delivery-{delivery}-{uuid.uuid4().hex}",
-            "tables": [*members, domain.FACT]}
-    if members:
-        store.write_tables({name: df.coalesce(1) if added[name] <= SMALL_TABLE_ROWS else df
-                            for name, df in members.items()}, part["path"])
-    rows = {name: n + added.get(name, 0) for name, n in manifest["rows"].items()}
-    dims = _open(spark, {**manifest, "rows": rows, "parts": [*manifest["parts"], {**part, "tables": list(members)}]})
-    facts = dense_key_parallel(lookup_dimension_keys(stage_flat(fresh), dims, rows),
+    path = f"{root}/delivery-{delivery}-{uuid.uuid4().hex}"
+    grown = _add_members(spark, manifest, path, delivery, fresh, load_time)
+    facts = dense_key_parallel(lookup_dimension_keys(stage_flat(fresh), _open(spark, grown), grown["rows"]),
                                ["year", "price", "mileage", "car_id"], FACT_KEY)
-    store.write_table(facts.withColumn(FACT_KEY, F.col(FACT_KEY) + last[domain.FACT]).select(
+    last = manifest["last_keys"][domain.FACT]
+    store.write_table(facts.withColumn(FACT_KEY, F.col(FACT_KEY) + last).select(
         *domain.STAR_COLUMNS[domain.FACT], F.col("car_id").alias("listing_id"), F.lit(delivery).alias("delivery")),
-        part["path"], domain.FACT)
+        path, domain.FACT)
 
-    used = {name: last[name] + added.get(name, 0) for name in last} | {domain.FACT: last[domain.FACT] + cars}
-    store.write_manifest(spark, root, {**manifest, "rows": rows, "last_keys": used, "parts": [*manifest["parts"], part]})
+    *parts, part = grown["parts"]
+    part = {**part, "cars": cars, "tables": [*part["tables"], domain.FACT]}
+    store.write_manifest(spark, root, {**grown, "last_keys": grown["last_keys"] | {domain.FACT: last + cars},
+                                       "parts": [*parts, part]})
     return cars
 
 
+def start_from(spark: SparkSession, root: str, other: str) -> None:
+    """Let the star under ``root`` begin as the one under ``other`` is now, sharing its files.
+
+    A star that already began from that state is left as it is.
+    """
+    manifest, current = store.read_manifest(spark, other), store.read_manifest(spark, root)
+    state = [manifest["base"], *(part["path"] for part in manifest["parts"])]
+    if not current or current.get("began") != state:
+        store.write_manifest(spark, root, {**manifest, "began": state})
+
+
+def withdraw_delivery(spark: SparkSession, root: str, delivery: int, others: Mapping[int, DataFrame],
+                      load_time: dt.datetime | None = None) -> int:
+    """Take a delivery back out of the star under ``root``; returns the number of cars that left.
+
+    ``others`` holds the raw lines of the deliveries that stay, by number.  A car that one of
+    them brought complete too keeps its key and takes the values of the earliest; the rest
+    leave.  All other fact rows, keys and members stay.  Only replaced rows are written, and one
+    switch of the manifest makes the withdrawal visible, so a stop before it changes nothing.
+    Withdrawing again changes nothing, and loading the delivery again brings back what left.
+    """
+    ensure_checkpoint_dir(spark)
+    manifest = store.read_manifest(spark, root)
+    # All fact rows of a part count for one delivery.
+    parts = [part for part in manifest["parts"] if part["delivery"] == delivery and domain.FACT in part["tables"]]
+    if not parts:
+        return 0
+    keys = spark.read.parquet(*[f"{part['path']}/{domain.FACT}" for part in parts]).select("listing_id", FACT_KEY)
+    stay = {**manifest, "parts": [{**part, "cars": 0, "tables": [t for t in part["tables"] if t != domain.FACT]}
+                                  if part in parts else part for part in manifest["parts"]]}
+    lines = None
+    for number, raw in others.items():
+        own = clean.prepare_listings(raw).join(keys, "listing_id", "left_semi").withColumn("delivery", F.lit(number))
+        lines = own if lines is None else lines.unionByName(own)
+    found = {}
+    if lines is not None:
+        rest = [c for c in lines.columns if c not in ("listing_id", "delivery")]
+        kept = (lines.groupBy("listing_id").agg(F.min(F.struct("delivery", *rest)).alias("car"))
+                .select("listing_id", "car.*").checkpoint())
+        found = {row["delivery"]: row["count"] for row in kept.groupBy("delivery").count().collect()}
+    for number, cars in sorted(found.items()):
+        path = f"{root}/delivery-{number}-{uuid.uuid4().hex}"
+        listings = enrich.enrich_listings(kept.where(F.col("delivery") == number).drop("delivery"))
+        stay = _add_members(spark, stay, path, number, listings, load_time)
+        facts = lookup_dimension_keys(stage_flat(listings), _open(spark, stay), stay["rows"])
+        store.write_table(facts.join(keys, facts["car_id"] == keys["listing_id"]).select(
+            *domain.STAR_COLUMNS[domain.FACT], "listing_id", F.lit(number).alias("delivery")), path, domain.FACT)
+        *before, part = stay["parts"]
+        stay = {**stay, "parts": [*before, {**part, "cars": cars, "tables": [*part["tables"], domain.FACT]}]}
+    store.write_manifest(spark, root, stay)
+    return sum(part["cars"] for part in parts) - sum(found.values())
+
+
 def delivered_cars(spark: SparkSession, root: str) -> DataFrame:
     """Every car that deliveries added to the star under ``root``: the listing and delivery it
     came from, its fact key, and the labels of the members its fact row points to."""
     manifest = store.read_manifest(spark, root)
     star = _open(spark, manifest)
-    paths = [f"{part['path']}/{domain.FACT}" for part in manifest["parts"]]
+    paths = _fact_paths(manifest)
     facts = (spark.read.parquet(*paths) if paths else
              star[domain.FACT].limit(0).selectExpr("*", "0L AS listing_id", "0 AS delivery"))
     labelled = fact_with(StarTables({**star, domain.FACT: facts}, star.rows),

@@ -136,3 +136,42 @@ def test_delivery_stream_is_the_same_for_any_cut_and_after_a_stop(spark, small_d
     stream_listings.ingest_deliveries(spark, folder, FEED_DELIVERIES, cut, f"{cut}/_checkpoint")
     assert spark.read.parquet(f"{cut}/processed").select("batch").distinct().count() > 3
     assert _streamed(spark, cut) == _streamed(spark, whole)
+
+
+def test_a_withdrawn_delivery_leaves_as_if_it_had_never_come(spark, small_dir, fresh_star, monkeypatch):
+    feeds = dict(enumerate(_feeds(spark, small_dir), start=1))
+    # Some cars of the second delivery come again in the third, at another price and with a new fuel made up for the test.
+    again = feeds[2].limit(40).withColumns({"price": F.lit(4321).cast(feeds[2].schema["price"].dataType),
+                                            "fuelType": F.lit("Steam")})
+    known = feeds[3].join(again, "listing_id", "left_anti")
+    feeds[3] = known.unionByName(again).checkpoint()
+    for number, raw in feeds.items():
+        deliveries.load_delivery(spark, fresh_star, number, raw)
+    before = {r.listing_id: r for r in deliveries.delivered_cars(spark, fresh_star).collect()}
+    others = {number: raw for number, raw in feeds.items() if number != 2}
+
+    def stop(*args):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "write_manifest", stop)
+        with pytest.raises(RuntimeError):
+            deliveries.withdraw_delivery(spark, fresh_star, 2, others)
+    assert {r.listing_id: r for r in deliveries.delivered_cars(spark, fresh_star).collect()} == before
+
+    gone = deliveries.withdraw_delivery(spark, fresh_star, 2, others)
+    after = {r.listing_id: r for r in deliveries.delivered_cars(spark, fresh_star).collect()}
+    complete = {number: set(raw.toPandas().dropna().listing_id) for number, raw in others.items()}
+    assert set(after) == complete[1] | complete[3]
+    assert gone == len(before) - len(after) > 0
+    moved = {i for i, r in before.items() if r.delivery == 2} & set(after)
+    third = feeds[3].toPandas().dropna().drop_duplicates("listing_id").set_index("listing_id")
+    assert moved and all(after[i].delivery == 3 and after[i].price == int(third.price[i]) for i in moved)
+    steam = {i for i in moved if third.fuelType[i] == "Steam"}
+    assert steam and all((after[i].fuel_type == "Steam") == (i in steam) for i in moved)
+    assert all(after[i].car_sales_tk == before[i].car_sales_tk for i in after)
+    assert all(after[i] == before[i] for i in after if i not in moved)
+
+    assert deliveries.withdraw_delivery(spark, fresh_star, 2, others) == 0
+    assert deliveries.load_delivery(spark, fresh_star, 2, feeds[2]) == gone
+    assert {r.listing_id for r in deliveries.delivered_cars(spark, fresh_star).select("listing_id").collect()} == set(before)
