@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import facts, profile, quality
 from starloom.operators.keys import dense_key_parallel
-from starloom.plans import audits, deliveries, history, listings, market, members, olap, reports, validation
+from starloom.plans import audits, deliveries, history, listings, market, members, offers, olap, reports, validation
 from starloom.plans.listings import ListingChain
 from starloom.plans.star import (STAR_JOB, default_load_time, load_star, namespace_tables,
                                  published_folder)
@@ -319,6 +319,13 @@ def market_segmentation(spark: SparkSession, source_dir: str, k: int = 4) -> Dat
     return market.market_segmentation(src["car"], src["listings_enriched"], k)
 
 
+def best_offers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cars that no other car of the same model beats on price, mileage and year."""
+    src = read_tables(spark, source_dir, ("car", "car_model", "manufacturer", "listings_enriched"))
+    return offers.best_offers(offers.market_cars(
+        src["car"], src["car_model"], src["manufacturer"], src["listings_enriched"]))
+
+
 def estimate_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """The price of every flat listing as the store's cars suggest it, and the gap to its own."""
     return market.estimate_prices(read_tables(spark, source_dir, WAREHOUSE_SOURCES))

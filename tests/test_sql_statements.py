@@ -6,7 +6,7 @@ import pytest
 
 from sqlcheck import duck, same_rows
 from starloom import jobs
-from starloom.plans import listings_sql, members_sql, olap, reports_sql
+from starloom.plans import listings_sql, members_sql, offers, olap, reports_sql
 
 CASES = [
     ("market_share", jobs.market_share, reports_sql.MARKET_SHARE_SQL, True),
@@ -48,6 +48,7 @@ CASES = [
     ("prepare_listings", jobs.prepare_listings, listings_sql.PREPARE_LISTINGS_SQL, False),
     ("enrich_listings", jobs.enrich_listings, listings_sql.ENRICH_LISTINGS_SQL, False),
     ("explore_listings", jobs.explore_listings, listings_sql.EXPLORE_LISTINGS_SQL, False),
+    ("best_offers", jobs.best_offers, offers.BEST_OFFERS_SQL, False),
     ("profile_numeric", jobs.profile_numeric, listings_sql.PROFILE_NUMERIC_SQL, False),
     ("profile_domains", jobs.profile_domains, listings_sql.PROFILE_DOMAINS_SQL, False),
     ("profile_sentinel_rows", jobs.profile_sentinel_rows, listings_sql.PROFILE_SENTINEL_ROWS_SQL, False),
