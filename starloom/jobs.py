@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import facts, profile, quality
 from starloom.operators.keys import dense_key_parallel
-from starloom.plans import audits, deliveries, history, listings, market, members, offers, olap, reports, validation
+from starloom.plans import audits, cube, deliveries, history, listings, market, members, offers, olap, reports, validation
 from starloom.plans.listings import ListingChain
 from starloom.plans.star import (STAR_JOB, default_load_time, load_star, namespace_tables,
                                  published_folder)
@@ -49,6 +49,14 @@ def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
         return deliveries.delivered_cars(spark, root)
 
 
+def market_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals of the star with all deliveries, for every combination of five attributes."""
+    incremental_load(spark, source_dir)
+    root = job_dir(spark, source_dir, "market_totals")
+    with store.path_lock(root):
+        return cube.update_totals(spark, root, job_dir(spark, source_dir, "delivered_star"))
+
+
 def withdraw_delivery(spark: SparkSession, source_dir: str, withdrawn: int = 2) -> DataFrame:
     """Take one delivery back out of the star that holds them all; returns the delivered cars left.
 

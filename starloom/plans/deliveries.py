@@ -50,7 +50,8 @@ def _table(spark: SparkSession, manifest: Mapping, name: str) -> DataFrame:
     return out
 
 
-def _fact_paths(manifest: Mapping) -> list[str]:
+def fact_paths(manifest: Mapping) -> list[str]:
+    """The fact files that deliveries added, in the order they were loaded."""
     return [f"{part['path']}/{domain.FACT}" for part in manifest["parts"] if domain.FACT in part["tables"]]
 
 
@@ -145,8 +146,8 @@ def load_delivery(spark: SparkSession, root: str, delivery: int, raw: DataFrame,
     rest = [c for c in listings.columns if c != "listing_id"]
     fresh = (listings.groupBy("listing_id").agg(F.min(F.struct(*rest)).alias("car"))
              .select("listing_id", "car.*"))
-    if _fact_paths(manifest):
-        loaded = spark.read.parquet(*_fact_paths(manifest))
+    if fact_paths(manifest):
+        loaded = spark.read.parquet(*fact_paths(manifest))
         fresh = fresh.join(loaded.select("listing_id"), "listing_id", "left_anti")
     fresh = fresh.checkpoint()
     cars = fresh.count()
@@ -227,7 +228,7 @@ def delivered_cars(spark: SparkSession, root: str) -> DataFrame:
     came from, its fact key, and the labels of the members its fact row points to."""
     manifest = store.read_manifest(spark, root)
     star = _open(spark, manifest)
-    paths = _fact_paths(manifest)
+    paths = fact_paths(manifest)
     facts = (spark.read.parquet(*paths) if paths else
              star[domain.FACT].limit(0).selectExpr("*", "0L AS listing_id", "0 AS delivery"))
     labelled = fact_with(StarTables({**star, domain.FACT: facts}, star.rows),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom import jobs
 from starloom.functions import conform
 from starloom.operators import clean
-from starloom.plans import deliveries
+from starloom.plans import cube, deliveries
 from starloom.plans.star import STAR_JOB, load_star
 from starloom.session import job_dir
 from starloom.sources import store
@@ -175,3 +175,27 @@ def test_a_withdrawn_delivery_leaves_as_if_it_had_never_come(spark, small_dir, f
     assert deliveries.withdraw_delivery(spark, fresh_star, 2, others) == 0
     assert deliveries.load_delivery(spark, fresh_star, 2, feeds[2]) == gone
     assert {r.listing_id for r in deliveries.delivered_cars(spark, fresh_star).select("listing_id").collect()} == set(before)
+
+
+def test_totals_follow_deliveries_and_equal_a_new_count(spark, small_dir, fresh_star, scratch, monkeypatch):
+    root = f"{scratch}/totals-{uuid.uuid4().hex}"
+    cube.update_totals(spark, root, fresh_star)
+    deliveries.load_delivery(spark, fresh_star, 1, _feeds(spark, small_dir)[0])
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "write_manifest", lambda *args: 1 / 0)  # stops before the switch
+        with pytest.raises(ZeroDivisionError):
+            cube.update_totals(spark, root, fresh_star)
+    totals = cube.update_totals(spark, root, fresh_star)
+    rows = _rows(totals)
+    star = deliveries.delivered_star(spark, fresh_star)
+    assert rows == _rows(cube.market_totals(star)) == _rows(cube.update_totals(spark, root, fresh_star))
+    found = totals.toPandas()
+    whole = found[found[list(cube.ATTRIBUTES)].isna().all(axis=1)]
+    prices = star["fact_car_sales"].select("price").toPandas().price
+    assert whole[["car_count", "total_price", "min_price", "max_price"]].values.tolist() == [
+        [len(prices), prices.sum(), prices.min(), prices.max()]]
+    for name in cube.ATTRIBUTES:
+        others = [a for a in cube.ATTRIBUTES if a != name]
+        parts, sums = found[found[name].notna()], found[found[name].isna()]
+        added = parts.groupby(others, dropna=False).car_count.sum()
+        assert sorted(added) == sorted(sums.car_count) and len(added) == len(sums)
