@@ -2,15 +2,16 @@
 
 A page is cut into blocks of text.  Elements that hold menus, headers, footers, sidebars,
 notices, adverts, forms or reader comments are left out by their tag or by their class, id or
-role.  Where a page marks its article, the blocks inside are the main text, also when the
-article lies in an element that would be left out, such as a form around the whole page.
+role, but a marked article is kept also when it lies in such an element, for example in a form
+around the whole page.
 
-Other pages are told apart from their template by differencing.  Every page is paired with the
-one nearest to it by URL, which shares most of its path; the blocks of both are aligned by
-their longest common subsequence, and shared blocks are deleted.  Blocks inside a marked
-article are not deleted: pages of one host often quote the same passage.  The query counts as
-the last step of the path.  URLs of a host with the same blocks count as one page, so that
-copies do not delete each other.
+Text is told apart from its template by differencing.  Every page is paired with the one nearest
+to it by URL, which shares most of its path; the blocks of both are aligned by their longest
+common subsequence, and shared blocks are deleted.  Where a page marks its article, the mark
+corrects the outcome: shared blocks inside come back, because pages of one host often quote the
+same passage, and what the page has of its own outside goes too.  The query counts as the last
+step of the path.  URLs of a host with the same blocks count as one page, so that copies do not
+delete each other.
 
 The nearest page is found from the smallest and largest URL under each path, which are plain
 minimum and maximum aggregates, so a host with a third of all pages is never sorted in one
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Sequence
 from urllib.parse import quote, urlsplit
 
 import pandas as pd
@@ -167,12 +169,12 @@ def _blocks(page: str, enter_named: bool) -> tuple[list[str], list[str], bool]:
     return inside, outside, passed_over
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
+def shared_lines(a: Sequence, b: Sequence) -> set[int]:
     """Positions in ``a`` of a longest common subsequence with ``b``.
 
     Lengths for all beginnings of ``b`` are held as the zero bits of one integer per line.
     """
-    where: dict[str, int] = {}
+    where: dict = {}
     for j, line in enumerate(b):
         where[line] = where.get(line, 0) | 1 << j
     every = (1 << len(b)) - 1
@@ -216,20 +218,27 @@ def url_parts(url: str | None) -> tuple[str, str]:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    @F.pandas_udf("struct<host: string, path: string, article: string, lines: array<string>>")
+    """Host, path and blocks of every page; the first ``marked`` ones lie inside a marked article."""
+    @F.pandas_udf("struct<host: string, path: string, marked: int, lines: array<string>>")
     def parse(urls: pd.Series, texts: pd.Series) -> pd.DataFrame:
         rows = []
         for url, text in zip(urls, texts):
             inside, outside = page_blocks(text)
-            rows.append((*url_parts(url), "\n".join(inside) if inside else None, [] if inside else outside))
-        return pd.DataFrame(rows, columns=["host", "path", "article", "lines"])
+            rows.append((*url_parts(url), len(inside), inside + outside))
+        return pd.DataFrame(rows, columns=["host", "path", "marked", "lines"])
 
     return pages.select("page_id", "url", parse("url", "html").alias("p")).select("page_id", "url", "p.*")
 
 
+def _hashes(lines: str) -> Column:
+    """A number for every block: pages are compared by these, so no text is sent to another page."""
+    return F.transform(lines, lambda line: F.xxhash64(line))
+
+
 def _neighbours(parsed: DataFrame) -> DataFrame:
-    """For every URL with blocks to judge, the blocks of the nearest other URL of its host."""
-    urls = (parsed.where(F.size("lines") > 0).groupBy("host", "path")
+    """For every URL with text, the hashed blocks of the nearest other URL of its host."""
+    urls = (parsed.where(F.size("lines") > 0).select("page_id", "host", "path", _hashes("lines").alias("lines"))
+            .groupBy("host", "path")
             .agg(F.min_by("lines", F.struct("page_id", F.xxhash64("lines"))).alias("lines"))
             .withColumn("content", F.xxhash64("lines"))
             .checkpoint())  # used several times below, and costs a pass over all pages
@@ -249,17 +258,24 @@ def _neighbours(parsed: DataFrame) -> DataFrame:
             .select("host", "path", "other_lines"))
 
 
-def _without_shared(lines: Column, other: Column) -> Column:
+def own_blocks(lines: Sequence[str], marked: int, shared: set[int]) -> list[str]:
+    """What differencing leaves of a page, corrected by the mark of its article if it has one."""
+    kept = set(range(len(lines))) - shared
+    if marked:
+        kept = {i for i in kept if i < marked} | {i for i in shared if i < marked}
+    return [lines[i] for i in sorted(kept)]
+
+
+def _without_shared(lines: str, marked: str, other: str) -> Column:
     @F.pandas_udf("string")
-    def difference(own: pd.Series, others: pd.Series) -> pd.Series:
+    def difference(lines: pd.Series, marked: pd.Series, own: pd.Series, others: pd.Series) -> pd.Series:
         kept = []
-        for a, b in zip(own, others):
-            a = list(a)
-            shared = shared_lines(a, list(b)) if b is not None and len(a) else set()
-            kept.append("\n".join(x for i, x in enumerate(a) if i not in shared))
+        for texts, inside, a, b in zip(lines, marked, own, others):
+            shared = shared_lines(a.tolist(), b.tolist()) if b is not None else set()
+            kept.append("\n".join(own_blocks(texts, inside, shared)))
         return pd.Series(kept, dtype=object)
 
-    return difference(lines, other)
+    return difference(lines, marked, _hashes(lines), other)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -271,5 +287,4 @@ def main_text(pages: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(pages.sparkSession)
     parsed = _parsed(pages)
     paired = parsed.join(_neighbours(parsed), ["host", "path"], "left")
-    return paired.select("page_id", "url", F.coalesce("article", _without_shared(F.col("lines"), F.col("other_lines")))
-                         .alias("text"))
+    return paired.select("page_id", "url", _without_shared("lines", "marked", "other_lines").alias("text"))

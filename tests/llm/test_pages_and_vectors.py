@@ -75,6 +75,16 @@ def test_unmarked_pages_lose_what_the_nearest_page_has_too(spark):
     assert html_pages.main_text(pages.limit(0)).count() == 0
 
 
+def test_marked_pages_are_compared_too_and_keep_what_they_quote(spark):
+    page = "<div>Top</div><article><p>Quote<p>{}</article><div>{}</div>Foot"
+    pages = spark.createDataFrame([(1, "http://a.b/1", page.format("One", "Own")), (2, "http://a.b/2", page.format("Two", "Of two")),
+                                   (3, "http://a.b/3", "<div>Top</div><p>Three</p>Foot")], "page_id long, url string, html string")
+    compared = html_pages._neighbours(html_pages._parsed(pages))
+    assert sorted(r.path for r in compared.collect()) == ["/1", "/2", "/3"]
+    found = {r.page_id: r.text for r in html_pages.main_text(pages).collect()}
+    assert found == {1: "Quote\nOne", 2: "Quote\nTwo", 3: "Three"}  # its only neighbours mark their article
+
+
 def test_pages_that_differ_by_query_are_neighbours_and_copies_are_not(spark):
     texts = {"?id=1": "One", "?id=2": "Two", "?id=2&ref=a/b": "Two", "?id=3": "Three", "": "Start"}
     pages = spark.createDataFrame([(i, f"http://a.b/index.php{query}", f"<div>Top</div><p>{text}</p>Foot")
