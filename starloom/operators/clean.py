@@ -46,8 +46,11 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 
 def prepare_listings(raw: DataFrame) -> DataFrame:
     """Trim text, canonicalise brand names and drop incomplete rows; order of columns
-    and numbers are unchanged."""
-    return drop_incomplete(canonicalize_values(clean_whitespace(raw)))
+    and numbers are unchanged.
+
+    Cleaning turns no value into NULL, so incomplete rows go first and each text is cleaned once.
+    """
+    return canonicalize_values(clean_whitespace(drop_incomplete(raw)))
 
 
 def parse_integers(df: DataFrame, columns: Sequence[str], lenient: bool = False) -> DataFrame:

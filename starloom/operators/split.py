@@ -4,7 +4,7 @@ Each row gets a seeded 64-bit hash of its values, so the choice does not depend
 order or partitioning.  The sample is the ``round(fraction * n)`` rows with the smallest
 hashes, found without sorting the table:
 
-1. a histogram of the hash's top bits (at most 2**20 buckets, partially aggregated)
+1. a histogram of the hash's top bits (at most 2**12 buckets, so tasks send counts, not rows)
    locates the bucket where the running count reaches the sample size;
 2. buckets below it are wholly in the sample, buckets above wholly out;
 3. only the rows of that one boundary bucket are numbered (in parallel, so even a bucket
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starloom.operators.keys import dense_key_parallel
 from starloom.session import ensure_checkpoint_dir
 
-BUCKET_BITS = 20
+BUCKET_BITS = 12
 # Rows of the boundary bucket numbered by one task.
 EDGE_ROWS = 1_000_000
 

@@ -64,17 +64,20 @@ class ListingChain:
         return self._stage("enriched_listings", lambda: enrich.enrich_listings(self.processed()))
 
     def split(self) -> DataFrame:
-        """Both parts with a ``part`` column; each part is also written as its own table."""
-        both = self._stage("split_listings", lambda: split.split_exact(
-            self.enriched(), SPLIT_FRACTION, SPLIT_SEED))
+        """Both parts with a ``part`` column; each part is written as its own table, and only there."""
         parts = {"flat_listings": "flat", "store_listings": "store"}
-        # The two parts are independent writes of the same table: run them side by side.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            done = [pool.submit(self._stage, name, lambda p=p: both.where(F.col("part") == p)
-                                .drop("part")) for name, p in parts.items()]
-            for fut in done:
-                fut.result()
-        return both
+        with store.path_lock(f"{self.root}/_parts"):
+            if not all(store.is_current(self.spark, self.root, name, self.stamp) for name in parts):
+                both = split.split_exact(self.enriched(), SPLIT_FRACTION, SPLIT_SEED)
+                # The two parts are independent writes: run them side by side.
+                with ThreadPoolExecutor(max_workers=2) as pool:
+                    done = [pool.submit(self._stage, name, lambda p=p: both.where(F.col("part") == p)
+                                        .drop("part")) for name, p in parts.items()]
+                    for fut in done:
+                        fut.result()
+        flat, rest = (store.read_table(self.spark, self.root, name).withColumn("part", F.lit(p))
+                      for name, p in parts.items())
+        return flat.unionByName(rest)
 
     def flat_part(self) -> DataFrame:
         self.split()

@@ -25,6 +25,11 @@ def test_strip_keeps_inner_text(spark):
     assert got == ["a  b", "x", ""]
 
 
+def test_strip_removes_every_kind_of_white_space(spark):
+    values = [" \u00a0a\u3000", "\x1fé b\u2028 ", "\u2003", "a\u0085", "é", "~ ", "\x7f", None]
+    assert _eval(spark, values, "string", strip_ws) == [v and v.strip() for v in values]
+
+
 def test_decade(spark):
     got = _eval(spark, [1995, 2000, 2010, 2015, 2020, 2025, 1969, 2031], "int", decade)
     assert got == ["1990s", "2000s", "2010s", "2010s", "2020s", "2020s", "1960s", "2030s"]
