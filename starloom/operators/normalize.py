@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import row_counts, small_side
 from starloom.sources import store
 from starloom.operators.keys import SMALL_TABLE_ROWS, dense_key_parallel, dense_key_window
+from starloom.session import ensure_checkpoint_dir
 
 # Flat lookups: (table, id column, value column, listing column).
 FLAT_LOOKUPS = (
@@ -36,7 +37,10 @@ FLAT_COLUMNS = ("model", "year", "price", "transmission", "mileage", "fuelType",
 
 
 def _vocabulary(listings: DataFrame) -> DataFrame:
-    """Distinct (kind, value, parent) triples of every looked-up column in one pass."""
+    """Distinct (kind, value, parent) triples of every looked-up column in one pass.
+
+    Cars share few combinations of labels, so those are made distinct before they are unfolded.
+    """
     def item(kind: str, value: str, parent: str | None = None):
         p = F.col(parent) if parent else F.lit(None).cast("string")
         return F.struct(F.lit(kind).alias("kind"), F.col(value).alias("value"), p.alias("parent"))
@@ -45,7 +49,9 @@ def _vocabulary(listings: DataFrame) -> DataFrame:
              item("manufacturer", "manufacturer", "country"),
              item("model", "model", "manufacturer")]
     items += [item(table, col) for table, _, _, col in FLAT_LOOKUPS]
-    return listings.select(F.explode(F.array(*items)).alias("v")).select("v.*").distinct()
+    labels = ["region", "country", "manufacturer", "model", *[col for *_, col in FLAT_LOOKUPS]]
+    return (listings.select(*labels).distinct()
+            .select(F.explode(F.array(*items)).alias("v")).select("v.*").distinct())
 
 
 def write_lookups(listings: DataFrame, root: str) -> None:
@@ -172,6 +178,9 @@ def reconcile(left: DataFrame, right: DataFrame, fail: bool = False) -> DataFram
         F.when(F.col("_net") > 0, F.lit("left_only")).otherwise(F.lit("right_only")).alias("side"),
         row_text(common).alias("row_text"), F.abs("_net").cast("bigint").alias("count"))
     differences = columns.unionByName(rows)
-    if fail and (first := differences.first()):
-        raise TablesDiffer(f"{first['side']}: {first['row_text']}")
+    if fail:
+        ensure_checkpoint_dir(spark)
+        differences = differences.checkpoint()  # so that looking at the first does not compare twice
+        if first := differences.first():
+            raise TablesDiffer(f"{first['side']}: {first['row_text']}")
     return differences

@@ -96,3 +96,16 @@ def test_row_counts_reported(spark, odd_dir):
     raw = read_table(spark, odd_dir, "car_listings").count()
     assert counts["rows_before"] == raw
     assert counts["rows_after"] < raw
+
+
+def test_split_rows_are_written_once(spark, odd_dir):
+    chain = ListingChain(spark, odd_dir)
+    both = chain.split()
+    assert {"flat_listings", "store_listings"} == {path.split("/")[-2] for path in both.inputFiles()}
+    assert both.where("part = 'flat'").count() == round(0.2 * chain.enriched().count())
+
+
+def test_checked_tables_are_compared_once(spark):
+    left = spark.range(5).selectExpr("id % 2 AS a")
+    plan = normalize.reconcile(left, left, fail=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan  # the differences were kept when the first was looked for
