@@ -29,18 +29,15 @@ def standardised(df: DataFrame, measures: Sequence[str], column: str = "z") -> D
         (F.col(c) - mean) / deviation if deviation else F.lit(0.0) for c, (mean, deviation) in zip(measures, stats)]))
 
 
-def _distance(z: Column, centre: Column) -> Column:
-    """Squared distance between two arrays."""
-    return F.aggregate(F.zip_with(z, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda x, y: x + y)
+def _distance(z: str, centre: Sequence[float]) -> Column:
+    """Squared distance of an array to a fixed point, as plain arithmetic that Spark compiles."""
+    return sum(((F.col(z)[i] - c) * (F.col(z)[i] - c) for i, c in enumerate(centre)), F.lit(0.0))
 
 
 def _nearest(z: str, centres: Sequence[Sequence[float]]) -> Column:
-    """Distance (squared) to and number of the nearest centre; of equally near ones the first.
-
-    The centres are one constant, so every round runs the code compiled for the first.
-    """
-    listed = F.array(*[F.array(*map(F.lit, c)) for c in centres])
-    return F.array_min(F.transform(listed, lambda c, i: F.struct(_distance(F.col(z), c).alias("d"), i.alias("i"))))
+    """Distance (squared) to and number of the nearest centre; of equally near ones the first."""
+    each = [F.struct(_distance(z, c).alias("d"), F.lit(i).alias("i")) for i, c in enumerate(centres)]
+    return F.least(*each) if len(each) > 1 else each[0]
 
 
 def _bands(points: DataFrame, z: str, k: int, measures: int) -> list[list[float]]:
@@ -96,6 +93,6 @@ def assign(points: DataFrame, centres: Sequence[Sequence[float]], means: Sequenc
     """``points`` with ``group`` (by nearest centre, from 0) and ``distance`` to the group's mean."""
     if not centres:  # no rows either
         return points.withColumns({"group": F.lit(0), "distance": F.lit(0.0)})
-    listed = F.array(*[F.array(*map(F.lit, m)) for m in means])
+    to_means = F.array(*[_distance(z, m) for m in means])
     return (points.withColumn("group", _nearest(z, centres)["i"])
-            .withColumn("distance", F.sqrt(_distance(F.col(z), F.element_at(listed, F.col("group") + 1)))))
+            .withColumn("distance", F.sqrt(F.element_at(to_means, F.col("group") + 1))))

@@ -116,3 +116,10 @@ def test_estimates_beat_brand_means_and_ignore_the_asked_price(spark, odd_dir):
     other = {r["listing_id"]: r["estimated_price"] for r in market.estimate_prices(src).collect()}
     for r in rows:
         assert other[r["listing_id"]] == pytest.approx(r["estimated_price"])
+
+
+def test_distances_are_compiled_arithmetic(spark):
+    points = spark.createDataFrame([([1.0, 2.0],), ([4.0, 6.0],)], "z array<double>")
+    found = cluster.assign(points, [[1.0, 2.0], [4.0, 5.0]], [[1.0, 2.0], [4.0, 5.0]])
+    assert [(r["group"], r["distance"]) for r in found.collect()] == [(0, 0.0), (1, 1.0)]
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
