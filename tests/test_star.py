@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from starloom import domain
+from starloom.operators.dimensions import flat_label_summary
 from starloom.plans import audits
 from starloom.plans.star import load_star
 from starloom.sources.tables import read_table
@@ -79,3 +80,12 @@ def fact_key_plan(spark, source_dir):
     car = read_table(spark, source_dir, "car")
     keyed = dense_key_parallel(car, ["year", "price", "mileage", "car_id"], "k")
     return keyed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_distinct_labels_are_conformed(spark):
+    rows = [(" bmw", "X5", "Manual", "petrol", 2019)] * 3 + [("BMW ", "x5", "manual", "Petrol", 2019)]
+    flat = spark.createDataFrame(rows, "manufacturer string, model string, transmission string, fuelType string, year int")
+    summary = flat_label_summary(flat)
+    assert sorted(r["kind"] for r in summary.collect()) == ["fuel", "pair", "transmission", "year"]
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Generate"):]  # made distinct before labels are unfolded
