@@ -7,6 +7,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from starloom.operators import keys
+from starloom.operators.facts import number_by_year_and_price
 from starloom.operators.keys import dense_key_parallel, dense_key_window
 from starloom.operators.split import split_exact
 
@@ -38,6 +40,22 @@ def test_parallel_numbering_with_hot_value(spark):
     assert got == [i for i, _ in sorted(rows, key=lambda r: (r[1], r[0]))]
 
 
+def test_numbering_by_cells_matches_window(spark, monkeypatch):
+    rows = [*_rows(), (3000, None, 100, 0.1), (3001, None, None, 0.2), (3002, -5, 300, 0.3), (3003, 2020, -1, 0.4)]
+    df = spark.createDataFrame([(i, year, price, i % 7, x) for i, year, price, x in rows],
+                               "id long, year int, price int, mileage int, x double").repartition(5, "x")
+    want = {r["id"]: r["k"] for r in dense_key_window(df, ["year", "price", "mileage", "id"], "k").collect()}
+    with monkeypatch.context() as patch:
+        patch.setattr(type(df), "repartitionByRange", lambda *args: 1 / 0)  # neither sampled nor kept in between
+        numbered = number_by_year_and_price(df, "k", "id")
+        assert numbered.columns == [*df.columns, "k"]
+        assert {r["id"]: r["k"] for r in numbered.collect()} == want
+    monkeypatch.setattr(keys, "MAX_CELLS", 3)  # too many cells: numbered by ranges
+    assert {r["id"]: r["k"] for r in number_by_year_and_price(df, "k", "id").collect()} == want
+    none = number_by_year_and_price(df.limit(0), "k", "id")
+    assert none.columns == [*df.columns, "k"] and none.count() == 0
+
+
 def _split_rows():
     rows = [(i % 1500, f"m{i % 37}", i % 11) for i in range(2000)]
     rows += [(7, "m7", 7)] * 25  # repeated copies of one row
