@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from starloom import domain
 from starloom.operators import clean, enrich
 from starloom.operators import dimensions as D
-from starloom.operators.facts import lookup_dimension_keys, stage_flat
+from starloom.operators.facts import lookup_dimension_keys, number_by_year_and_price, stage_flat
 from starloom.operators.joins import row_counts
-from starloom.operators.keys import SMALL_TABLE_ROWS, dense_key_parallel
+from starloom.operators.keys import SMALL_TABLE_ROWS
 from starloom.plans.star import StarTables, default_load_time, fact_with
 from starloom.session import ensure_checkpoint_dir
 from starloom.sources import store
@@ -156,8 +156,8 @@ def load_delivery(spark: SparkSession, root: str, delivery: int, raw: DataFrame,
 
     path = f"{root}/delivery-{delivery}-{uuid.uuid4().hex}"
     grown = _add_members(spark, manifest, path, delivery, fresh, load_time)
-    facts = dense_key_parallel(lookup_dimension_keys(stage_flat(fresh), _open(spark, grown), grown["rows"]),
-                               ["year", "price", "mileage", "car_id"], FACT_KEY)
+    facts = number_by_year_and_price(
+        lookup_dimension_keys(stage_flat(fresh), _open(spark, grown), grown["rows"]), FACT_KEY, "car_id")
     last = manifest["last_keys"][domain.FACT]
     store.write_table(facts.withColumn(FACT_KEY, F.col(FACT_KEY) + last).select(
         *domain.STAR_COLUMNS[domain.FACT], F.col("car_id").alias("listing_id"), F.lit(delivery).alias("delivery")),

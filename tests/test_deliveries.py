@@ -80,6 +80,15 @@ def test_new_labels_get_members_and_loading_again_adds_nothing(spark, small_dir,
     assert star["dim_date"].where("year = 1951").first()["decade"] == "1950s"
 
 
+def test_a_delivery_is_numbered_without_being_sampled(spark, small_dir, fresh_star, monkeypatch):
+    raw = read_table(spark, small_dir, "feed_delivery_1")
+    monkeypatch.setattr(type(raw), "repartitionByRange", lambda *args: 1 / 0)
+    assert deliveries.load_delivery(spark, fresh_star, 1, raw) > 0
+    cars = deliveries.delivered_cars(spark, fresh_star).toPandas().sort_values("car_sales_tk")
+    assert cars.car_sales_tk.diff().dropna().eq(1).all()
+    assert list(zip(cars.year, cars.price)) == sorted(zip(cars.year, cars.price))
+
+
 @pytest.mark.parametrize("stopped_at", ["fact_car_sales", "manifest"])
 def test_load_stopped_midway_is_completed_by_a_rerun(spark, small_dir, fresh_star, monkeypatch, stopped_at):
     first, second, _ = _feeds(spark, small_dir)
