@@ -30,6 +30,9 @@ FLAT_LOOKUPS = (
 
 STORE_ORDER = ("region", "country", "manufacturer", "model") + tuple(t for t, *_ in FLAT_LOOKUPS)
 
+# Cars are numbered by cells of this many bits of listing ids.
+LISTING_CELL_BITS = 16
+
 # The flat columns rebuilt from the store, in order.
 FLAT_COLUMNS = ("model", "year", "price", "transmission", "mileage", "fuelType", "tax", "mpg",
                 "engineSize", "manufacturer", "decade", "country", "region", "mileageCategory",
@@ -114,19 +117,23 @@ def encode_cars(listings: DataFrame, lookups: Mapping[str, DataFrame],
     """The car table: ids of every label, the numeric columns, and car_id 1..n in
     listing_id order (copies of one listing in any order), numbered in parallel."""
     sizes = sizes or {}
+    # Grouped by label, a lookup cannot repeat a car, so counting cars skips the joins.
     models = lookups["model"].join(
         lookups["manufacturer"].select("manufacturer_id", F.col("name").alias("_mf")),
-        "manufacturer_id", "left").select("model_id", F.col("name").alias("model"),
-                                          F.col("_mf").alias("manufacturer"))
+        "manufacturer_id", "left").groupBy(F.col("name").alias("model"), F.col("_mf").alias("manufacturer")).agg(
+        F.min("model_id").alias("model_id"))
     out = listings.join(small_side(models, rows=sizes.get("model")), ["model", "manufacturer"], "left")
     for table, id_col, value_col, col in FLAT_LOOKUPS:
-        lk = lookups[table].select(id_col, F.col(value_col).alias(col))
+        lk = lookups[table].groupBy(F.col(value_col).alias(col)).agg(F.min(id_col).alias(id_col))
         out = out.join(small_side(lk, rows=sizes.get(table)), col, "left")
-    out = out.withColumn("_tie", F.monotonically_increasing_id())
-    keyed = dense_key_parallel(out, ["listing_id", "_tie"], "car_id")
-    return keyed.select("car_id", "year", "price", "mileage", "tax", "mpg", "engineSize", "age",
-                        "model_id", "transmission_id", "fuel_id", "decade_id",
-                        "mileage_category_id", "engine_size_class_id", "age_category_id")
+    columns = ["year", "price", "mileage", "tax", "mpg", "engineSize", "age",
+               "model_id", "transmission_id", "fuel_id", "decade_id",
+               "mileage_category_id", "engine_size_class_id", "age_category_id"]
+    # Labels stay behind: only what the car table keeps is shuffled.
+    out = out.select("listing_id", *columns, F.monotonically_increasing_id().alias("_tie"))
+    keyed = dense_key_parallel(out, ["listing_id", "_tie"], "car_id",
+                               cell=F.shiftright("listing_id", LISTING_CELL_BITS))
+    return keyed.select("car_id", *columns)
 
 
 def denormalize(tables: Mapping[str, DataFrame], sizes: Mapping[str, int] | None = None) -> DataFrame:

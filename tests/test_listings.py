@@ -109,3 +109,15 @@ def test_checked_tables_are_compared_once(spark):
     left = spark.range(5).selectExpr("id % 2 AS a")
     plan = normalize.reconcile(left, left, fail=True)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan  # the differences were kept when the first was looked for
+
+
+def test_cars_are_numbered_without_being_sampled(spark, odd_dir, monkeypatch):
+    listings = ListingChain(spark, odd_dir).enriched()
+    lookups = normalize.build_lookups(listings)
+    monkeypatch.setattr(type(listings), "repartitionByRange", lambda *args: 1 / 0)
+    cars = [r.price for r in normalize.encode_cars(listings, lookups).orderBy("car_id").collect()]
+    once = listings.groupBy("listing_id").count().where("count = 1").select("listing_id")
+    order = [r.listing_id for r in listings.orderBy("listing_id").collect()]
+    price = {r.listing_id: r.price for r in listings.join(once, "listing_id").collect()}
+    assert len(cars) == len(order) and price
+    assert all(price.get(i, paid) == paid for i, paid in zip(order, cars))
